@@ -50,7 +50,7 @@ def safe_divide(numerator: Column, denominator: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Text to double after trimming white space; NULL unless the text is a decimal number."""
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(NUMBER_PATTERN), F.try_cast(trimmed, "double"))
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
 def months_to_years(months: Column, mode: str = "round") -> Column:
