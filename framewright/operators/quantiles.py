@@ -16,8 +16,8 @@ value ranges:
 3. Cumulative bucket counts locate each wanted rank.  A rank that falls on a
    single-valued bucket or on a bucket edge is answered directly.  The rest
    are ranked with ``row_number`` inside their own bucket only; buckets lie
-   between neighbouring approximate quantiles, so each holds about
-   ``count / grid`` rows and the window work is spread over many tasks.
+   between neighbouring approximate quantiles, so each holds at most about
+   ``count / grid + 2 count / accuracy`` rows and the window work is spread over many tasks.
    Should a bucket still be too large, its range is refined again.
 
 Interpolation follows the linear rule: with ``m`` sorted values ``v`` and
@@ -26,6 +26,7 @@ Interpolation follows the linear rule: with ``m`` sorted values ``v`` and
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -37,8 +38,8 @@ from pyspark.sql import functions as F
 
 from framewright.functions.columns import as_double, col
 
-DEFAULT_GRID = 1000
-DEFAULT_ACCURACY = 10_000
+DEFAULT_GRID = 100
+DEFAULT_ACCURACY = 1_000
 WINDOW_LIMIT = 5_000_000
 MAX_GROUPS = 256
 MAX_LEVELS = 6
@@ -181,12 +182,13 @@ def exact_order_statistics(
             s = splits[tid]
             for region in region_list:
                 cum = region.before
+                ordered = sorted(region.ranks)
                 for r in rows:
                     lo_edge = s[r["bucket"]]
                     if not (region.lo <= lo_edge < region.hi):
                         continue
                     n = r["n"]
-                    for rank in [k for k in region.ranks if cum <= k < cum + n]:
+                    for rank in ordered[bisect.bisect_left(ordered, cum):bisect.bisect_left(ordered, cum + n)]:
                         local = rank - cum
                         if r["vmin"] == r["vmax"] or local == 0:
                             found[tid][rank] = r["vmin"]
