@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewright.functions.columns import col, require_columns
+from framewright.functions.columns import as_double, col, require_columns
 
 # Largest lookup table broadcast to every task without further thought.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -98,9 +98,8 @@ def features_target(df: DataFrame, target: str, key: str | None = None,
 
 
 def all_present(columns: Sequence[str]) -> Column:
-    """True where none of the columns is NULL or NaN."""
+    """True where every listed numeric column holds a number (neither NULL nor NaN)."""
     cond = F.lit(True)
     for c in columns:
-        x = col(c)
-        cond = cond & x.isNotNull()
+        cond = cond & as_double(col(c)).isNotNull()
     return cond
