@@ -14,7 +14,7 @@ from framewright.functions.columns import col, safe_divide
 from framewright.operators import metrics, selection, split, summaries
 from framewright.operators.linear import fit_simple, moments, ols_simple as simple_fit
 from framewright.operators.scale import fit_minmax
-from framewright.session import output_path, read_table, save_table
+from framewright.session import output_path, read_table, run_path, save_table
 
 # Stand-in prediction evaluated by the metric jobs: a flat 15 % tip.
 STAND_IN_RATE = 0.15
@@ -64,7 +64,7 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min-max scaling of bill and tip fitted on train rows only and applied to every split."""
     labelled = split.assign_split(bills(spark, data_dir).select("bill_id", "total_bill", "tip"), ["bill_id"], seed=123)
-    labelled = save_table(labelled, output_path(spark, data_dir, "scale_splits", "splits"))
+    labelled = save_table(labelled, run_path(spark, data_dir, "scale_splits", "splits"))
     model = fit_minmax(labelled.where(F.col("split") == split.TRAIN), ["total_bill", "tip"])
     spark.createDataFrame(
         [(c, model.centre[c], model.centre[c] + model.scale[c] if model.centre[c] is not None else None)
@@ -79,7 +79,7 @@ def compare_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     df = bills(spark, data_dir).withColumnRenamed("size", "party_size")
     df = with_ratios(df)
     labelled = save_table(split.assign_split(df, ["bill_id"], seed=123),
-                          output_path(spark, data_dir, "compare_selectors", "splits"))
+                          run_path(spark, data_dir, "compare_selectors", "splits"))
     train = labelled.where(F.col("split") == split.TRAIN)
     m = moments(train, [*SELECTOR_FEATURES, "tip"])
     scores = selection.f_score_rows(m, "tip", SELECTOR_FEATURES)

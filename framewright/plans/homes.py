@@ -16,7 +16,7 @@ from framewright.functions.columns import col
 from framewright.operators import clean, selection, split, summaries
 from framewright.operators.linear import moments, solve
 from framewright.operators.relational import select_columns, small_side
-from framewright.session import output_path, read_table, save_table
+from framewright.session import output_path, read_table, run_path, save_table
 from framewright.sources.cache import cached_extract
 
 # Land uses kept by the sold-homes extract, compared exactly.
@@ -208,7 +208,7 @@ FROM f WHERE bedrooms IS NOT NULL AND bathrooms IS NOT NULL AND sqft IS NOT NULL
 def wrangle_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sold homes with an exact-size 56/24/20 split label, saved as one table."""
     labelled = split.assign_split(clean_homes(spark, data_dir), SPLIT_KEY, seed=123)
-    return save_table(labelled, output_path(spark, data_dir, "wrangle_homes", "splits"))
+    return save_table(labelled, run_path(spark, data_dir, "wrangle_homes", "splits"))
 
 
 def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def model_home_values(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = clean.cast_int(clean.drop_nulls(extract), ["bedrooms", "sqft", "yr_built", "fips"])
     labelled = save_table(
         split.assign_split(prepared, SPLIT_KEY, seed=123),
-        output_path(spark, data_dir, "model_home_values", "splits"),
+        run_path(spark, data_dir, "model_home_values", "splits"),
     )
     train = labelled.where(F.col("split") == split.TRAIN)
     m = moments(train, [*MODEL_FEATURES, TARGET])

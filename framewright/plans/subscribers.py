@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from framewright.functions.columns import col, months_to_years as years_of, parse_number
 from framewright.operators import clean, encode, profile, split, summaries
 from framewright.operators.relational import join_star
-from framewright.session import output_path, read_table, save_table
+from framewright.session import output_path, read_table, run_path, save_table
 from framewright.sources.cache import cached_extract
 from framewright.sources.files import read_csv, write_csv
 from framewright.sources.synthetic import synthetic_table as make_synthetic
@@ -127,7 +127,7 @@ def clean_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 def prep_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned accounts split 56/24/20 with the churn share kept in every split, saved as one table."""
     labelled = split.assign_split(clean_subscribers(spark, data_dir), ["customer_id"], seed=123, stratify="churn")
-    return save_table(labelled, output_path(spark, data_dir, "prep_subscribers", "splits"))
+    return save_table(labelled, run_path(spark, data_dir, "prep_subscribers", "splits"))
 
 
 def explore_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ FROM customers WHERE {c} IS NOT NULL GROUP BY {c}"""
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the accounts as header CSV (replacing earlier output) and read them back with their schema."""
     df = customers(spark, data_dir)
-    path = output_path(spark, data_dir, "csv_sink", "customers")
+    path = run_path(spark, data_dir, "csv_sink", "customers")
     write_csv(df, path)
     return read_csv(spark, path, df.schema)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,15 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "framewright", data_key(data_dir), *parts])
 
 
+def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A fresh folder below ``output_path`` for one run's intermediate table.
+
+    A table that a returned DataFrame reads lazily must never be overwritten
+    by a later run, so every run writes its own folder.
+    """
+    return output_path(spark, data_dir, *parts, f"run-{uuid.uuid4().hex[:12]}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
