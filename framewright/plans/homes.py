@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from framewright.functions.columns import col
 from framewright.operators import clean, selection, split, summaries
 from framewright.operators.linear import moments, solve
-from framewright.operators.relational import select_columns, small_side
+from framewright.operators.relational import filter_open_range, filter_prefix, select_columns, small_side
 from framewright.session import output_path, read_table, run_path, save_table
 from framewright.sources.cache import cached_extract
 
@@ -55,9 +55,7 @@ def sold_homes(register: DataFrame, land_use: DataFrame, transactions: DataFrame
     """
     uses = land_use.where(col("propertylandusedesc").isin(list(land_uses))).select("propertylandusetypeid")
     homes = register.join(small_side(uses), "propertylandusetypeid")
-    sales = transactions.where(col("transactiondate").startswith(year)).select(
-        "parcelid", col("id").alias("transaction_id")
-    )
+    sales = filter_prefix(transactions, "transactiondate", year).select("parcelid", col("id").alias("transaction_id"))
     joined = homes.join(sales, "parcelid")
     return joined.select(
         "parcelid", "transaction_id", *[col(src).alias(dst) for src, dst in SOLD_MEASURES.items()]
@@ -87,8 +85,8 @@ def all_homes_query(table: str = "properties_2017", quote: str = '"') -> str:
 def clean_sold_homes(df: DataFrame) -> DataFrame:
     """Sequential 1.5 IQR fences, range filters, NULL removal, integer and label casts."""
     out = clean.remove_outliers(df, OUTLIER_COLUMNS, 1.5)
-    out = out.where((col("sqft") > 500) & (col("sqft") < 2500))
-    out = out.where((col("tax_value") > 500) & (col("tax_value") < 800000))
+    out = filter_open_range(out, "sqft", 500, 2500)
+    out = filter_open_range(out, "tax_value", 500, 800000)
     out = clean.drop_nulls(out)
     out = clean.cast_int(out, ["bedrooms", "sqft", "tax_amount"])
     return clean.cast_category(out, ["yr_built"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from framewright.functions.columns import col, months_to_years as years_of, parse_number
 from framewright.operators import clean, encode, profile, split, summaries
-from framewright.operators.relational import join_star
+from framewright.operators.relational import drop_columns, join_star, rename_columns
 from framewright.session import output_path, read_table, run_path, save_table
 from framewright.sources.cache import cached_extract
 from framewright.sources.files import read_csv, write_csv
@@ -58,7 +58,7 @@ def subscriber_accounts(accounts: DataFrame, internet: DataFrame, contract: Data
 
 def tidy_accounts(df: DataFrame) -> DataFrame:
     """Remove repeated rows first, then the account id and the three lookup ids."""
-    return clean.drop_duplicates(df).drop(*ID_COLUMNS)
+    return drop_columns(clean.drop_duplicates(df), ID_COLUMNS)
 
 
 def clean_accounts(df: DataFrame, levels: dict[str, list[str]] | None = None) -> DataFrame:
@@ -78,8 +78,8 @@ def clean_accounts(df: DataFrame, levels: dict[str, list[str]] | None = None) ->
         renames.update(dict(zip(generated, names)))
     out = first.transform(out, drop_source=True)
     out = full.transform(out, drop_source=False)
-    out = out.drop("payment_type_id", "contract_type_id").withColumnRenamed("internet_service_type_id", "internet_type")
-    return out.withColumnsRenamed(renames)
+    out = drop_columns(out, ["payment_type_id", "contract_type_id"])
+    return rename_columns(out, {"internet_service_type_id": "internet_type", **renames})
 
 
 # -- jobs --------------------------------------------------------------------
