@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+FLOATING_TYPES = (T.FloatType, T.DoubleType)
 
 # A decimal number: optional sign, digits with at most one decimal point,
 # optional exponent.  Anything else ('1d', '1,5', 'inf', 'NaN', '') is not a number.

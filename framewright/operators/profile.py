@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewright.functions.columns import as_double, col, numeric_columns, require_columns
+from framewright.functions.columns import FLOATING_TYPES, INTEGRAL_TYPES, as_double, col, numeric_columns, require_columns
 
 
 def _long(df: DataFrame, items: list[Column]) -> DataFrame:
@@ -136,10 +136,45 @@ def column_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.join(top, ["column_name", "count"]).select("column_name", "mode_value", "count")
 
 
+def _value_counts_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(cid, i, d, s, cnt)``: rows per (column, value), NULL included as its own value.
+
+    Each column's value sits in one typed slot (integral as ``i``, floating
+    point as ``d``, anything else, decimals included, as text ``s``), so
+    values are compared exactly as stored.  Grouping by value combines copies map-side, so a value
+    held by a third of all rows costs one row per task before the shuffle.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    items = []
+    for i, name in enumerate(columns):
+        c = col(name)
+        t = types[name]
+        integral = isinstance(t, INTEGRAL_TYPES)
+        fractional = isinstance(t, FLOATING_TYPES)
+        items.append(
+            F.struct(
+                F.lit(i).alias("cid"),
+                (c.cast("long") if integral else F.lit(None).cast("long")).alias("i"),
+                (c.cast("double") if fractional else F.lit(None).cast("double")).alias("d"),
+                (F.lit(None).cast("string") if integral or fractional else c.cast("string")).alias("s"),
+            )
+        )
+    long = df.select(F.inline(F.array(*items)))
+    return long.groupBy("cid", "i", "d", "s").agg(F.count("*").alias("cnt"))
+
+
 def count_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, n_distinct)``: exact distinct non-missing values, text compared as stored."""
-    items = [F.struct(F.lit(c).alias("column_name"), F.count_distinct(col(c)).alias("n_distinct")) for c in columns]
-    return _long(df, items)
+    """``(column_name, n_distinct)``: exact distinct non-missing values, text compared as stored.
+
+    One job for all columns: (column, value) pairs are counted with map-side
+    combining and then counted per column, instead of one expanded copy of
+    the table per distinct aggregate.
+    """
+    require_columns(df, columns)
+    names = F.array(*[F.lit(c) for c in columns])
+    present = F.col("i").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull()
+    per = _value_counts_long(df, columns).groupBy("cid").agg(F.count_if(present).alias("n_distinct"))
+    return per.select(F.element_at(names, F.col("cid") + 1).alias("column_name"), "n_distinct")
 
 
 def count_distinct_approx(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
@@ -210,22 +245,42 @@ def head(df: DataFrame, order_by: str | Sequence[str], n: int = 5) -> DataFrame:
 
 
 def profile_table(df: DataFrame) -> DataFrame:
-    """One pass over every column: type, NULLs, exact distinct count, and range and mean of numbers."""
+    """One job over every column: type, NULLs, exact distinct count, and range and mean of numbers.
+
+    Everything derives from the per-(column, value) counts of
+    ``_value_counts_long``: the NULL group gives the NULL count, the other
+    groups the distinct count, and weighted sums give the mean.  NaN counts as
+    a value but is left out of the range and the mean.
+    """
+    fields = df.schema.fields
+    names = [f.name for f in fields]
     numeric = set(numeric_columns(df))
-    items = []
-    for f in df.schema.fields:
-        c = col(f.name)
-        is_num = f.name in numeric
-        items.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.count(c).alias("non_null"),
-                F.count_if(c.isNull()).alias("null_count"),
-                F.count_distinct(c).alias("n_distinct"),
-                (F.min(as_double(c)) if is_num else F.lit(None).cast("double")).alias("min_value"),
-                (F.max(as_double(c)) if is_num else F.lit(None).cast("double")).alias("max_value"),
-                (F.avg(as_double(c)) if is_num else F.lit(None).cast("double")).alias("mean"),
-            )
-        )
-    return _long(df, items)
+    present = F.col("i").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull()
+    x = F.coalesce(F.col("i").cast("double"), F.when(~F.isnan("d"), F.col("d")), F.col("s").try_cast("double"))
+    per = _value_counts_long(df, names).groupBy("cid").agg(
+        F.sum(F.when(present, F.col("cnt")).otherwise(F.lit(0))).alias("non_null"),
+        F.sum(F.when(~present, F.col("cnt")).otherwise(F.lit(0))).alias("null_count"),
+        F.count_if(present).alias("n_distinct"),
+        F.min(x).alias("min_value"),
+        F.max(x).alias("max_value"),
+        F.try_divide(F.sum(x * F.col("cnt")), F.sum(F.when(x.isNotNull(), F.col("cnt")))).alias("mean"),
+    )
+    meta = F.array(
+        *[
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                     F.lit(f.name in numeric).alias("numeric"))
+            for f in fields
+        ]
+    )
+    m = F.element_at(meta, F.col("cid") + 1)
+    num = m["numeric"]
+    return per.select(
+        m["column_name"].alias("column_name"),
+        m["data_type"].alias("data_type"),
+        F.col("non_null").cast("long").alias("non_null"),
+        F.col("null_count").cast("long").alias("null_count"),
+        F.col("n_distinct").cast("long").alias("n_distinct"),
+        F.when(num, F.col("min_value")).alias("min_value"),
+        F.when(num, F.col("max_value")).alias("max_value"),
+        F.when(num, F.col("mean")).alias("mean"),
+    )

@@ -404,3 +404,28 @@ SELECT parcelid, propertyzoningdesc FROM properties_2017 WHERE regexp_matches(pr
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_table(register(spark, data_dir))
+
+
+# The register's columns and their Spark types, in table order.
+REGISTER_TYPES = [
+    ("parcelid", "bigint"), ("propertylandusetypeid", "bigint"), ("bedroomcnt", "double"),
+    ("bathroomcnt", "double"), ("calculatedfinishedsquarefeet", "double"), ("taxvaluedollarcnt", "double"),
+    ("yearbuilt", "double"), ("taxamount", "double"), ("regionidcounty", "double"), ("fips", "double"),
+    ("regionidzip", "double"), ("latitude", "double"), ("longitude", "double"), ("lotsizesquarefeet", "double"),
+    ("garagecarcnt", "double"), ("poolcnt", "double"), ("structuretaxvaluedollarcnt", "double"),
+    ("landtaxvaluedollarcnt", "double"), ("assessmentyear", "double"), ("propertycountylandusecode", "string"),
+    ("propertyzoningdesc", "string"),
+]
+
+
+def _profile_sql(name: str, dtype: str) -> str:
+    number = dtype in ("bigint", "double")
+    stat = (lambda f: f"{f}({name})::DOUBLE") if number else (lambda f: "NULL::DOUBLE")
+    return (
+        f"SELECT '{name}' AS column_name, '{dtype}' AS data_type, count({name})::BIGINT AS non_null, "
+        f"(count(*) - count({name}))::BIGINT AS null_count, count(DISTINCT {name})::BIGINT AS n_distinct, "
+        f"{stat('min')} AS min_value, {stat('max')} AS max_value, {stat('avg')} AS mean FROM properties_2017"
+    )
+
+
+PROFILE_TABLE_SQL = " UNION ALL ".join(_profile_sql(n, t) for n, t in REGISTER_TYPES)

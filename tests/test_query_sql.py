@@ -61,6 +61,7 @@ CASES = {
     "counts_by_value": (register.counts_by_value, register.COUNTS_BY_VALUE_SQL),
     "filter_contains": (register.filter_contains, register.FILTER_CONTAINS_SQL),
     "filter_compare": (subscribers.filter_compare, subscribers.FILTER_COMPARE_SQL),
+    "profile_table": (register.profile_table, register.PROFILE_TABLE_SQL),
     "acquire_subscribers": (subscribers.acquire_subscribers, subscribers.ACQUIRE_SUBSCRIBERS_SQL),
     "tidy_subscribers": (subscribers.tidy_subscribers, subscribers.TIDY_SUBSCRIBERS_SQL),
 }
