@@ -25,7 +25,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewright.functions.columns import as_double, col, require_columns
+from framewright.functions.columns import as_double, col, double_array, require_columns
 from framewright.functions.normal import norm_ppf
 from framewright.operators.quantiles import exact_order_statistics, exact_quantiles
 
@@ -108,33 +108,48 @@ class QuantileScaler:
         values, probs = self.landmarks[c]
         if not values:
             return df.withColumn(out, F.lit(None).cast("double"))
-        distinct = sorted(set(values))
-        pmin = {v: min(p for x, p in zip(values, probs) if x == v) for v in distinct}
-        pmax = {v: max(p for x, p in zip(values, probs) if x == v) for v in distinct}
-        u = F.array(*[F.lit(v) for v in distinct])
-        lo_p = F.array(*[F.lit(pmin[v]) for v in distinct])
-        hi_p = F.array(*[F.lit(pmax[v]) for v in distinct])
-        mid = F.array(*[F.lit((pmin[v] + pmax[v]) / 2) for v in distinct])
+        pmin: dict[float, float] = {}
+        pmax: dict[float, float] = {}
+        for x, p in zip(values, probs):
+            pmin[x] = min(p, pmin.get(x, p))
+            pmax[x] = max(p, pmax.get(x, p))
+        distinct = sorted(pmin)
+        u = double_array(distinct)
+        lo_p = double_array(pmin[v] for v in distinct)
+        hi_p = double_array(pmax[v] for v in distinct)
+        mid = double_array((pmin[v] + pmax[v]) / 2 for v in distinct)
         x_name, b_name = f"__x_{out}", f"__b_{out}"
         x = as_double(col(c))
         staged = df.withColumn(x_name, F.coalesce(x, F.lit(math.nan)))
         staged = Bucketizer(
             splits=[-math.inf, *distinct, math.inf], inputCol=x_name, outputCol=b_name, handleInvalid="keep"
         ).transform(staged)
-        xv = F.col(x_name)
+        # Each landmark array enters the plan once, as a column, and is then read by position.
+        arrays = {f"__u_{out}": u, f"__lo_{out}": lo_p, f"__hi_{out}": hi_p, f"__mid_{out}": mid}
+        staged = staged.withColumns(arrays)
         b = F.col(b_name).cast("int")  # 1-based index of the largest landmark <= x
         k = len(distinct)
-        u_b, u_next = F.element_at(u, F.greatest(b, F.lit(1))), F.element_at(u, F.least(b + 1, F.lit(k)))
-        slope_num = F.element_at(lo_p, F.least(b + 1, F.lit(k))) - F.element_at(hi_p, F.greatest(b, F.lit(1)))
-        inner = F.when(xv == u_b, F.element_at(mid, F.greatest(b, F.lit(1)))).otherwise(
-            F.element_at(hi_p, F.greatest(b, F.lit(1))) + (xv - u_b) / (u_next - u_b) * slope_num
+        # Clamped to the array, since NULL inputs (bucketed as NaN past the end) are looked up too.
+        at, after = F.least(F.greatest(b, F.lit(1)), F.lit(k)), F.least(b + 1, F.lit(k))
+        picks = {
+            f"__ub_{out}": F.element_at(F.col(f"__u_{out}"), at),
+            f"__un_{out}": F.element_at(F.col(f"__u_{out}"), after),
+            f"__plo_{out}": F.element_at(F.col(f"__lo_{out}"), after),
+            f"__phi_{out}": F.element_at(F.col(f"__hi_{out}"), at),
+            f"__pmid_{out}": F.element_at(F.col(f"__mid_{out}"), at),
+        }
+        staged = staged.withColumns(picks)
+        xv, u_b, u_next = F.col(x_name), F.col(f"__ub_{out}"), F.col(f"__un_{out}")
+        slope_num = F.col(f"__plo_{out}") - F.col(f"__phi_{out}")
+        inner = F.when(xv == u_b, F.col(f"__pmid_{out}")).otherwise(
+            F.col(f"__phi_{out}") + (xv - u_b) / (u_next - u_b) * slope_num
         )
         value = (
             F.when(xv < F.lit(distinct[0] + BOUNDS_THRESHOLD), F.lit(0.0))
             .when(xv > F.lit(distinct[-1] - BOUNDS_THRESHOLD), F.lit(1.0))
             .otherwise(inner)
         )
-        return staged.withColumn(out, F.when(x.isNotNull(), value)).drop(x_name, b_name)
+        return staged.withColumn(out, F.when(x.isNotNull(), value)).drop(x_name, b_name, *arrays, *picks)
 
     def transform(self, df: DataFrame, output: str = "uniform", keep: Sequence[str] = ()) -> DataFrame:
         """Columns ``column_uniform`` in [0, 1], or ``column_normal`` on the standard normal scale."""
