@@ -22,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewright.functions.columns import as_double, col, double_array, require_columns
@@ -151,6 +151,11 @@ class QuantileScaler:
         )
         return staged.withColumn(out, F.when(x.isNotNull(), value)).drop(x_name, b_name, *arrays, *picks)
 
+    @staticmethod
+    def normal_of(uniform: Column) -> Column:
+        """The standard-normal output from the uniform one: clipped, then the inverse normal CDF."""
+        return norm_ppf(F.least(F.greatest(uniform, F.lit(CLIP_LOW)), F.lit(CLIP_HIGH)))
+
     def transform(self, df: DataFrame, output: str = "uniform", keep: Sequence[str] = ()) -> DataFrame:
         """Columns ``column_uniform`` in [0, 1], or ``column_normal`` on the standard normal scale."""
         out = df
@@ -159,7 +164,7 @@ class QuantileScaler:
             name = f"{c}_{output}"
             out = self._uniform(out, c, name)
             if output == "normal":
-                out = out.withColumn(name, norm_ppf(F.least(F.greatest(F.col(name), F.lit(CLIP_LOW)), F.lit(CLIP_HIGH))))
+                out = out.withColumn(name, self.normal_of(F.col(name)))
             elif output != "uniform":
                 raise ValueError("output must be 'uniform' or 'normal'")
             names.append(name)

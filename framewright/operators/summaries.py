@@ -21,6 +21,9 @@ from framewright.operators.linear import fit_simple
 from framewright.operators.quantiles import MAX_GROUPS, exact_quantiles
 
 
+MAX_EDGE_GROUPS = 10_000
+
+
 def _edges(lo: Column, hi: Column) -> tuple[Column, Column]:
     same = lo == hi
     return F.when(same, lo - F.lit(0.5)).otherwise(lo), F.when(same, hi + F.lit(0.5)).otherwise(hi)
@@ -43,8 +46,11 @@ def binned(
     """Histogram of ``value`` per group: ``(*groups, bin, lo, hi, count, *aggs)``.
 
     ``bins`` is a number or the name of a per-group column holding one.  The
-    group-edge table has one row per group (as many as the caller's grouping
-    has), and it is broadcast to bin the rows.
+    group-edge table has one row per group.  Up to ``MAX_EDGE_GROUPS`` groups
+    it is collected once and joined back as a local table, so the input is
+    read twice (edges, then counts) however often the edges are used; with
+    more groups the edge aggregate stays distributed and is joined by the
+    planner's choice.
     """
     groups = list(group_cols)
     v = as_double(col(value))
@@ -55,7 +61,12 @@ def binned(
     )
     lo, hi = _edges(F.col("__min"), F.col("__max"))
     stats = stats.select(*[col(g) for g in groups], lo.alias("__lo"), hi.alias("__hi"), "__bins")
-    joined = rows.join(F.broadcast(stats), groups) if groups else rows.crossJoin(F.broadcast(stats))
+    edges = stats.limit(MAX_EDGE_GROUPS + 1).collect()
+    small = len(edges) <= MAX_EDGE_GROUPS
+    if small:
+        stats = df.sparkSession.createDataFrame(edges, stats.schema)
+    side = F.broadcast(stats) if small else stats
+    joined = rows.join(side, groups) if groups else rows.crossJoin(side)
     joined = joined.withColumn("bin", bin_of(F.col("__v"), F.col("__lo"), F.col("__hi"), F.col("__bins")))
     extra = aggs or {}
     counted = joined.groupBy(*[col(g) for g in groups], "bin").agg(
@@ -66,7 +77,7 @@ def binned(
                              F.explode(F.sequence(F.lit(1), F.col("__bins"))).alias("bin"))
         out = frame.join(counted, [*groups, "bin"], "left")
     else:
-        out = counted.join(F.broadcast(stats), groups) if groups else counted.crossJoin(F.broadcast(stats))
+        out = counted.join(side, groups) if groups else counted.crossJoin(side)
     w = (F.col("__hi") - F.col("__lo")) / F.col("__bins")
     return out.select(
         *[col(g) for g in groups],

@@ -66,11 +66,10 @@ def scaling_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = mm.with_scaled(df, "_minmax")
     staged = st.with_scaled(staged, "_standard")
     staged = rb.with_scaled(staged, "_robust")
-    for c in SCALED_COLUMNS:
-        staged = qt._uniform(staged, c, f"{c}_uniform")
-    staged = qt.transform(staged, "normal", keep=staged.columns)
+    staged = qt.transform(staged, "uniform", keep=staged.columns)
     staged = staged.withColumns(
-        {f"{c}_restored": F.col(f"{c}_minmax") * F.lit(mm.scale[c]) + F.lit(mm.centre[c]) for c in SCALED_COLUMNS}
+        {f"{c}_normal": qt.normal_of(F.col(f"{c}_uniform")) for c in SCALED_COLUMNS}
+        | {f"{c}_restored": F.col(f"{c}_minmax") * F.lit(mm.scale[c]) + F.lit(mm.centre[c]) for c in SCALED_COLUMNS}
     )
     items = []
     for c in SCALED_COLUMNS:
