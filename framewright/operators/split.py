@@ -21,9 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from framewright.functions.columns import col, row_hash
 from framewright.operators.quantiles import MAX_GROUPS, exact_order_statistics
@@ -140,18 +142,69 @@ def assign_split(
     if tie_rank_base is None:
         return plain.drop(_U)
 
-    # Rank only the tied rows; copies are interchangeable, distinct keys ordered by key.
-    part = [u] + ([col(stratify)] if stratify else [])
-    w = Window.partitionBy(*part).orderBy(*[col(c) for c in key_cols])
-    grank = tie_rank_base + F.row_number().over(w) - F.lit(1)
+    tied = _rank_tied(base, tie_cond, tie_rank_base, key_cols, stratify)
     cut_label = None
     for g, (r1, r2) in cuts.items():
-        lab = F.when(grank < F.lit(r1), TEST).when(grank < F.lit(r2), VALIDATE).otherwise(TRAIN)
+        lab = F.when(F.col(_RANK) < F.lit(r1), TEST).when(F.col(_RANK) < F.lit(r2), VALIDATE).otherwise(TRAIN)
         cut_label = F.when(in_group(g), lab) if cut_label is None else cut_label.when(in_group(g), lab)
-    tied = base.where(tie_cond).withColumn(split_col, cut_label)
+    tied = tied.withColumn(split_col, cut_label).drop(_RANK)
     return plain.where(~tie_cond).unionByName(tied).drop(_U)
 
 
+_RANK = "__split_rank"
+MAX_TIE_PIECES = 100_000
+
+
+def _rank_tied(base: DataFrame, tie_cond: Column, rank_base: Column, key_cols: Sequence[str],
+               stratify: str | None) -> DataFrame:
+    """Global 0-based rank of every row whose hash equals a cut value, without one task per tie group.
+
+    Tied rows are ordered by key, then (rows with the same key being
+    interchangeable copies) by input partition and position.  One small
+    aggregate counts tied rows per (hash, class, key, input partition); the
+    driver turns the counts into offsets, and each piece is ranked on its own,
+    so a key whose copies hold a third of the table is ranked by as many tasks
+    as it has input partitions.  Should the pieces be too many to collect, the
+    rows are ranked per tie group by key order instead.
+    """
+    group = [_U] + ([stratify] if stratify else []) + list(key_cols)
+    tied = base.where(tie_cond).withColumns(
+        {"__pid": F.spark_partition_id(), "__seq": F.monotonically_increasing_id(), "__base": rank_base}
+    )
+    piece = [col(c) for c in group] + [F.col("__pid")]
+    counts = tied.groupBy(*piece, F.col("__base")).count().limit(MAX_TIE_PIECES + 1).collect()
+    if len(counts) > MAX_TIE_PIECES:
+        part = [F.col(_U)] + ([col(stratify)] if stratify else [])
+        w = Window.partitionBy(*part).orderBy(*[col(c) for c in key_cols])
+        return tied.withColumn(_RANK, F.col("__base") + F.row_number().over(w) - F.lit(1)).drop(
+            "__pid", "__seq", "__base")
+
+    def order(row):
+        return tuple((row[i] is None, row[i] if row[i] is not None else 0) for i in range(len(group) + 1))
+
+    offsets = []
+    running: dict = {}
+    for r in sorted(counts, key=order):
+        tie = tuple(r[i] for i in range(1 + (1 if stratify else 0)))
+        start = running.get(tie, r["__base"])
+        offsets.append((*[r[i] for i in range(len(group) + 1)], start))
+        running[tie] = start + r["count"]
+    fields = [base.schema[c] for c in group]
+    schema = T.StructType(
+        [T.StructField(f"__k{i}", f.dataType) for i, f in enumerate(fields)]
+        + [T.StructField("__kpid", T.IntegerType()), T.StructField("__offset", T.LongType())]
+    )
+    table = base.sparkSession.createDataFrame(offsets, schema)
+    cond = reduce(lambda a, b: a & b, [
+        col(c).eqNullSafe(F.col(f"__k{i}")) for i, c in enumerate(group)
+    ]) & (F.col("__pid") == F.col("__kpid"))
+    w = Window.partitionBy(*piece).orderBy("__seq")
+    ranked = tied.join(F.broadcast(table), cond).withColumn(
+        _RANK, F.col("__offset") + F.row_number().over(w) - F.lit(1)
+    )
+    return ranked.drop("__pid", "__seq", "__base", "__offset", "__kpid", *[f"__k{i}" for i in range(len(group))])
+
+
 def split_frames(df: DataFrame, split_col: str = "split") -> tuple[DataFrame, DataFrame, DataFrame]:
     """The (train, validate, test) views of a frame carrying a split column."""
     return tuple(df.where(F.col(split_col) == s).drop(split_col) for s in (TRAIN, VALIDATE, TEST))

@@ -107,3 +107,20 @@ def test_split_depends_on_seed_only_through_the_hash(spark, seed):
     first = {r["id"]: r["split"] for r in assign_split(df, ["id"], seed=seed).collect()}
     again = {r["id"]: r["split"] for r in assign_split(df.coalesce(1), ["id"], seed=seed).collect()}
     assert first == again
+
+
+def test_cuts_inside_a_copy_group_spread_over_partitions(spark):
+    # 400 copies of one key across four partitions: both cuts fall inside the copy group.
+    rows = [(7, "same")] * 400 + [(i, f"k{i}") for i in range(10)]
+    df = spark.createDataFrame(rows, "k long, t string").repartition(4)
+    for stratify in (None, "t"):
+        out = assign_split(df, ["k", "t"], stratify=stratify)
+        got = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
+        if stratify is None:
+            train, validate, test = split_sizes(410)
+            assert got == {"train": train, "validate": validate, "test": test}
+        copies = {r["split"]: r["count"] for r in out.where("t = 'same'").groupBy("split").count().collect()}
+        assert sum(copies.values()) == 400
+        if stratify is None:
+            assert len(copies) == 3
+        assert out.count() == 410
