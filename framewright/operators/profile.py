@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewright.functions.columns import FLOATING_TYPES, INTEGRAL_TYPES, as_double, col, numeric_columns, require_columns
+from framewright.operators.ranking import row_numbers
 
 
 def _long(df: DataFrame, items: list[Column]) -> DataFrame:
@@ -105,16 +106,15 @@ def _counts(df: DataFrame, column: str) -> DataFrame:
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """``(value, count, rank)``: most frequent first, ties by value.
 
-    The ranking window sees one row per distinct value, never the table's rows.
+    Ranks are positions among the distinct values (never the table's rows),
+    numbered in parallel when there are many of them.
     """
-    w = Window.orderBy(F.desc("count"), F.asc("value"))
-    return _counts(df, column).withColumn("rank", F.row_number().over(w).cast("long"))
+    return row_numbers(_counts(df, column), [F.desc("count"), F.asc("value")], "rank")
 
 
 def counts_by_value(df: DataFrame, column: str) -> DataFrame:
     """``(value, count, position)`` ordered by value, as behind a bar chart."""
-    w = Window.orderBy(F.asc("value"))
-    return _counts(df, column).withColumn("position", F.row_number().over(w).cast("long"))
+    return row_numbers(_counts(df, column), [F.asc("value")], "position")
 
 
 def value_shares(df: DataFrame, column: str) -> DataFrame:

@@ -127,3 +127,19 @@ def test_category_boxes_match_pandas(spark):
         assert abs(r["q1"] - q1) < 1e-12 and abs(r["q3"] - q3) < 1e-12
         assert r["n_outliers"] == ((part.v < lo) | (part.v > hi)).sum()
         assert r["whisker_high"] == part.v[part.v <= hi].max()
+
+
+def test_row_numbers_in_parallel_match_one_window(spark):
+    from pyspark.sql import Window
+
+    from framewright.operators.ranking import row_numbers
+
+    rng = np.random.default_rng(4)
+    pdf = pd.DataFrame({"v": rng.permutation(3000), "c": rng.integers(0, 40, 3000)})
+    df = spark.createDataFrame(pdf).repartition(6)
+    order = [F.desc("c"), F.asc("v")]
+    # A bound of 10 rows forces the sorted, checkpointed, per-partition numbering.
+    got = row_numbers(df, order, "rank", single_task_rows=10).toPandas().sort_values("rank")
+    want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).toPandas().sort_values("rank")
+    assert got["rank"].tolist() == list(range(1, 3001))
+    assert got["v"].tolist() == want["v"].tolist()
