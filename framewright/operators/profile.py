@@ -205,8 +205,9 @@ def _corr(sxx: Column, syy: Column, sxy: Column) -> Column:
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(x, y, n, corr)`` for every ordered pair, each over rows where both are present.
 
-    One aggregate computes the centred sums of each unordered pair; the matrix
-    is mirrored, and the diagonal is exactly 1 unless the column is constant.
+    One aggregate computes the centred sums of each unordered pair; both
+    orientations of a pair read the same aggregate values, so the table is
+    scanned once.  The diagonal is exactly 1 unless the column is constant.
     """
     require_columns(df, columns)
     items = []
@@ -217,10 +218,12 @@ def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 corr = F.when((s["sxx"] > 0), F.lit(1.0))
             else:
                 corr = _corr(s["sxx"], s["syy"], s["sxy"])
-            items.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), s["n"].alias("n"), corr.alias("corr")))
-    upper = _long(df, items)
-    lower = upper.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "n", "corr")
-    return upper.unionByName(lower)
+            pairs = [(a, b)] if a == b else [(a, b), (b, a)]
+            items += [
+                F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), s["n"].alias("n"), corr.alias("corr"))
+                for x, y in pairs
+            ]
+    return _long(df, items)
 
 
 def target_correlations(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
