@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from framewright.plans import bills, homes, overview, register, subscribers
+from framewright.plans import bills, homes, overview, register, steps, subscribers
 
 CASES = {
     "histogram": (register.histogram, register.HISTOGRAM_SQL),
@@ -62,6 +62,24 @@ CASES = {
     "filter_contains": (register.filter_contains, register.FILTER_CONTAINS_SQL),
     "filter_compare": (subscribers.filter_compare, subscribers.FILTER_COMPARE_SQL),
     "profile_table": (register.profile_table, register.PROFILE_TABLE_SQL),
+    "select_columns": (steps.select_columns, steps.SELECT_COLUMNS_SQL),
+    "rename_columns": (steps.rename_columns, steps.RENAME_COLUMNS_SQL),
+    "drop_columns": (steps.drop_columns, steps.DROP_COLUMNS_SQL),
+    "filter_range": (steps.filter_range, steps.FILTER_RANGE_SQL),
+    "filter_in": (steps.filter_in, steps.FILTER_IN_SQL),
+    "filter_date_prefix": (steps.filter_date_prefix, steps.FILTER_DATE_PREFIX_SQL),
+    "cast_int": (steps.cast_int, steps.CAST_INT_SQL),
+    "cast_category": (steps.cast_category, steps.CAST_CATEGORY_SQL),
+    "join_lookup": (steps.join_lookup, steps.JOIN_LOOKUP_SQL),
+    "join_transactions": (steps.join_transactions, steps.JOIN_TRANSACTIONS_SQL),
+    "align_columns": (steps.align_columns, steps.ALIGN_COLUMNS_SQL),
+    "sse": (steps.sse, steps.SSE_SQL),
+    "mse": (steps.mse, steps.MSE_SQL),
+    "rmse": (steps.rmse, steps.RMSE_SQL),
+    "ess": (steps.ess, steps.ESS_SQL),
+    "tss": (steps.tss, steps.TSS_SQL),
+    "r2_explained": (steps.r2_explained, steps.R2_EXPLAINED_SQL),
+    "r2_standard": (steps.r2_standard, steps.R2_STANDARD_SQL),
     "acquire_subscribers": (subscribers.acquire_subscribers, subscribers.ACQUIRE_SUBSCRIBERS_SQL),
     "tidy_subscribers": (subscribers.tidy_subscribers, subscribers.TIDY_SUBSCRIBERS_SQL),
 }
