@@ -14,7 +14,7 @@ from framewright.functions.columns import col, safe_divide
 from framewright.operators import metrics, selection, split, summaries
 from framewright.operators.linear import fit_simple, moments, ols_simple as simple_fit
 from framewright.operators.scale import fit_minmax
-from framewright.session import output_path, read_table, run_path, save_table
+from framewright.session import read_table, run_path, save_table
 
 # Stand-in prediction evaluated by the metric jobs: a flat 15 % tip.
 STAND_IN_RATE = 0.15
@@ -70,7 +70,7 @@ def scale_splits(spark: SparkSession, data_dir: str) -> DataFrame:
         [(c, model.centre[c], model.centre[c] + model.scale[c] if model.centre[c] is not None else None)
          for c in model.centre],
         "column_name string, min_value double, max_value double",
-    ).write.mode("overwrite").parquet(output_path(spark, data_dir, "scale_splits", "fitted"))
+    ).write.mode("errorifexists").parquet(run_path(spark, data_dir, "scale_splits", "fitted"))
     return model.transform(labelled, "_scaled", keep=["bill_id", "split"])
 
 

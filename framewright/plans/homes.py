@@ -3,8 +3,8 @@
 DataFrame-level building blocks (``sold_homes``, ``all_homes``,
 ``clean_sold_homes``, ...) take frames; the jobs take ``(spark, data_dir)``,
 read the register, land-use lookup and transaction log, and persist their
-extracts and split assignments below the shared checkpoint folder
-(``framewright.session.output_path``), one path per extract and input.
+extracts (versioned, see ``framewright.sources.cache``) and split
+assignments (one folder per run) below the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -239,14 +239,14 @@ def model_home_values(spark: SparkSession, data_dir: str) -> DataFrame:
     kbest = [r["feature"] for r in selection.kbest(selection.f_score_rows(m, TARGET, MODEL_FEATURES), 3)]
     ranking = selection.rfe_ranking(m, TARGET, MODEL_FEATURES, 3)
     chosen = [("select_kbest", f) for f in kbest] + [("rfe", f) for f in MODEL_FEATURES if ranking[f] == 1]
-    spark.createDataFrame(chosen, "selector string, feature string").write.mode("overwrite").parquet(
-        output_path(spark, data_dir, "model_home_values", "selected_features")
+    spark.createDataFrame(chosen, "selector string, feature string").write.mode("errorifexists").parquet(
+        run_path(spark, data_dir, "model_home_values", "selected_features")
     )
     fits = {x: solve(m, TARGET, [x]) for x in ("bathrooms", "bedrooms")}
     spark.createDataFrame(
         [(x, fit.coefficients[x], fit.intercept) for x, fit in fits.items()],
         "predictor string, slope double, intercept double",
-    ).write.mode("overwrite").parquet(output_path(spark, data_dir, "model_home_values", "fits"))
+    ).write.mode("errorifexists").parquet(run_path(spark, data_dir, "model_home_values", "fits"))
     validate = labelled.where(F.col("split") == split.VALIDATE)
     out = fits["bathrooms"].predict(validate, "pred_bathrooms")
     out = fits["bedrooms"].predict(out, "pred_bedrooms")

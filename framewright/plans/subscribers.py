@@ -228,7 +228,7 @@ FROM customers WHERE {c} IS NOT NULL GROUP BY {c}"""
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the accounts as header CSV (replacing earlier output) and read them back with their schema."""
+    """Write the accounts as header CSV into a fresh folder of this run and read them back with their schema."""
     df = customers(spark, data_dir)
     path = run_path(spark, data_dir, "csv_sink", "customers")
     write_csv(df, path)

@@ -65,11 +65,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def save_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet, replacing older output, and return the written table.
+    """Write ``df`` as Parquet at a new ``path`` and return the written table.
 
     Reading the written files back cuts the lineage: later stages start from
     stable files instead of recomputing the plan, which also makes them
     survive executor loss cheaply.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

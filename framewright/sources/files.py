@@ -60,6 +60,10 @@ def read_csv(
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Header CSV files without an index column, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Header CSV files without an index column.
+
+    By default an existing ``path`` is an error; pass ``mode="overwrite"`` to
+    replace output the caller owns.
+    """
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)

@@ -35,7 +35,7 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     write_csv(df, path)
     back = read_csv(spark, path, schema).orderBy("id").collect()
     assert [tuple(r) for r in back] == sorted(rows, key=lambda r: r[0])
-    write_csv(df.where("id < 3"), path)  # overwrite replaces earlier output
+    write_csv(df.where("id < 3"), path, mode="overwrite")  # the caller owns this folder
     assert read_csv(spark, path, schema).count() == 2
 
 
@@ -51,8 +51,12 @@ def test_cached_extract_reuses_only_committed_copies(spark):
     assert cached_extract(spark, path, build).count() == 10
     assert cached_extract(spark, path, build).count() == 10
     assert len(calls) == 1
-    cached_extract(spark, path, build, use_cache=False)
+    older = cached_extract(spark, path, build)
+    newer = cached_extract(spark, path, lambda: build().where("id < 4"), use_cache=False)
     assert len(calls) == 2
+    # A rebuild is a new version: readers of the older one keep their files.
+    assert older.count() == 10 and newer.count() == 4
+    assert cached_extract(spark, path, build).count() == 4
 
 
 def test_read_sql_splits_ranges_without_losing_rows(spark):
