@@ -60,6 +60,15 @@ def _positions(m: int, p: float) -> tuple[int, int, float]:
     return lo, hi, h - lo
 
 
+def interpolate(m: int, values: dict[int, float], p: float) -> float | None:
+    """Linearly interpolated quantile ``p`` from the order statistics of ``m`` values."""
+    if m == 0:
+        return None
+    lo, hi, frac = _positions(m, p)
+    a, b = values[lo], values[hi]
+    return a + frac * (b - a) if hi != lo else a
+
+
 def _strict_splits(points: Sequence[float]) -> list[float]:
     vals = sorted({float(v) for v in points if v is not None and not math.isnan(v)})
     inner = [v for v in vals if not math.isinf(v)] or [0.0]
@@ -266,13 +275,7 @@ def exact_quantiles(
     out = []
     for (g, c), (m, values) in stats.items():
         for p in probs:
-            if m == 0:
-                value = None
-            else:
-                lo, hi, frac = _positions(m, p)
-                a, b = values[lo], values[hi]
-                value = a + frac * (b - a) if hi != lo else a
-            rec = {"column": c, "p": float(p), "value": value, "n": m}
+            rec = {"column": c, "p": float(p), "value": interpolate(m, values, p), "n": m}
             if by is not None:
                 rec["group"] = g
             out.append(rec)

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from framewright.functions.columns import as_double, col, double_array, require_columns
 from framewright.functions.normal import norm_ppf
-from framewright.operators.quantiles import exact_order_statistics, exact_quantiles
+from framewright.operators.quantiles import exact_order_statistics, interpolate
 
 BOUNDS_THRESHOLD = 1e-7
+ROBUST_PROBS = (0.25, 0.5, 0.75)
 CLIP_LOW, CLIP_HIGH = 1e-7, 1 - 1e-7
 
 
@@ -91,11 +92,9 @@ def fit_standard(df: DataFrame, columns: Sequence[str]) -> LinearScaler:
 
 
 def fit_robust(df: DataFrame, columns: Sequence[str]) -> LinearScaler:
+    """Median and interquartile range, exact and linearly interpolated."""
     require_columns(df, columns)
-    q = {(r["column"], r["p"]): r["value"] for r in exact_quantiles(df, columns, [0.25, 0.5, 0.75])}
-    centre = {c: q[(c, 0.5)] for c in columns}
-    scale = {c: _nonzero(None if q[(c, 0.25)] is None else q[(c, 0.75)] - q[(c, 0.25)]) for c in columns}
-    return LinearScaler(centre, scale)
+    return _robust_model(exact_order_statistics(df, columns, ROBUST_PROBS))
 
 
 @dataclass(frozen=True)
@@ -171,36 +170,56 @@ class QuantileScaler:
         return out.select(*[col(k) for k in keep], *[F.col(n) for n in names])
 
 
-def fit_quantile(df: DataFrame, columns: Sequence[str], n_quantiles: int = 1000) -> QuantileScaler:
-    """Exact interpolated quantiles at ``i / (m - 1)``, ``m = min(n_quantiles, n)``, from every row."""
-    require_columns(df, columns)
+def _landmark_probs(m: int, n_quantiles: int) -> list[float]:
+    k = min(n_quantiles, m)
+    return [0.0] if k == 1 else [i / (k - 1) for i in range(k)]
 
-    def refs(m: int) -> list[float]:
-        k = min(n_quantiles, m)
-        return [0.0] if k == 1 else [i / (k - 1) for i in range(k)]
 
+def _landmark_ranks(n_quantiles: int):
     def ranks(_g, _c, m):
         out = set()
-        for p in refs(m):
+        for p in _landmark_probs(m, n_quantiles):
             h = (m - 1) * p
             out.update((math.floor(h), math.ceil(h)))
         return out
 
-    stats = exact_order_statistics(df, columns, [], ranks=ranks)
+    return ranks
+
+
+def _quantile_model(stats: dict, n_quantiles: int) -> QuantileScaler:
     landmarks = {}
     for (_g, c), (m, vals) in stats.items():
         if m == 0:
             landmarks[c] = ([], [])
             continue
-        ps = refs(m)
-        qs = []
-        for p in ps:
-            h = (m - 1) * p
-            lo, hi = math.floor(h), math.ceil(h)
-            a, b = vals[lo], vals[hi]
-            qs.append(a + (h - lo) * (b - a) if hi != lo else a)
+        ps = _landmark_probs(m, n_quantiles)
+        qs = [interpolate(m, vals, p) for p in ps]
         # Interpolation can break monotonicity by one ulp; keep landmarks sorted.
         for i in range(1, len(qs)):
             qs[i] = max(qs[i], qs[i - 1])
         landmarks[c] = (qs, ps)
     return QuantileScaler(landmarks)
+
+
+def _robust_model(stats: dict) -> LinearScaler:
+    centre, scale = {}, {}
+    for (_g, c), (m, vals) in stats.items():
+        q1, q2, q3 = (interpolate(m, vals, p) for p in ROBUST_PROBS)
+        centre[c] = q2
+        scale[c] = _nonzero(None if q1 is None else q3 - q1)
+    return LinearScaler(centre, scale)
+
+
+def fit_quantile(df: DataFrame, columns: Sequence[str], n_quantiles: int = 1000) -> QuantileScaler:
+    """Exact interpolated quantiles at ``i / (m - 1)``, ``m = min(n_quantiles, n)``, from every row."""
+    require_columns(df, columns)
+    return _quantile_model(exact_order_statistics(df, columns, [], ranks=_landmark_ranks(n_quantiles)), n_quantiles)
+
+
+def fit_robust_and_quantile(
+    df: DataFrame, columns: Sequence[str], n_quantiles: int = 1000
+) -> tuple[LinearScaler, QuantileScaler]:
+    """Both rank-based scalers from one pass of exact order statistics (the union of their ranks)."""
+    require_columns(df, columns)
+    stats = exact_order_statistics(df, columns, ROBUST_PROBS, ranks=_landmark_ranks(n_quantiles))
+    return _robust_model(stats), _quantile_model(stats, n_quantiles)

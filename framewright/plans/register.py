@@ -15,7 +15,7 @@ from framewright.functions.columns import col
 from framewright.operators import clean, profile, selection, summaries
 from framewright.operators.linear import fit_ols
 from framewright.operators.quantiles import approx_quantile_table, quantile_table
-from framewright.operators.scale import fit_minmax, fit_quantile, fit_robust, fit_standard
+from framewright.operators.scale import fit_minmax, fit_quantile, fit_robust, fit_robust_and_quantile, fit_standard
 from framewright.session import read_table
 
 REGISTER = "properties_2017"
@@ -61,8 +61,7 @@ def scaling_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     df = register(spark, data_dir).select("parcelid", *SCALED_COLUMNS)
     mm = fit_minmax(df, SCALED_COLUMNS)
     st = fit_standard(df, SCALED_COLUMNS)
-    rb = fit_robust(df, SCALED_COLUMNS)
-    qt = fit_quantile(df, SCALED_COLUMNS)
+    rb, qt = fit_robust_and_quantile(df, SCALED_COLUMNS)
     staged = mm.with_scaled(df, "_minmax")
     staged = st.with_scaled(staged, "_standard")
     staged = rb.with_scaled(staged, "_robust")

@@ -140,3 +140,15 @@ def test_one_hot_matches_get_dummies(spark):
         want.columns = [c.lower().replace(" ", "_") for c in want.columns]
         assert list(got.columns) == list(want.columns)
         np.testing.assert_array_equal(got.to_numpy(), want.to_numpy())
+
+
+def test_combined_rank_fit_equals_separate_fits(spark):
+    from framewright.operators.scale import fit_robust_and_quantile
+
+    rng = np.random.default_rng(8)
+    pdf = pd.DataFrame({"x": rng.lognormal(size=500), "y": rng.integers(0, 9, 500).astype(float)})
+    pdf.loc[::11, "x"] = np.nan
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None).values.tolist(), "x double, y double")
+    robust, quantile = fit_robust_and_quantile(df, ["x", "y"], n_quantiles=50)
+    assert robust == fit_robust(df, ["x", "y"])
+    assert quantile == fit_quantile(df, ["x", "y"], n_quantiles=50)
