@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from framewright.functions.columns import as_double, col, row_hash
 from framewright.operators.linear import fit_simple
@@ -30,9 +31,9 @@ def _edges(lo: Column, hi: Column) -> tuple[Column, Column]:
 
 
 def bin_of(x: Column, lo: Column, hi: Column, bins: Column) -> Column:
-    """1-based equal-width bin of ``x`` over ``[lo, hi]`` with the maximum in the last bin."""
+    """1-based equal-width bin of ``x`` over ``[lo, hi]``: the maximum in the last bin, the minimum in the first."""
     w = (hi - lo) / bins
-    return F.least(F.floor((x - lo) / w) + F.lit(1), bins).cast("int")
+    return F.greatest(F.least(F.floor((x - lo) / w) + F.lit(1), bins), F.lit(1)).cast("int")
 
 
 def binned(
@@ -42,9 +43,13 @@ def binned(
     group_cols: Sequence[str] = (),
     aggs: dict[str, Column] | None = None,
     include_empty: bool = True,
+    extremes: Sequence[tuple] | None = None,
 ) -> DataFrame:
     """Histogram of ``value`` per group: ``(*groups, bin, lo, hi, count, *aggs)``.
 
+    ``extremes``, when the caller knows them, are rows ``(*groups, min, max,
+    bins)`` of every group; the edge pass over ``df`` is then skipped.
+
     ``bins`` is a number or the name of a per-group column holding one.  The
     group-edge table has one row per group.  Up to ``MAX_EDGE_GROUPS`` groups
     it is collected once and joined back as a local table, so the input is
@@ -56,9 +61,17 @@ def binned(
     v = as_double(col(value))
     rows = df.where(v.isNotNull()).withColumn("__v", v)
     b_expr = F.lit(bins) if isinstance(bins, int) else F.first(col(bins))
-    stats = rows.groupBy(*[col(g) for g in groups]).agg(
-        F.min("__v").alias("__min"), F.max("__v").alias("__max"), b_expr.cast("int").alias("__bins")
-    )
+    if extremes is None:
+        stats = rows.groupBy(*[col(g) for g in groups]).agg(
+            F.min("__v").alias("__min"), F.max("__v").alias("__max"), b_expr.cast("int").alias("__bins")
+        )
+    else:
+        schema = T.StructType(
+            [df.schema[g] for g in groups]
+            + [T.StructField("__min", T.DoubleType()), T.StructField("__max", T.DoubleType()),
+               T.StructField("__bins", T.IntegerType())]
+        )
+        stats = df.sparkSession.createDataFrame([tuple(e) for e in extremes], schema)
     lo, hi = _edges(F.col("__min"), F.col("__max"))
     stats = stats.select(*[col(g) for g in groups], lo.alias("__lo"), hi.alias("__hi"), "__bins")
     edges = stats.limit(MAX_EDGE_GROUPS + 1).collect()

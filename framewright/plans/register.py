@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewright.functions.columns import col
+from framewright.functions.columns import as_double, col
 from framewright.operators import clean, profile, selection, summaries
 from framewright.operators.linear import fit_ols
 from framewright.operators.quantiles import approx_quantile_table, quantile_table
@@ -56,32 +56,60 @@ FROM bins CROSS JOIN s LEFT JOIN c ON c.bin = bins.bin
 HISTOGRAM_SQL = histogram_sql(REGISTER, LIVING_AREA, 25)
 
 
-def scaling_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histograms of living area and value: raw (25 bins), after five scalers (100), restored (25)."""
+def scaling_histograms(spark: SparkSession, data_dir: str, known_extremes: bool = True) -> DataFrame:
+    """Histograms of living area and value: raw (25 bins), after five scalers (100), restored (25).
+
+    Every stream is a non-decreasing map of one raw column, so its minimum
+    and maximum are the map applied to the raw minimum and maximum.  Running
+    the same column expressions on a two-row frame of raw extremes gives the
+    bin edges without a pass of the scaled table; ``known_extremes=False``
+    takes them from the data instead.
+    """
     df = register(spark, data_dir).select("parcelid", *SCALED_COLUMNS)
     mm = fit_minmax(df, SCALED_COLUMNS)
     st = fit_standard(df, SCALED_COLUMNS)
     rb, qt = fit_robust_and_quantile(df, SCALED_COLUMNS)
-    staged = mm.with_scaled(df, "_minmax")
-    staged = st.with_scaled(staged, "_standard")
-    staged = rb.with_scaled(staged, "_robust")
-    staged = qt.transform(staged, "uniform", keep=staged.columns)
-    staged = staged.withColumns(
-        {f"{c}_normal": qt.normal_of(F.col(f"{c}_uniform")) for c in SCALED_COLUMNS}
-        | {f"{c}_restored": F.col(f"{c}_minmax") * F.lit(mm.scale[c]) + F.lit(mm.centre[c]) for c in SCALED_COLUMNS}
+
+    def streams(frame: DataFrame) -> DataFrame:
+        staged = mm.with_scaled(frame, "_minmax")
+        staged = st.with_scaled(staged, "_standard")
+        staged = rb.with_scaled(staged, "_robust")
+        staged = qt.transform(staged, "uniform", keep=staged.columns)
+        staged = staged.withColumns(
+            {f"{c}_normal": qt.normal_of(F.col(f"{c}_uniform")) for c in SCALED_COLUMNS}
+            | {f"{c}_restored": F.col(f"{c}_minmax") * F.lit(mm.scale[c]) + F.lit(mm.centre[c]) for c in SCALED_COLUMNS}
+        )
+        items = []
+        for c in SCALED_COLUMNS:
+            parts = [("none", "original", c, 25)]
+            parts += [(s, "scaled", f"{c}_{s}", 100) for s in ("minmax", "standard", "robust", "uniform", "normal")]
+            parts += [("minmax", "restored", f"{c}_restored", 25)]
+            items += [
+                F.struct(F.lit(c).alias("column_name"), F.lit(s).alias("scaler"), F.lit(stage).alias("stage"),
+                         F.col(name).cast("double").alias("value"), F.lit(b).alias("bins"))
+                for s, stage, name, b in parts
+            ]
+        return staged.select(F.inline(F.array(*items)))
+
+    groups = ["column_name", "scaler", "stage"]
+    if not known_extremes:
+        return summaries.binned(streams(df), "value", "bins", groups)
+    raw = df.agg(*[F.min(as_double(col(c))).alias(f"lo{i}") for i, c in enumerate(SCALED_COLUMNS)],
+                 *[F.max(as_double(col(c))).alias(f"hi{i}") for i, c in enumerate(SCALED_COLUMNS)]).first()
+    ends = spark.createDataFrame(
+        [(0, *[raw[f"lo{i}"] for i in range(len(SCALED_COLUMNS))]),
+         (1, *[raw[f"hi{i}"] for i in range(len(SCALED_COLUMNS))])],
+        df.schema,
     )
-    items = []
-    for c in SCALED_COLUMNS:
-        streams = [("none", "original", c, 25)]
-        streams += [(s, "scaled", f"{c}_{s}", 100) for s in ("minmax", "standard", "robust", "uniform", "normal")]
-        streams += [("minmax", "restored", f"{c}_restored", 25)]
-        items += [
-            F.struct(F.lit(c).alias("column_name"), F.lit(s).alias("scaler"), F.lit(stage).alias("stage"),
-                     F.col(name).cast("double").alias("value"), F.lit(b).alias("bins"))
-            for s, stage, name, b in streams
-        ]
-    long = staged.select(F.inline(F.array(*items)))
-    return summaries.binned(long, "value", "bins", ["column_name", "scaler", "stage"])
+    found: dict[tuple, tuple] = {}
+    for r in streams(ends).collect():
+        if r["value"] is None:
+            continue
+        key = (r["column_name"], r["scaler"], r["stage"])
+        lo, hi = found.get(key, (r["value"], r["value"]))[:2]
+        found[key] = (min(lo, r["value"]), max(hi, r["value"]), r["bins"])
+    extremes = [(*k, lo, hi, b) for k, (lo, hi, b) in found.items()]
+    return summaries.binned(streams(df), "value", "bins", groups, extremes=extremes)
 
 
 # -- cleaning ----------------------------------------------------------------

@@ -143,3 +143,15 @@ def test_row_numbers_in_parallel_match_one_window(spark):
     want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).toPandas().sort_values("rank")
     assert got["rank"].tolist() == list(range(1, 3001))
     assert got["v"].tolist() == want["v"].tolist()
+
+
+def test_scaling_histograms_edges_from_raw_extremes_match_the_data(spark, small_dir, odd_dir):
+    from framewright.plans import register
+
+    cols = ["column_name", "scaler", "stage", "bin"]
+    for data_dir in (small_dir, odd_dir):
+        fast = register.scaling_histograms(spark, data_dir).orderBy(*cols).collect()
+        slow = register.scaling_histograms(spark, data_dir, known_extremes=False).orderBy(*cols).collect()
+        assert len(fast) == len(slow) == 1100
+        for a, b in zip(fast, slow):
+            assert tuple(a) == tuple(b)
