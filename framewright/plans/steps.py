@@ -17,6 +17,7 @@ from framewright.operators.linear import fit_simple
 from framewright.plans.bills import bills, stand_in
 from framewright.plans.homes import SINGLE_FAMILY_CODE
 from framewright.plans.register import REGISTER_TYPES, register
+from framewright.plans.subscribers import LOOKUPS
 from framewright.session import read_table
 
 # -- projections -------------------------------------------------------------
@@ -147,6 +148,31 @@ SELECT parcelid, taxvaluedollarcnt, id, logerror FROM properties_2017 JOIN predi
 """
 
 
+# Subscriber account columns in table order.
+ACCOUNT_COLUMNS = [
+    "customer_id", "gender", "senior_citizen", "partner", "dependents", "tenure", "phone_service", "multiple_lines",
+    "internet_service_type_id", "online_security", "online_backup", "device_protection", "tech_support",
+    "streaming_tv", "streaming_movies", "contract_type_id", "paperless_billing", "payment_type_id",
+    "monthly_charges", "total_charges", "churn",
+]
+
+
+def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts joined to all three lookups, every column kept; each join key once, keys first."""
+    dims = [(read_table(spark, data_dir, table), key) for table, key, _label in LOOKUPS]
+    return relational.join_star(read_table(spark, data_dir, "customers"), dims)
+
+
+def _join_star_sql() -> str:
+    keys = [key for _t, key, _l in LOOKUPS]
+    first = list(reversed(keys)) + [c for c in ACCOUNT_COLUMNS if c not in keys] + [label for _t, _k, label in LOOKUPS]
+    joins = " ".join(f"JOIN {table} USING ({key})" for table, key, _l in LOOKUPS)
+    return f"SELECT {', '.join(first)} FROM customers {joins}"
+
+
+JOIN_STAR_SQL = _join_star_sql()
+
+
 def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted tip line and the mean-tip baseline, side by side on the bill key."""
     df = bills(spark, data_dir).select("bill_id", "total_bill", "tip")

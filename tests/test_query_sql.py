@@ -72,6 +72,7 @@ CASES = {
     "cast_category": (steps.cast_category, steps.CAST_CATEGORY_SQL),
     "join_lookup": (steps.join_lookup, steps.JOIN_LOOKUP_SQL),
     "join_transactions": (steps.join_transactions, steps.JOIN_TRANSACTIONS_SQL),
+    "join_star": (steps.join_star, steps.JOIN_STAR_SQL),
     "align_columns": (steps.align_columns, steps.ALIGN_COLUMNS_SQL),
     "sse": (steps.sse, steps.SSE_SQL),
     "mse": (steps.mse, steps.MSE_SQL),
