@@ -38,8 +38,14 @@ from pyspark.sql import functions as F
 
 from framewright.functions.columns import as_double, col
 
+# Grid and sketch accuracy for small inputs, and for inputs the optimizer
+# estimates above LARGE_INPUT_BYTES, where a finer first grid saves a whole
+# refinement level (two scans) over billions of rows.
 DEFAULT_GRID = 100
 DEFAULT_ACCURACY = 1_000
+LARGE_GRID = 1_000
+LARGE_ACCURACY = 10_000
+LARGE_INPUT_BYTES = 1 << 30
 WINDOW_LIMIT = 5_000_000
 MAX_GROUPS = 256
 MAX_LEVELS = 6
@@ -60,6 +66,14 @@ def _positions(m: int, p: float) -> tuple[int, int, float]:
     return lo, hi, h - lo
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job runs); 0 when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # an estimate is only a hint; fall back to the small-input settings
+        return 0
+
+
 def interpolate(m: int, values: dict[int, float], p: float) -> float | None:
     """Linearly interpolated quantile ``p`` from the order statistics of ``m`` values."""
     if m == 0:
@@ -120,8 +134,8 @@ def exact_order_statistics(
     probs: Sequence[float],
     by: str | None = None,
     *,
-    grid: int = DEFAULT_GRID,
-    accuracy: int = DEFAULT_ACCURACY,
+    grid: int | None = None,
+    accuracy: int | None = None,
     window_limit: int = WINDOW_LIMIT,
     max_groups: int = MAX_GROUPS,
     ranks=None,
@@ -129,8 +143,13 @@ def exact_order_statistics(
     """For every (group, column): its value count and the values at the wanted ranks.
 
     The wanted 0-based ranks are those the interpolation at ``probs`` needs,
-    or, when ``ranks`` is given, ``ranks(group, column, count)``.
+    or, when ``ranks`` is given, ``ranks(group, column, count)``.  ``grid``
+    and ``accuracy`` default by the optimizer's size estimate of ``df``.
     """
+    if grid is None or accuracy is None:
+        large = _estimated_bytes(df) > LARGE_INPUT_BYTES
+        grid = grid or (LARGE_GRID if large else DEFAULT_GRID)
+        accuracy = accuracy or (LARGE_ACCURACY if large else DEFAULT_ACCURACY)
     targets = _Targets(df, columns, by, max_groups)
     frame = targets.frame
     grid_probs = [i / grid for i in range(1, grid)]

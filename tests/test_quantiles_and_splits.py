@@ -124,3 +124,12 @@ def test_cuts_inside_a_copy_group_spread_over_partitions(spark):
         if stratify is None:
             assert len(copies) == 3
         assert out.count() == 410
+
+
+def test_quantiles_exact_with_the_large_input_grid(spark):
+    from framewright.operators.quantiles import LARGE_ACCURACY, LARGE_GRID
+
+    pdf = _values(3)
+    df = spark.createDataFrame(pdf).repartition(3)
+    got = [r["value"] for r in exact_quantiles(df, ["x"], PROBS, grid=LARGE_GRID, accuracy=LARGE_ACCURACY)]
+    np.testing.assert_allclose(got, pdf.x.quantile(PROBS).to_numpy(), rtol=0, atol=1e-12)
