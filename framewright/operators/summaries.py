@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from framewright.functions.columns import as_double, col, row_hash
 from framewright.operators.linear import fit_simple
-from framewright.operators.quantiles import MAX_GROUPS, exact_quantiles
+from framewright.operators.quantiles import MAX_GROUPS, exact_quantiles, grouped_quantile_frame
+from framewright.operators.relational import small_side
 
 
 MAX_EDGE_GROUPS = 10_000
@@ -174,25 +175,33 @@ def category_means(df: DataFrame, cat_cols: Sequence[str], con_cols: Sequence[st
 def category_boxes(df: DataFrame, group: str, value: str, k: float = 1.5, max_groups: int = MAX_GROUPS) -> DataFrame:
     """Box-plot statistics per level: quartiles, inclusive whiskers and outlier count.
 
-    ``(group, n, q1, median, q3, whisker_low, whisker_high, n_outliers)``
+    ``(group, n, q1, median, q3, whisker_low, whisker_high, n_outliers)``.
+    Up to ``max_groups`` levels the quartiles come from the bucketed exact
+    order statistics and are joined back as a small local table; with more
+    levels they come from ``grouped_quantile_frame`` and stay distributed.
     """
     v = as_double(col(value))
     rows = df.where(v.isNotNull() & col(group).isNotNull())
-    q = exact_quantiles(rows, [value], [0.25, 0.5, 0.75], by=group, max_groups=max_groups)
-    fences: dict = {}
-    for r in q:
-        fences.setdefault(r["group"], {})[r["p"]] = r["value"]
-    spark = df.sparkSession
-    gtype = df.schema[group].dataType.simpleString()
-    table = spark.createDataFrame(
-        [(g, d[0.25], d[0.5], d[0.75]) for g, d in fences.items() if d[0.5] is not None],
-        f"{group} {gtype}, q1 double, median double, q3 double",
-    )
+    if rows.select(col(group)).distinct().limit(max_groups + 1).count() <= max_groups:
+        q = exact_quantiles(rows, [value], [0.25, 0.5, 0.75], by=group, max_groups=max_groups)
+        fences: dict = {}
+        for r in q:
+            fences.setdefault(r["group"], {})[r["p"]] = r["value"]
+        gtype = df.schema[group].dataType.simpleString()
+        table = df.sparkSession.createDataFrame(
+            [(g, d[0.25], d[0.5], d[0.75]) for g, d in fences.items() if d[0.5] is not None],
+            f"{group} {gtype}, q1 double, median double, q3 double",
+        )
+        table = F.broadcast(table)
+    else:
+        table = small_side(grouped_quantile_frame(rows, group, value, [0.25, 0.5, 0.75]).select(
+            col(group), F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+        ))
     lo = F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
     x = as_double(col(value))
     return (
-        rows.join(F.broadcast(table), group)
+        rows.join(table, group)
         .groupBy(col(group))
         .agg(
             F.count("*").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),

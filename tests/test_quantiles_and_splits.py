@@ -133,3 +133,24 @@ def test_quantiles_exact_with_the_large_input_grid(spark):
     df = spark.createDataFrame(pdf).repartition(3)
     got = [r["value"] for r in exact_quantiles(df, ["x"], PROBS, grid=LARGE_GRID, accuracy=LARGE_ACCURACY)]
     np.testing.assert_allclose(got, pdf.x.quantile(PROBS).to_numpy(), rtol=0, atol=1e-12)
+
+
+def test_grouped_quantile_frame_splits_a_hot_group_over_partitions(spark):
+    from framewright.operators.quantiles import grouped_quantile_frame
+
+    rng = np.random.default_rng(13)
+    g = np.concatenate([np.full(3000, "hot"), rng.choice(["a", "b", "c"], 3000)])
+    pdf = pd.DataFrame({"g": g, "v": rng.normal(size=6000)})
+    df = spark.createDataFrame(pdf)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep the eight sorted partitions, so the hot group spans several
+    try:
+        got = {r["g"]: r for r in grouped_quantile_frame(df, "g", "v", PROBS).collect()}
+    finally:
+        spark.conf.set(key, before)
+    for level, part in pdf.groupby("g"):
+        r = got[level]
+        assert r["n"] == len(part)
+        got_q = [r[f"q{i}"] for i in range(len(PROBS))]
+        np.testing.assert_allclose(got_q, part.v.quantile(PROBS).to_numpy(), rtol=0, atol=1e-12)
