@@ -22,10 +22,12 @@ def _values(seed: int = 1) -> pd.DataFrame:
     return pdf
 
 
-def test_quantiles_match_linear_interpolation(spark):
+@pytest.mark.parametrize("window_limit", [5_000_000, 1_000])
+def test_quantiles_match_linear_interpolation(spark, window_limit):
+    # The small limit exercises the bucket bound; results must not depend on it.
     pdf = _values()
     df = spark.createDataFrame(pdf).repartition(5)
-    got = [r["value"] for r in exact_quantiles(df, ["x"], PROBS, grid=20)]
+    got = [r["value"] for r in exact_quantiles(df, ["x"], PROBS, grid=20, window_limit=window_limit)]
     want = pdf.x.quantile(PROBS).to_numpy()
     np.testing.assert_allclose(got, want, rtol=0, atol=1e-12)
 
@@ -131,7 +133,8 @@ def test_quantiles_exact_with_the_large_input_grid(spark):
 
     pdf = _values(3)
     df = spark.createDataFrame(pdf).repartition(3)
-    got = [r["value"] for r in exact_quantiles(df, ["x"], PROBS, grid=LARGE_GRID, accuracy=LARGE_ACCURACY)]
+    got = [r["value"] for r in exact_quantiles(df, ["x"], PROBS, grid=LARGE_GRID, accuracy=LARGE_ACCURACY,
+                                               window_limit=1_000)]
     np.testing.assert_allclose(got, pdf.x.quantile(PROBS).to_numpy(), rtol=0, atol=1e-12)
 
 
