@@ -455,3 +455,22 @@ def _profile_sql(name: str, dtype: str) -> str:
 
 
 PROFILE_TABLE_SQL = " UNION ALL ".join(_profile_sql(n, t) for n, t in REGISTER_TYPES)
+
+TABLE_INFO_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, {i + 1}::INTEGER AS position, '{t}' AS data_type, count({n})::BIGINT AS non_null "
+    "FROM properties_2017"
+    for i, (n, t) in enumerate(REGISTER_TYPES)
+)
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, (count(*) - count({n}))::BIGINT AS null_count FROM properties_2017"
+    for n, _t in REGISTER_TYPES
+)
+_NUMERIC = [n for n, t in REGISTER_TYPES if t in ("bigint", "double")]
+COLUMN_RANGE_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, min({n})::DOUBLE AS min_value, max({n})::DOUBLE AS max_value FROM properties_2017"
+    for n in _NUMERIC
+)
+COLUMN_MEAN_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, count({n})::BIGINT AS n, avg({n})::DOUBLE AS mean FROM properties_2017"
+    for n in _NUMERIC
+)

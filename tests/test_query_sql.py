@@ -62,6 +62,10 @@ CASES = {
     "filter_contains": (register.filter_contains, register.FILTER_CONTAINS_SQL),
     "filter_compare": (subscribers.filter_compare, subscribers.FILTER_COMPARE_SQL),
     "profile_table": (register.profile_table, register.PROFILE_TABLE_SQL),
+    "table_info": (register.table_info, register.TABLE_INFO_SQL),
+    "null_counts": (register.null_counts, register.NULL_COUNTS_SQL),
+    "column_range": (register.column_range, register.COLUMN_RANGE_SQL),
+    "column_mean": (register.column_mean, register.COLUMN_MEAN_SQL),
     "select_columns": (steps.select_columns, steps.SELECT_COLUMNS_SQL),
     "rename_columns": (steps.rename_columns, steps.RENAME_COLUMNS_SQL),
     "drop_columns": (steps.drop_columns, steps.DROP_COLUMNS_SQL),
