@@ -149,6 +149,25 @@ def fit_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+FIT_AND_EVALUATE_SQL = """
+WITH b AS (SELECT tip AS y, total_bill AS x FROM bills WHERE tip IS NOT NULL AND total_bill IS NOT NULL),
+f AS (SELECT coalesce(regr_sxy(y, x) / nullif(regr_sxx(y, x), 0), 0) AS slope,
+             regr_avgy(y, x) - coalesce(regr_sxy(y, x) / nullif(regr_sxx(y, x), 0), 0) * regr_avgx(y, x) AS intercept
+      FROM b),
+m AS (SELECT avg(y) AS ybar, count(*) AS n FROM b),
+e AS (SELECT any_value(n) AS n, sum((y - (intercept + slope * x)) * (y - (intercept + slope * x))) AS sse,
+             sum((intercept + slope * x - ybar) * (intercept + slope * x - ybar)) AS ess,
+             sum((y - ybar) * (y - ybar)) AS tss
+      FROM b, f, m),
+v AS (SELECT coalesce(sqrt(tss / n) - sqrt(sse / n) > 1e-12 * abs(sqrt(tss / n)), false) AS beats FROM e)
+SELECT 'SSE' AS metric, sse AS model_value, tss AS baseline_value, beats AS beats_baseline, slope, intercept FROM e, v, f
+UNION ALL SELECT 'ESS', ess, 0.0, beats, slope, intercept FROM e, v, f
+UNION ALL SELECT 'TSS', tss, tss, beats, slope, intercept FROM e, v, f
+UNION ALL SELECT 'MSE', sse / n, tss / n, beats, slope, intercept FROM e, v, f
+UNION ALL SELECT 'RMSE', sqrt(sse / n), sqrt(tss / n), beats, slope, intercept FROM e, v, f
+"""
+
+
 # -- stand-in prediction metrics ----------------------------------------------
 
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:

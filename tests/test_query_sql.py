@@ -29,6 +29,7 @@ CASES = {
     "scale_robust": (register.scale_robust, register.SCALE_ROBUST_SQL),
     "scale_inverse": (register.scale_inverse, register.SCALE_INVERSE_SQL),
     "ols_simple": (bills.ols_simple, bills.OLS_SIMPLE_SQL),
+    "fit_and_evaluate": (bills.fit_and_evaluate, bills.FIT_AND_EVALUATE_SQL),
     "predict": (bills.predict, bills.PREDICT_SQL),
     "baseline_predict": (bills.baseline_predict, bills.BASELINE_PREDICT_SQL),
     "f_scores": (register.f_scores, register.F_SCORES_SQL),
