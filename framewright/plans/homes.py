@@ -214,6 +214,20 @@ def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.split_shapes(wrangle_homes(spark, data_dir))
 
 
+# Columns of the cleaned homes: the two keys and the sold-homes measures.
+CLEAN_COLUMN_COUNT = 2 + len(SOLD_MEASURES)
+
+SPLIT_SHAPES_SQL = f"""
+WITH c AS ({CLEAN_HOMES_SQL}),
+n AS (SELECT count(*) AS n FROM c),
+t AS (SELECT n, (n * 2 + 9) // 10 AS test FROM n),
+v AS (SELECT n, test, ((n - test) * 3 + 9) // 10 AS validate FROM t)
+SELECT 'train' AS split, (n - test - validate)::BIGINT AS n_rows, {CLEAN_COLUMN_COUNT}::INTEGER AS n_columns FROM v
+UNION ALL SELECT 'validate', validate::BIGINT, {CLEAN_COLUMN_COUNT}::INTEGER FROM v
+UNION ALL SELECT 'test', test::BIGINT, {CLEAN_COLUMN_COUNT}::INTEGER FROM v
+"""
+
+
 def explore_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression line, correlation and residual spread for each pair of continuous columns, on train rows."""
     train = wrangle_homes(spark, data_dir).where(F.col("split") == split.TRAIN)
