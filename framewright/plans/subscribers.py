@@ -199,11 +199,44 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode.one_hot(df, ["multiple_lines", "online_security"])
 
 
+def _indicator_sql(column: str, levels: list[str]) -> str:
+    names = {}
+    for level in levels:
+        names.setdefault(f"{column}_{level.lower().replace(' ', '_')}", []).append(level)
+    return ", ".join(
+        f"coalesce({column} IN ({', '.join(repr(v) for v in lvs)}), false)::INTEGER AS {name}" for name, lvs in names.items()
+    )
+
+
+# The levels the customer table holds, sorted by code point.
+CUSTOMER_LEVELS = {
+    "multiple_lines": ["No", "No phone service", "Yes"],
+    "online_security": ["No", "No internet service", "Yes"],
+    "gender": ["Female", "Male"],
+    "partner": ["No", "Yes"],
+    "tech_support": ["No", "No internet service", "Yes"],
+    "churn": ["No", "Yes"],
+}
+
+ONE_HOT_SQL = (
+    "SELECT customer_id, "
+    + ", ".join(_indicator_sql(c, CUSTOMER_LEVELS[c]) for c in ("multiple_lines", "online_security"))
+    + " FROM customers"
+)
+
+
 def one_hot_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
     df = customers(spark, data_dir).select("customer_id", "gender", "partner", "tech_support", "churn")
     return encode.one_hot(df, ["gender", "partner", "tech_support", "churn"], drop_first=True)
 
 
+ONE_HOT_DROP_FIRST_SQL = (
+    "SELECT customer_id, "
+    + ", ".join(_indicator_sql(c, CUSTOMER_LEVELS[c][1:]) for c in ("gender", "partner", "tech_support", "churn"))
+    + " FROM customers"
+)
+
+
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.drop_duplicates(customers(spark, data_dir))
 

@@ -24,6 +24,8 @@ CASES = {
     "drop_duplicates": (subscribers.drop_duplicates, subscribers.DROP_DUPLICATES_SQL),
     "to_numeric": (subscribers.to_numeric, subscribers.TO_NUMERIC_SQL),
     "months_to_years": (subscribers.months_to_years, subscribers.MONTHS_TO_YEARS_SQL),
+    "one_hot": (subscribers.one_hot, subscribers.ONE_HOT_SQL),
+    "one_hot_drop_first": (subscribers.one_hot_drop_first, subscribers.ONE_HOT_DROP_FIRST_SQL),
     "scale_minmax": (register.scale_minmax, register.SCALE_MINMAX_SQL),
     "scale_standard": (register.scale_standard, register.SCALE_STANDARD_SQL),
     "scale_robust": (register.scale_robust, register.SCALE_ROBUST_SQL),
