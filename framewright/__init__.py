@@ -15,11 +15,11 @@ Subpackages
 ``functions``  column-expression helpers (quoting, safe ratios, hashing,
                number parsing, the inverse normal CDF)
 ``operators``  reusable operators: cleaning, profiling, quantiles, splits,
-               encoders, scalers, linear models, feature selection, metrics
-               and chart summaries
+               encoders, scalers, linear models, feature selection, metrics,
+               table-wide ranking and chart summaries
 ``plans``      end-to-end jobs over the property register, the subscriber
-               tables and the restaurant bills, each a function of
-               ``(spark, data_dir)``
+               tables and the restaurant bills, and single-step jobs that
+               run one operator alone, each a function of ``(spark, data_dir)``
 ``streaming``  the incremental sold-homes extract on Structured Streaming
 """
 
