@@ -124,6 +124,39 @@ def clean_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_accounts(_accounts_extract(spark, data_dir))
 
 
+# The levels of the encoded account columns, sorted by code point.
+ACCOUNT_LEVELS = {
+    **{c: ["No", "Yes"] for c in ("partner", "dependents", "phone_service", "paperless_billing", "churn")},
+    **{c: ["No", "No internet service", "Yes"] for c in (
+        "online_security", "online_backup", "device_protection", "tech_support", "streaming_tv", "streaming_movies")},
+    "gender": ["Female", "Male"],
+    "multiple_lines": ["No", "No phone service", "Yes"],
+    "contract_type": ["Month-to-month", "One year", "Two year"],
+    "internet_service_type": ["DSL", "Fiber optic", "None"],
+    "payment_type": ["Bank transfer (automatic)", "Credit card (automatic)", "Electronic check", "Mailed check"],
+}
+
+
+def _clean_subscribers_sql() -> str:
+    number = (r"CASE WHEN regexp_matches(regexp_replace(total_charges, '^\s+|\s+$', '', 'g'), "
+              r"'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+              r"THEN TRY_CAST(regexp_replace(total_charges, '^\s+|\s+$', '', 'g') AS DOUBLE) END")
+    cols = ["customer_id", "senior_citizen", "tenure", "multiple_lines", "internet_service_type_id AS internet_type",
+            "monthly_charges", f"{number} AS total_charges", "internet_service_type", "contract_type", "payment_type"]
+    for c in DROP_FIRST_COLUMNS:
+        for level in ACCOUNT_LEVELS[c][1:]:
+            name = f"{c}_{level.lower().replace(' ', '_')}"
+            name = DROP_FIRST_RENAMES.get(name, name[: -len("_yes")] if name.endswith("_yes") else name)
+            cols.append(f"coalesce({c} = {level!r}, false)::INTEGER AS {name}")
+    for c in FULL_COLUMNS:
+        for level, name in zip(ACCOUNT_LEVELS[c], FULL_NAMES[c]):
+            cols.append(f"coalesce({c} = {level!r}, false)::INTEGER AS {name}")
+    return f"SELECT {', '.join(cols)} FROM ({ACQUIRE_SUBSCRIBERS_SQL})"
+
+
+CLEAN_SUBSCRIBERS_SQL = _clean_subscribers_sql()
+
+
 def prep_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned accounts split 56/24/20 with the churn share kept in every split, saved as one table."""
     labelled = split.assign_split(clean_subscribers(spark, data_dir), ["customer_id"], seed=123, stratify="churn")

@@ -91,6 +91,7 @@ CASES = {
     "r2_standard": (steps.r2_standard, steps.R2_STANDARD_SQL),
     "acquire_subscribers": (subscribers.acquire_subscribers, subscribers.ACQUIRE_SUBSCRIBERS_SQL),
     "tidy_subscribers": (subscribers.tidy_subscribers, subscribers.TIDY_SUBSCRIBERS_SQL),
+    "clean_subscribers": (subscribers.clean_subscribers, subscribers.CLEAN_SUBSCRIBERS_SQL),
 }
 
 
