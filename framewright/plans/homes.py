@@ -82,14 +82,19 @@ def all_homes_query(table: str = "properties_2017", quote: str = '"') -> str:
     return f"SELECT {', '.join(cols)} FROM {q(table)} WHERE {q('propertylandusetypeid')} = {SINGLE_FAMILY_CODE}"
 
 
-def clean_sold_homes(df: DataFrame) -> DataFrame:
-    """Sequential 1.5 IQR fences, range filters, NULL removal, integer and label casts."""
+def clean_sold_homes(df: DataFrame, drop_target: bool = False) -> DataFrame:
+    """Sequential 1.5 IQR fences, range filters, NULL removal, integer and label casts.
+
+    The target (``tax_value``) is kept for the modelling steps that follow;
+    ``drop_target=True`` removes it once the filters that use it have run.
+    """
     out = clean.remove_outliers(df, OUTLIER_COLUMNS, 1.5)
     out = filter_open_range(out, "sqft", 500, 2500)
     out = filter_open_range(out, "tax_value", 500, 800000)
     out = clean.drop_nulls(out)
     out = clean.cast_int(out, ["bedrooms", "sqft", "tax_amount"])
-    return clean.cast_category(out, ["yr_built"])
+    out = clean.cast_category(out, ["yr_built"])
+    return out.drop(TARGET) if drop_target else out
 
 
 def clean_all_homes(df: DataFrame) -> DataFrame:

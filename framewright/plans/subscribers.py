@@ -61,8 +61,13 @@ def tidy_accounts(df: DataFrame) -> DataFrame:
     return drop_columns(clean.drop_duplicates(df), ID_COLUMNS)
 
 
-def clean_accounts(df: DataFrame, levels: dict[str, list[str]] | None = None) -> DataFrame:
-    """Numeric total charges, drop-first and full indicators, fixed names."""
+def clean_accounts(df: DataFrame, levels: dict[str, list[str]] | None = None, dedupe: bool = False) -> DataFrame:
+    """Numeric total charges, drop-first and full indicators, fixed names.
+
+    Repeated rows are kept unless ``dedupe=True`` removes them first.
+    """
+    if dedupe:
+        df = clean.drop_duplicates(df)
     levels = levels if levels is not None else encode.fit_levels(df, DROP_FIRST_COLUMNS + FULL_COLUMNS)
     out = df.withColumn("total_charges", parse_number(col("total_charges")))
     first = encode.OneHotModel({c: levels[c] for c in DROP_FIRST_COLUMNS}, drop_first=True)

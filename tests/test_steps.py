@@ -28,3 +28,15 @@ def test_split_stratified_has_exact_class_quotas(spark, odd_dir):
         assert got.get((k, "test"), 0) == tests[k]
         assert got.get((k, "validate"), 0) == vals[k]
         assert got.get((k, "train"), 0) == c - tests[k] - vals[k]
+
+
+def test_cleaning_options(spark, odd_dir):
+    from framewright.plans import homes, subscribers
+
+    extract = homes.acquire_sold_homes(spark, odd_dir)
+    assert "tax_value" not in homes.clean_sold_homes(extract, drop_target=True).columns
+    assert "tax_value" in homes.clean_sold_homes(extract).columns
+    accounts = subscribers.acquire_subscribers(spark, odd_dir)
+    kept = subscribers.clean_accounts(accounts).count()
+    deduped = subscribers.clean_accounts(accounts, dedupe=True).count()
+    assert deduped == accounts.dropDuplicates().count() and kept == accounts.count()
