@@ -316,23 +316,21 @@ def quantile_table(df: DataFrame, columns: Sequence[str], probs: Sequence[float]
 PIECE_BROADCAST_ROWS = 1_000_000
 
 
-def grouped_quantile_frame(df: DataFrame, by: str, column: str, probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles per group for any number of groups: ``(by, n, q0, q1, ...)``, one row per group.
-
-    ``q{i}`` is the linearly interpolated quantile ``probs[i]``.  Rows are
-    sorted by (group, value) with range partitioning, so a group holding a
-    third of all rows spans many partitions, and checkpointed, which pins
-    every partition and its order.  One aggregate counts each (group,
-    partition) piece and notes its first position; a window over the pieces
-    of each group (at most one per partition) turns the counts into offsets.
-    Each row's rank in its group is then its piece offset plus its place in
-    the piece, with no further shuffle of the rows, and only the rows at the
-    wanted ranks are kept and combined per group.
+def ranks_within_groups(df: DataFrame, group: str, order: str) -> DataFrame:
+    """``df`` with ``__rank`` (0-based position by ``order`` within its ``group``) and ``__size`` (the group's rows).
+
+    Rows are sorted by (group, order) with range partitioning, so a group
+    holding a third of all rows spans many partitions, and checkpointed, which
+    pins every partition and its order.  One aggregate counts each (group,
+    partition) piece and notes its first position; a window over the pieces of
+    each group (at most one per partition) turns the counts into offsets.  A
+    row's rank is its piece offset plus its place in the piece, with no
+    further shuffle of the rows.  Rows equal in (group, order) get distinct
+    ranks in an arbitrary but fixed order.  NULL is a group of its own.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    rows = df.select(col(by).alias("__g"), as_double(col(column)).alias("__x")).where(F.col("__x").isNotNull())
-    pinned = rows.orderBy("__g", "__x").checkpoint(eager=True).withColumns(
+    pinned = df.withColumn("__g", col(group)).orderBy("__g", col(order)).checkpoint(eager=True).withColumns(
         {"__pid": F.spark_partition_id(), "__pos": F.monotonically_increasing_id()}
     )
     pieces = pinned.groupBy("__g", "__pid").agg(F.count("*").alias("__cnt"), F.min("__pos").alias("__first"))
@@ -340,21 +338,34 @@ def grouped_quantile_frame(df: DataFrame, by: str, column: str, probs: Sequence[
     pieces = pieces.select(
         F.col("__g").alias("__pg"), F.col("__pid").alias("__ppid"), "__first",
         (F.sum("__cnt").over(in_group.orderBy("__pid")) - F.col("__cnt")).alias("__off"),
-        F.sum("__cnt").over(in_group).alias("__n"),
+        F.sum("__cnt").over(in_group).alias("__size"),
     )
     small = pieces.limit(PIECE_BROADCAST_ROWS + 1).count() <= PIECE_BROADCAST_ROWS
     side = F.broadcast(pieces) if small else pieces
     joined = pinned.join(side, F.col("__g").eqNullSafe(F.col("__pg")) & (F.col("__pid") == F.col("__ppid")))
-    rank = F.col("__off") + F.col("__pos") - F.col("__first")
-    n1 = F.col("__n") - F.lit(1)
+    return joined.withColumn("__rank", (F.col("__off") + F.col("__pos") - F.col("__first")).cast("long")).drop(
+        "__g", "__pg", "__pid", "__ppid", "__pos", "__first", "__off"
+    )
+
+
+def grouped_quantile_frame(df: DataFrame, by: str, column: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles per group for any number of groups: ``(by, n, q0, q1, ...)``, one row per group.
+
+    ``q{i}`` is the linearly interpolated quantile ``probs[i]``.  Ranks come
+    from ``ranks_within_groups`` (no group is ever held by one task), and only
+    the rows at the wanted ranks are kept and combined per group.
+    """
+    rows = df.select(col(by).alias("__by"), as_double(col(column)).alias("__x")).where(F.col("__x").isNotNull())
+    ranked = ranks_within_groups(rows, "__by", "__x")
+    rank, n1 = F.col("__rank"), F.col("__size") - F.lit(1)
     wanted = F.array(*[e for p in probs for e in (F.floor(n1 * F.lit(float(p))), F.ceil(n1 * F.lit(float(p))))])
-    kept = joined.where(F.array_contains(wanted.cast("array<bigint>"), rank.cast("bigint"))).select(
-        F.col("__g"), F.col("__n"), F.struct(rank.cast("bigint").alias("r"), F.col("__x").alias("x")).alias("__rx")
+    kept = ranked.where(F.array_contains(wanted.cast("array<bigint>"), rank)).select(
+        "__by", "__size", F.struct(rank.alias("r"), F.col("__x").alias("x")).alias("__rx")
     )
-    per_group = kept.groupBy("__g").agg(
-        F.first("__n").alias("n"), F.map_from_entries(F.collect_set("__rx")).alias("__m")
+    per_group = kept.groupBy("__by").agg(
+        F.first("__size").alias("n"), F.map_from_entries(F.collect_set("__rx")).alias("__m")
     )
-    out = [F.col("__g").alias(by), F.col("n")]
+    out = [F.col("__by").alias(by), F.col("n")]
     for i, p in enumerate(probs):
         h = (F.col("n") - F.lit(1)) * F.lit(float(p))
         lo, hi = F.floor(h), F.ceil(h)

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framewright.functions.columns import col, row_hash
-from framewright.operators.quantiles import MAX_GROUPS, exact_order_statistics
+from framewright.operators.quantiles import MAX_GROUPS, exact_order_statistics, ranks_within_groups
+from framewright.operators.relational import small_side
 
 TRAIN, VALIDATE, TEST = "train", "validate", "test"
 _U = "__split_u"
@@ -82,7 +83,7 @@ def assign_split(
     else:
         rows = base.groupBy(col(stratify).alias("k")).count().limit(max_classes + 1).collect()
         if len(rows) > max_classes:
-            raise ValueError(f"{stratify!r} has more than {max_classes} classes")
+            return _assign_by_class_ranks(base, stratify, split_col, test_fraction, validate_fraction)
         counts = {r["k"]: r["count"] for r in rows}
     n = sum(counts.values())
     _train, validate_total, test_total = split_sizes(n, test_fraction, validate_fraction)
@@ -151,6 +152,35 @@ def assign_split(
     return plain.where(~tie_cond).unionByName(tied).drop(_U)
 
 
+MAX_QUOTA_CLASSES = 5_000_000
+
+
+def _assign_by_class_ranks(base: DataFrame, stratify: str, split_col: str,
+                           test_fraction: float, validate_fraction: float) -> DataFrame:
+    """Stratified split for many classes: each row's rank by hash within its class against the class quotas.
+
+    Ranks come from ``ranks_within_groups``, so no class is held by one task;
+    the quotas (one row per class) are computed on the driver as in the
+    few-class path and joined back.  Ascending hash order gives the same
+    assignment as the few-class path, ties aside.
+    """
+    rows = base.groupBy(col(stratify).alias("k")).count().limit(MAX_QUOTA_CLASSES + 1).collect()
+    if len(rows) > MAX_QUOTA_CLASSES:
+        raise ValueError(f"{stratify!r} has more than {MAX_QUOTA_CLASSES} classes to share quotas among")
+    counts = {r["k"]: r["count"] for r in rows}
+    _train, validate_total, test_total = split_sizes(sum(counts.values()), test_fraction, validate_fraction)
+    tests = share_quota(test_total, counts)
+    vals = share_quota(validate_total, {k: counts[k] - tests[k] for k in counts})
+    schema = T.StructType([T.StructField("__qk", base.schema[stratify].dataType),
+                           T.StructField("__r1", T.LongType()), T.StructField("__r2", T.LongType())])
+    quotas = base.sparkSession.createDataFrame([(k, tests[k], tests[k] + vals[k]) for k in counts], schema)
+    ranked = ranks_within_groups(base, stratify, _U)
+    joined = ranked.join(small_side(quotas), col(stratify).eqNullSafe(F.col("__qk")))
+    rank = F.col("__rank")
+    label = F.when(rank < F.col("__r1"), TEST).when(rank < F.col("__r2"), VALIDATE).otherwise(TRAIN)
+    return joined.withColumn(split_col, label).drop("__qk", "__r1", "__r2", "__rank", "__size", _U)
+
+
 _RANK = "__split_rank"
 MAX_TIE_PIECES = 100_000
 

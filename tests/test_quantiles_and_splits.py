@@ -157,3 +157,13 @@ def test_grouped_quantile_frame_splits_a_hot_group_over_partitions(spark):
         assert r["n"] == len(part)
         got_q = [r[f"q{i}"] for i in range(len(PROBS))]
         np.testing.assert_allclose(got_q, part.v.quantile(PROBS).to_numpy(), rtol=0, atol=1e-12)
+
+
+def test_many_class_split_matches_the_few_class_split(spark):
+    # Forty classes, one holding a third of the rows; a bound of 4 classes forces the ranked path.
+    rng = np.random.default_rng(14)
+    cls = np.concatenate([np.full(700, "hot"), rng.choice([f"c{i:02d}" for i in range(39)], 1400)])
+    df = spark.createDataFrame([(i, str(c)) for i, c in enumerate(cls)] + [(9999, None)], "id long, cls string")
+    few = {r["id"]: r["split"] for r in assign_split(df, ["id"], stratify="cls").collect()}
+    many = {r["id"]: r["split"] for r in assign_split(df.repartition(5), ["id"], stratify="cls", max_classes=4).collect()}
+    assert many == few
