@@ -48,7 +48,9 @@ LARGE_GRID = 1_000
 LARGE_ACCURACY = 10_000
 LARGE_INPUT_BYTES = 1 << 30
 WINDOW_LIMIT = 5_000_000
-MAX_GROUPS = 256
+# Grouped streams beyond this many take the range-sorted path: the bucketed path searches every
+# (group, column) stream on every row, so its cost grows with the number of groups.
+MAX_GROUPS = 8
 MAX_LEVELS = 6
 
 

@@ -164,6 +164,6 @@ def test_many_class_split_matches_the_few_class_split(spark):
     rng = np.random.default_rng(14)
     cls = np.concatenate([np.full(700, "hot"), rng.choice([f"c{i:02d}" for i in range(39)], 1400)])
     df = spark.createDataFrame([(i, str(c)) for i, c in enumerate(cls)] + [(9999, None)], "id long, cls string")
-    few = {r["id"]: r["split"] for r in assign_split(df, ["id"], stratify="cls").collect()}
+    few = {r["id"]: r["split"] for r in assign_split(df, ["id"], stratify="cls", max_classes=100).collect()}
     many = {r["id"]: r["split"] for r in assign_split(df.repartition(5), ["id"], stratify="cls", max_classes=4).collect()}
     assert many == few
