@@ -99,10 +99,9 @@ def baseline_comparison(df: DataFrame, y: str, yhat: str) -> DataFrame:
 def baseline_predict(df: DataFrame, y: str, output: str = "baseline") -> DataFrame:
     """Add the mean of ``y`` as a constant prediction, its residual and squared residual.
 
-    The mean is a one-row aggregate joined by broadcast, so no value makes a
-    round trip through the driver.
+    The mean is one aggregate value and enters the projection as a literal.
     """
-    mean = df.agg(F.avg(as_double(col(y))).alias(output))
-    out = df.crossJoin(F.broadcast(mean))
+    mean = df.agg(F.avg(as_double(col(y)))).first()[0]
+    out = df.withColumn(output, F.lit(mean).cast("double"))
     resid = as_double(col(y)) - F.col(output)
     return out.withColumn("residual", resid).withColumn("residual_sq", F.col("residual") * F.col("residual"))

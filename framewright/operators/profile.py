@@ -120,9 +120,9 @@ def counts_by_value(df: DataFrame, column: str) -> DataFrame:
 def value_shares(df: DataFrame, column: str) -> DataFrame:
     """``(value, count, share)`` with shares of the non-missing total."""
     counts = _counts(df, column)
-    total = df.agg(F.count(col(column)).alias("__total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "value", "count", F.try_divide(F.col("count").cast("double"), F.col("__total")).alias("share")
+    total = df.agg(F.count(col(column))).first()[0]
+    return counts.select(
+        "value", "count", F.try_divide(F.col("count").cast("double"), F.lit(total).cast("double")).alias("share")
     )
 
 

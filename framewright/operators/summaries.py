@@ -80,7 +80,14 @@ def binned(
     if small:
         stats = df.sparkSession.createDataFrame(edges, stats.schema)
     side = F.broadcast(stats) if small else stats
-    joined = rows.join(side, groups) if groups else rows.crossJoin(side)
+    if groups:
+        joined = rows.join(side, groups)
+    else:
+        # A single edge row: its values enter the plan as literals.
+        e = edges[0] if edges else {"__lo": None, "__hi": None, "__bins": None}
+        consts = {"__lo": F.lit(e["__lo"]).cast("double"), "__hi": F.lit(e["__hi"]).cast("double"),
+                  "__bins": F.lit(e["__bins"]).cast("int")}
+        joined = rows.withColumns(consts)
     joined = joined.withColumn("bin", bin_of(F.col("__v"), F.col("__lo"), F.col("__hi"), F.col("__bins")))
     extra = aggs or {}
     counted = joined.groupBy(*[col(g) for g in groups], "bin").agg(
@@ -91,7 +98,7 @@ def binned(
                              F.explode(F.sequence(F.lit(1), F.col("__bins"))).alias("bin"))
         out = frame.join(counted, [*groups, "bin"], "left")
     else:
-        out = counted.join(side, groups) if groups else counted.crossJoin(side)
+        out = counted.join(side, groups) if groups else counted.withColumns(consts)
     w = (F.col("__hi") - F.col("__lo")) / F.col("__bins")
     return out.select(
         *[col(g) for g in groups],
@@ -115,12 +122,12 @@ def pair_density(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
     stats = rows.agg(F.min("__x").alias("ax"), F.max("__x").alias("bx"), F.min("__y").alias("ay"), F.max("__y").alias("by"))
     xlo, xhi = _edges(F.col("ax"), F.col("bx"))
     ylo, yhi = _edges(F.col("ay"), F.col("by"))
-    stats = stats.select(xlo.alias("xlo"), xhi.alias("xhi"), ylo.alias("ylo"), yhi.alias("yhi"))
+    e = stats.select(xlo.alias("xlo"), xhi.alias("xhi"), ylo.alias("ylo"), yhi.alias("yhi")).first()
     b = F.lit(bins)
+    edge = {k: F.lit(e[k]).cast("double") for k in ("xlo", "xhi", "ylo", "yhi")}
     return (
-        rows.crossJoin(F.broadcast(stats))
-        .select(bin_of(F.col("__x"), F.col("xlo"), F.col("xhi"), b).alias("xbin"),
-                bin_of(F.col("__y"), F.col("ylo"), F.col("yhi"), b).alias("ybin"))
+        rows.select(bin_of(F.col("__x"), edge["xlo"], edge["xhi"], b).alias("xbin"),
+                    bin_of(F.col("__y"), edge["ylo"], edge["yhi"], b).alias("ybin"))
         .groupBy("xbin", "ybin")
         .agg(F.count("*").alias("count"))
     )
