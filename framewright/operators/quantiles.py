@@ -101,11 +101,16 @@ def _bucketize(frame: DataFrame, inputs: list[str], splits: list[list[float]], o
 class _Targets:
     """The (group, column) value streams whose quantiles are wanted."""
 
-    def __init__(self, df: DataFrame, columns: Sequence[str], by: str | None, max_groups: int):
+    def __init__(self, df: DataFrame, columns: Sequence[str], by: str | None, max_groups: int,
+                 groups: Sequence | None = None):
         self.columns = list(columns)
         self.by = by
         if by is None:
             self.groups: list = [None]
+        elif groups is not None:
+            if len(groups) > max_groups:
+                raise ValueError(f"{by!r} has more than {max_groups} groups")
+            self.groups = sorted(groups, key=lambda v: (v is None, v))
         else:
             levels = df.select(col(by)).distinct().limit(max_groups + 1).collect()
             if len(levels) > max_groups:
@@ -142,18 +147,23 @@ def exact_order_statistics(
     window_limit: int = WINDOW_LIMIT,
     max_groups: int = MAX_GROUPS,
     ranks=None,
+    groups: Sequence | None = None,
 ) -> dict[tuple, tuple[int, dict[int, float]]]:
     """For every (group, column): its value count and the values at the wanted ranks.
 
     The wanted 0-based ranks are those the interpolation at ``probs`` needs,
-    or, when ``ranks`` is given, ``ranks(group, column, count)``.  ``grid``
-    and ``accuracy`` default by the optimizer's size estimate of ``df``.
+    or, when ``ranks`` is given, ``ranks(group, column, count)`` with the
+    exact count from the first pass.  ``groups``, when the caller knows them,
+    saves the pass that finds the levels of ``by``.  ``grid`` and
+    ``accuracy`` default by the optimizer's size estimate of ``df``.
     """
     if grid is None or accuracy is None:
         large = _estimated_bytes(df) > LARGE_INPUT_BYTES
         grid = grid or (LARGE_GRID if large else DEFAULT_GRID)
         accuracy = accuracy or (LARGE_ACCURACY if large else DEFAULT_ACCURACY)
-    targets = _Targets(df, columns, by, max_groups)
+    targets = _Targets(df, columns, by, max_groups, groups)
+    if not targets.keys:
+        return {}
     frame = targets.frame
     grid_probs = [i / grid for i in range(1, grid)]
 

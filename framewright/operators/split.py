@@ -78,27 +78,35 @@ def assign_split(
 ) -> DataFrame:
     """Add ``split_col`` with 'train', 'validate' or 'test' to every row of ``df``."""
     base = df.withColumn(_U, _hash_rank_value(key_cols, seed))
+
+    def cut_ranks(test: int, validate: int) -> tuple[int, int]:
+        return test, test + validate
+
     if stratify is None:
-        counts = {None: base.count()}
+        # The hash is never NULL, so the first pass's count is the row count: no separate count job.
+        def wanted(_g, _c, m):
+            _train, validate, test = split_sizes(m, test_fraction, validate_fraction)
+            return {r - 1 for r in cut_ranks(test, validate) if r > 0}
+
+        stats = exact_order_statistics(base, [_U], [], ranks=wanted)
+        n = stats[(None, _U)][0]
+        _train, validate_total, test_total = split_sizes(n, test_fraction, validate_fraction)
+        counts = {None: n}
+        cuts = {None: cut_ranks(test_total, validate_total)}
     else:
         rows = base.groupBy(col(stratify).alias("k")).count().limit(max_classes + 1).collect()
         if len(rows) > max_classes:
             return _assign_by_class_ranks(base, stratify, split_col, test_fraction, validate_fraction)
         counts = {r["k"]: r["count"] for r in rows}
-    n = sum(counts.values())
-    _train, validate_total, test_total = split_sizes(n, test_fraction, validate_fraction)
-    if stratify is None:
-        tests = {None: test_total}
-        vals = {None: validate_total}
-    else:
+        _train, validate_total, test_total = split_sizes(sum(counts.values()), test_fraction, validate_fraction)
         tests = share_quota(test_total, counts)
         vals = share_quota(validate_total, {k: counts[k] - tests[k] for k in counts})
-    cuts = {g: (tests[g], tests[g] + vals[g]) for g in counts}
-
-    needed = {g: {r - 1 for r in cuts[g] if r > 0} for g in counts}
-    stats = exact_order_statistics(
-        base, [_U], [], by=stratify, max_groups=max_classes, ranks=lambda g, _c, m: needed.get(g, set())
-    )
+        cuts = {g: cut_ranks(tests[g], vals[g]) for g in counts}
+        needed = {g: {r - 1 for r in cuts[g] if r > 0} for g in counts}
+        stats = exact_order_statistics(
+            base, [_U], [], by=stratify, max_groups=max_classes, groups=list(counts),
+            ranks=lambda g, _c, m: needed.get(g, set()),
+        )
     cut_values = {g: values for (g, _c), (_m, values) in stats.items()}
 
     def in_group(g) -> Column:

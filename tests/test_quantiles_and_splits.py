@@ -167,3 +167,15 @@ def test_many_class_split_matches_the_few_class_split(spark):
     few = {r["id"]: r["split"] for r in assign_split(df, ["id"], stratify="cls", max_classes=100).collect()}
     many = {r["id"]: r["split"] for r in assign_split(df.repartition(5), ["id"], stratify="cls", max_classes=4).collect()}
     assert many == few
+
+
+@pytest.mark.parametrize("stratify", [None, "c"])
+def test_split_of_empty_and_tiny_frames(spark, stratify):
+    for rows, want in (([], {}), ([(1, "a")], {"test": 1}), ([(1, "a"), (2, None)], {"test": 1, "validate": 1})):
+        df = spark.createDataFrame(rows, "id long, c string")
+        out = assign_split(df, ["id"], stratify=stratify)
+        got = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
+        if stratify is None or not rows:
+            assert got == want
+        else:
+            assert sum(got.values()) == len(rows)
