@@ -189,8 +189,9 @@ def category_boxes(df: DataFrame, group: str, value: str, k: float = 1.5, max_gr
     """
     v = as_double(col(value))
     rows = df.where(v.isNotNull() & col(group).isNotNull())
-    if rows.select(col(group)).distinct().limit(max_groups + 1).count() <= max_groups:
-        q = exact_quantiles(rows, [value], [0.25, 0.5, 0.75], by=group, max_groups=max_groups)
+    levels = [r[0] for r in rows.select(col(group)).distinct().limit(max_groups + 1).collect()]
+    if len(levels) <= max_groups:
+        q = exact_quantiles(rows, [value], [0.25, 0.5, 0.75], by=group, max_groups=max_groups, groups=levels)
         fences: dict = {}
         for r in q:
             fences.setdefault(r["group"], {})[r["p"]] = r["value"]
