@@ -233,6 +233,23 @@ UNION ALL SELECT 'test', test::BIGINT, {CLEAN_COLUMN_COUNT}::INTEGER FROM v
 """
 
 
+PROFILE_MEASURES = ["tax_value", "sqft", "bedrooms", "bathrooms"]
+
+
+def profile_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the splits look alike: rows, and mean and population spread of four measures, per split.
+
+    ``(split, n_rows, mean_<m>, sd_<m> ...)``, one row per split of the
+    cleaned homes; a split that differs markedly from the others points at a
+    skewed assignment.  One aggregate over the saved split table.
+    """
+    labelled = wrangle_homes(spark, data_dir)
+    aggs = [F.count("*").alias("n_rows")]
+    for m in PROFILE_MEASURES:
+        aggs += [F.avg(col(m).cast("double")).alias(f"mean_{m}"), F.stddev_pop(col(m).cast("double")).alias(f"sd_{m}")]
+    return labelled.groupBy("split").agg(*aggs)
+
+
 def explore_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression line, correlation and residual spread for each pair of continuous columns, on train rows."""
     train = wrangle_homes(spark, data_dir).where(F.col("split") == split.TRAIN)

@@ -75,3 +75,18 @@ def test_count_distinct_approx_within_five_percent(spark, small_dir, table):
     for c, n in got.items():
         exact = table[c].dropna().nunique()
         assert abs(n - exact) <= 0.05 * exact
+
+
+def test_profile_by_split_matches_pandas(spark, small_dir):
+    from framewright.plans import homes
+
+    split = homes.wrangle_homes(spark, small_dir).toPandas()
+    got = {r["split"]: r for r in homes.profile_by_split(spark, small_dir).collect()}
+    assert set(got) == set(split["split"])
+    for name, part in split.groupby("split"):
+        r = got[name]
+        assert r["n_rows"] == len(part)
+        for m in homes.PROFILE_MEASURES:
+            x = part[m].astype(float)
+            assert abs(r[f"mean_{m}"] - x.mean()) <= 1e-9 * max(1.0, abs(x.mean()))
+            assert abs(r[f"sd_{m}"] - x.std(ddof=0)) <= 1e-9 * max(1.0, x.std(ddof=0))
