@@ -250,6 +250,36 @@ def profile_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.groupBy("split").agg(*aggs)
 
 
+def logerror_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and population spread of the earlier valuation's log error per sale month.
+
+    ``(sale_month, n, mean_logerror, sd_logerror)`` over single-family homes,
+    each sale once: rows equal in id are copies, so one row per id is kept
+    (copies are combined map-side), and a semi join on parcel id keeps the
+    single-family sales without repeating any row.  Late arrivals count in the
+    month of their sale date; sales without a date are left out.
+    """
+    log = read_table(spark, data_dir, "predictions_2017")
+    sales = log.where(col("transactiondate").isNotNull()).dropDuplicates(["id"])
+    uses = read_table(spark, data_dir, "propertylandusetype").where(col("propertylandusedesc").isin(list(SINGLE_FAMILY)))
+    parcels = read_table(spark, data_dir, "properties_2017").join(small_side(uses.select("propertylandusetypeid")),
+                                                                  "propertylandusetypeid").select("parcelid")
+    kept = sales.join(parcels, "parcelid", "left_semi")
+    return kept.groupBy(F.substring(col("transactiondate"), 1, 7).alias("sale_month")).agg(
+        F.count("*").alias("n"), F.avg("logerror").alias("mean_logerror"), F.stddev_pop("logerror").alias("sd_logerror")
+    )
+
+
+LOGERROR_BY_MONTH_SQL = f"""
+WITH s AS (SELECT DISTINCT id, parcelid, logerror, transactiondate FROM predictions_2017 WHERE transactiondate IS NOT NULL),
+h AS (SELECT parcelid FROM properties_2017 JOIN propertylandusetype USING (propertylandusetypeid)
+      WHERE propertylandusedesc IN ({", ".join(repr(u) for u in SINGLE_FAMILY)}))
+SELECT substr(transactiondate, 1, 7) AS sale_month, count(*)::BIGINT AS n, avg(logerror) AS mean_logerror,
+       stddev_pop(logerror) AS sd_logerror
+FROM s WHERE parcelid IN (SELECT parcelid FROM h) GROUP BY 1
+"""
+
+
 def explore_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression line, correlation and residual spread for each pair of continuous columns, on train rows."""
     train = wrangle_homes(spark, data_dir).where(F.col("split") == split.TRAIN)
