@@ -174,3 +174,16 @@ def test_category_boxes_with_many_groups_match_pandas(spark):
                 assert abs(r[name] - part.v.quantile(p)) < 1e-12
             q1, q3 = part.v.quantile(0.25), part.v.quantile(0.75)
             assert r["n_outliers"] == ((part.v < q1 - 1.5 * (q3 - q1)) | (part.v > q3 + 1.5 * (q3 - q1))).sum()
+
+
+def test_row_numbers_in_parallel_with_nulls_and_ties(spark):
+    from framewright.operators.ranking import row_numbers
+
+    rows = [(None,)] * 5 + [(1,)] * 40 + [(i,) for i in range(2, 300)]
+    df = spark.createDataFrame(rows, "v long").repartition(4)
+    got = row_numbers(df, [F.asc("v")], "pos", single_task_rows=10).toPandas()
+    assert sorted(got["pos"]) == list(range(1, len(rows) + 1))
+    ordered = got.sort_values("pos")["v"].tolist()
+    assert all(pd.isna(x) for x in ordered[:5])  # NULL first in ascending order
+    rest = ordered[5:]
+    assert rest == sorted(rest)

@@ -129,3 +129,15 @@ def test_stream_and_batch_extracts_agree(spark):
                                 "id long, parcelid long, logerror double, transactiondate string")
     batch = sold_homes_stream(log, single_family_register(register, land_use))
     assert sorted(r["parcelid"] for r in batch.collect()) == [10, 13]
+
+
+def test_an_uncommitted_version_is_never_read(spark):
+    from framewright.sources.cache import VERSION_PREFIX, latest_version
+
+    path = os.path.join(_scratch(), "extract")
+    first = cached_extract(spark, path, lambda: spark.range(0, 3))
+    # A newer folder without its success marker, as a stopped job would leave it.
+    os.makedirs(os.path.join(path, f"{VERSION_PREFIX}99999999999999999999-stopped"))
+    committed = os.path.basename(first.inputFiles()[0].rsplit("/", 1)[0])
+    assert os.path.basename(latest_version(spark, path)) == committed
+    assert cached_extract(spark, path, lambda: spark.range(0, 5)).count() == 3
