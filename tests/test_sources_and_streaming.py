@@ -141,3 +141,14 @@ def test_an_uncommitted_version_is_never_read(spark):
     committed = os.path.basename(first.inputFiles()[0].rsplit("/", 1)[0])
     assert os.path.basename(latest_version(spark, path)) == committed
     assert cached_extract(spark, path, lambda: spark.range(0, 5)).count() == 3
+
+
+def test_read_sql_unpartitioned_and_empty_results(spark):
+    # An in-process, in-memory database: no server and no port.
+    url = "jdbc:derby:memory:framewright_test_small;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    spark.range(0, 20).select(F.col("id").alias("k")).write.mode("overwrite").jdbc(url, '"u"', properties=props)
+    whole = read_sql(spark, url, 'SELECT "k" FROM "u"', properties=props)
+    assert sorted(r["k"] for r in whole.collect()) == list(range(20))
+    none = read_sql(spark, url, 'SELECT "k" FROM "u" WHERE "k" < 0', partition_column="k", properties=props)
+    assert none.count() == 0
