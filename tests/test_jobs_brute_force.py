@@ -90,3 +90,22 @@ def test_profile_by_split_matches_pandas(spark, small_dir):
             x = part[m].astype(float)
             assert abs(r[f"mean_{m}"] - x.mean()) <= 1e-9 * max(1.0, abs(x.mean()))
             assert abs(r[f"sd_{m}"] - x.std(ddof=0)) <= 1e-9 * max(1.0, x.std(ddof=0))
+
+
+def test_synthetic_table_meets_its_statistical_bounds(spark, mid_dir):
+    from framewright.plans import subscribers
+
+    pdf = subscribers.synthetic_table(spark, mid_dir).toPandas()
+    n = len(pdf)
+    assert n == len(pd.read_parquet(f"{mid_dir}/customers.parquet"))
+    assert sorted(pdf["row_id"]) == list(range(n))
+    assert not pdf.isna().any().any()
+    levels = {"favorite_animal": 5, "favorite_vegetable": 3, "favorite_fruit": 3, "wears_glasses": 2}
+    for column, k in levels.items():
+        shares = pdf[column].value_counts(normalize=True)
+        assert len(shares) == k
+        assert (shares - 1 / k).abs().max() <= 2.5 / np.sqrt(n)
+    x = pdf["netflix_consumption"]
+    assert abs(x.mean() - 10) <= 10 / np.sqrt(n) and abs(x.std() - 2) <= 10 / np.sqrt(n)
+    tabs = pdf["open_browser_tabs"]
+    assert tabs.between(2, 89).all() and abs(tabs.mean() - 45.5) <= 140 / np.sqrt(n)
