@@ -109,3 +109,34 @@ def test_synthetic_table_meets_its_statistical_bounds(spark, mid_dir):
     assert abs(x.mean() - 10) <= 10 / np.sqrt(n) and abs(x.std() - 2) <= 10 / np.sqrt(n)
     tabs = pdf["open_browser_tabs"]
     assert tabs.between(2, 89).all() and abs(tabs.mean() - 45.5) <= 140 / np.sqrt(n)
+
+
+@pytest.fixture(scope="module")
+def bill_rows(mid_dir) -> pd.DataFrame:
+    return pd.read_parquet(f"{mid_dir}/bills.parquet")
+
+
+def test_category_points_keep_at_most_200_real_tips_per_day(spark, mid_dir, bill_rows):
+    from framewright.plans import bills
+
+    got = bills.category_points(spark, mid_dir).toPandas()
+    assert got["bill_id"].is_unique
+    eligible = bill_rows.dropna(subset=["tip", "day"])
+    for day, part in eligible.groupby("day"):
+        mine = got[got["day"] == day]
+        assert len(mine) == min(200, len(part))
+        merged = mine.merge(part[["bill_id", "tip"]], on="bill_id", suffixes=("", "_stored"))
+        assert len(merged) == len(mine) and (merged["tip"] == merged["tip_stored"]).all()
+
+
+def test_scale_splits_use_train_extremes_only(spark, mid_dir, bill_rows):
+    from framewright.plans import bills
+
+    got = bills.scale_splits(spark, mid_dir).toPandas().merge(bill_rows, on="bill_id")
+    assert len(got) == len(bill_rows)
+    train = got[got["split"] == "train"]
+    for c in ("total_bill", "tip"):
+        lo, hi = train[c].min(), train[c].max()
+        want = (got[c] - lo) / (hi - lo)
+        np.testing.assert_allclose(got[f"{c}_scaled"].to_numpy(dtype=float), want.to_numpy(dtype=float), rtol=1e-12)
+        assert got.loc[got[c].isna(), f"{c}_scaled"].isna().all()
