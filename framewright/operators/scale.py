@@ -152,8 +152,12 @@ class QuantileScaler:
 
     @staticmethod
     def normal_of(uniform: Column) -> Column:
-        """The standard-normal output from the uniform one: clipped, then the inverse normal CDF."""
-        return norm_ppf(F.least(F.greatest(uniform, F.lit(CLIP_LOW)), F.lit(CLIP_HIGH)))
+        """The standard-normal output from the uniform one: clipped, then the inverse normal CDF; NULL stays NULL.
+
+        ``greatest`` and ``least`` skip NULL arguments, so the NULL test comes first.
+        """
+        clipped = F.least(F.greatest(uniform, F.lit(CLIP_LOW)), F.lit(CLIP_HIGH))
+        return F.when(uniform.isNotNull(), norm_ppf(clipped))
 
     def transform(self, df: DataFrame, output: str = "uniform", keep: Sequence[str] = ()) -> DataFrame:
         """Columns ``column_uniform`` in [0, 1], or ``column_normal`` on the standard normal scale."""

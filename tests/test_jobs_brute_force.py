@@ -140,3 +140,51 @@ def test_scale_splits_use_train_extremes_only(spark, mid_dir, bill_rows):
         want = (got[c] - lo) / (hi - lo)
         np.testing.assert_allclose(got[f"{c}_scaled"].to_numpy(dtype=float), want.to_numpy(dtype=float), rtol=1e-12)
         assert got.loc[got[c].isna(), f"{c}_scaled"].isna().all()
+
+
+def test_quantile_normal_is_the_clipped_inverse_cdf_of_the_uniform(spark, small_dir):
+    from statistics import NormalDist
+
+    u = register.quantile_uniform(spark, small_dir).toPandas().set_index("parcelid")
+    z = register.quantile_normal(spark, small_dir).toPandas().set_index("parcelid").reindex(u.index)
+    for c in register.SCALED_COLUMNS:
+        for p, got in zip(u[f"{c}_uniform"], z[f"{c}_normal"]):
+            if pd.isna(p):
+                assert pd.isna(got)
+            else:
+                want = NormalDist().inv_cdf(min(max(p, 1e-7), 1 - 1e-7))
+                assert abs(got - want) <= 1e-8 * max(1.0, abs(want))
+
+
+def test_compare_selectors_agree_with_numpy_on_train_rows(spark, mid_dir, bill_rows):
+    from framewright.plans import bills
+
+    labels = bills.split_random(spark, mid_dir).toPandas()
+    df = bill_rows.rename(columns={"size": "party_size"}).merge(labels, on="bill_id")
+    df["price_per_person"] = df["total_bill"] / df["party_size"].where(df["party_size"] != 0)
+    df["tip_percentage"] = df["tip"] / df["total_bill"].where(df["total_bill"] != 0)
+    features = ["total_bill", "party_size", "price_per_person", "tip_percentage"]
+    train = df[df["split"] == "train"].dropna(subset=[*features, "tip"])
+    n = len(train)
+    scores = {}
+    for f in features:
+        r = np.corrcoef(train[f], train["tip"])[0, 1]
+        scores[f] = r * r / (1 - r * r) * (n - 2)
+    got = {r["feature"]: r for r in bills.compare_selectors(spark, mid_dir).collect()}
+    for f in features:
+        assert abs(got[f]["f_score"] - scores[f]) <= 1e-6 * scores[f]
+    best = set(sorted(scores, key=scores.get)[-2:])
+    assert {f for f, r in got.items() if r["kbest_selected"]} == best
+    remaining = list(features)
+    while len(remaining) > 2:
+        coefs = _lstsq(train, "tip", remaining)[1:]
+        remaining.pop(int(np.argmin(np.abs(coefs))))
+    assert {f for f, r in got.items() if r["rfe_selected"]} == set(remaining)
+
+
+def test_scaling_histograms_count_each_non_null_value_once(spark, small_dir, table):
+    got = register.scaling_histograms(spark, small_dir).toPandas()
+    sums = got.groupby(["column_name", "scaler", "stage"])["count"].sum()
+    assert len(sums) == 14
+    for (column, _scaler, _stage), total in sums.items():
+        assert total == table[column].notna().sum()
