@@ -32,9 +32,12 @@ def _edges(lo: Column, hi: Column) -> tuple[Column, Column]:
 
 
 def bin_of(x: Column, lo: Column, hi: Column, bins: Column) -> Column:
-    """1-based equal-width bin of ``x`` over ``[lo, hi]``: the maximum in the last bin, the minimum in the first."""
+    """1-based equal-width bin of ``x`` over ``[lo, hi]``: the maximum in the last bin, the minimum in the first.
+
+    NULL for a NULL ``x`` (``greatest`` and ``least`` would otherwise skip it).
+    """
     w = (hi - lo) / bins
-    return F.greatest(F.least(F.floor((x - lo) / w) + F.lit(1), bins), F.lit(1)).cast("int")
+    return F.when(x.isNotNull(), F.greatest(F.least(F.floor((x - lo) / w) + F.lit(1), bins), F.lit(1))).cast("int")
 
 
 def binned(
@@ -143,12 +146,14 @@ def pair_regressions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             sxx, syy, sxy = F.regr_sxx(ys, xs), F.regr_syy(ys, xs), F.regr_sxy(ys, xs)
             slope = F.when(sxx > 0, F.try_divide(sxy, sxx))
             intercept = F.regr_avgy(ys, xs) - slope * F.regr_avgx(ys, xs)
-            corr = F.when((sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
-            ssr = F.greatest(F.lit(0.0), syy - F.try_divide(sxy * sxy, F.when(sxx > 0, sxx)))
+            # Clamped inside the condition: greatest and least skip NULL, which would turn "undefined" into 1.
+            corr = F.when((sxx > 0) & (syy > 0),
+                          F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(sxy, F.sqrt(sxx * syy)))))
+            ssr = F.when(sxx > 0, F.greatest(F.lit(0.0), syy - F.try_divide(sxy * sxy, sxx)))
             resid_se = F.when(n >= 3, F.sqrt(F.try_divide(ssr, (n - F.lit(2)).cast("double"))))
             items.append(F.struct(
                 F.lit(a).alias("x"), F.lit(bname).alias("y"), n.alias("n"), slope.alias("slope"),
-                intercept.alias("intercept"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)).alias("corr"),
+                intercept.alias("intercept"), corr.alias("corr"),
                 resid_se.alias("resid_se"),
             ))
     return df.agg(F.array(*items).alias("__a")).select(F.inline("__a"))

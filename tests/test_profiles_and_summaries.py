@@ -187,3 +187,15 @@ def test_row_numbers_in_parallel_with_nulls_and_ties(spark):
     assert all(pd.isna(x) for x in ordered[:5])  # NULL first in ascending order
     rest = ordered[5:]
     assert rest == sorted(rest)
+
+
+def test_pair_regressions_leave_undefined_figures_null(spark):
+    rows = [(1.0, float(i), 5.0) for i in range(6)]  # x constant, z constant
+    df = spark.createDataFrame(rows, "x double, y double, z double")
+    got = {(r["x"], r["y"]): r for r in summaries.pair_regressions(df, ["x", "y", "z"]).collect()}
+    for pair in (("x", "y"), ("x", "z")):
+        r = got[pair]
+        assert r["n"] == 6 and r["slope"] is None and r["intercept"] is None and r["corr"] is None
+        assert r["resid_se"] is None
+    r = got[("y", "z")]
+    assert r["slope"] == 0.0 and r["corr"] is None and r["resid_se"] == 0.0
