@@ -26,7 +26,9 @@ from pyspark.sql import types as T
 from framewright.llm.tokenizer import encode_words, load_tokenizer, share_tokenizer
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+#: Rows decoded at a time.
+DECODED_ROWS = 512
 
 
 def _word_lists(texts: Iterable[bytes], slots: int) -> dict[int, list[bytes]]:
@@ -134,7 +136,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", result: st
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(pieces.value, pa.string())
-        for batch in batches:
+        for batch in (b.slice(at, DECODED_ROWS) for b in batches for at in range(0, b.num_rows, DECODED_ROWS)):
             column = batch.column(ids)
             flat = column.flatten()
             known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))

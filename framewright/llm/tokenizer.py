@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 from pyspark import Broadcast
@@ -20,6 +21,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(content: str):
     """A tokenizer that encodes on the calling thread only, without padding or truncation."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
