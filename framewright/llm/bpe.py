@@ -86,8 +86,7 @@ def encode(
     def encode_once(lists: pa.Table) -> pa.Table:
         expand, squeeze = zstandard.ZstdDecompressor().decompress, zstandard.ZstdCompressor().compress
         split = [expand(words.as_py()).split() for words in lists.column("words")]
-        distinct = list({w for words in split for w in words})
-        ids = dict(zip(distinct, encode_words(load_tokenizer(tokenizer.value), distinct)))
+        ids = encode_words(load_tokenizer(tokenizer.value), {w for words in split for w in words})
         coded = [[ids[w] for w in words] for words in split]
         return pa.table({
             "block": lists.column("block"),

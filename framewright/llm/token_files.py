@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewright.llm.components import pin
-from framewright.llm.tokenizer import WordEncoder, share_tokenizer
+from framewright.llm.tokenizer import share_tokenizer, word_encoder
 
 #: Token ids in a sequence, and sequences in a batch.
 SEQUENCE = 2048
 BATCH = 256
+#: Documents encoded at a time.
+ENCODED_ROWS = 256
 
 
 class SequenceWriter:
@@ -102,14 +104,12 @@ def write_token_files(
     folder = folder.rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer.value), np.array([end_id], "<u4").tobytes()
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
         name, part, tokens = uuid4().hex, None, 0
         index_schema = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(at, ENCODED_ROWS) for b in batches for at in range(0, b.num_rows, ENCODED_ROWS)):
             if part is None:
                 part = batch.column("part")[0].as_py()
                 sink, index_sink = (store.open_output_stream(f"{base}/{name}.{x}.arrows") for x in ("tokens", "documents"))

@@ -33,30 +33,59 @@ def load_tokenizer(content: str):
     return tokenizer
 
 
-def encode_words(tokenizer, words: list[bytes]) -> list[bytes]:
-    """The ids of each word as little-endian unsigned 32-bit integers."""
-    coded = tokenizer.encode_batch([w.decode("utf-8") for w in words], add_special_tokens=False)
-    return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
+def _base(word: bytes) -> tuple[bytes, bytes]:
+    """A word without the full stops and commas at its end, and those.
+
+    The tokenizer never joins them with a letter or digit before them.  It ignores case, so
+    plain ASCII words are put in lower case too.
+    """
+    stem = word.rstrip(b".,")
+    if not stem[-1:].isalnum():
+        return word, b""
+    return stem.lower() if stem.isalpha() else stem, word[len(stem) :]
+
+
+def encode_words(tokenizer, words: Iterable[bytes], known: dict[bytes, bytes] | None = None) -> dict[bytes, bytes]:
+    """Add the ids of each word, as little-endian unsigned 32-bit integers, to ``known`` and return it."""
+    known = {} if known is None else known
+    bases = {w: _base(w) for w in words}
+    new = list({part for both in bases.values() for part in both if part not in known})
+    for at in range(0, len(new), 10_000):
+        some = new[at : at + 10_000]
+        coded = tokenizer.encode_batch([w.decode("utf-8") for w in some], add_special_tokens=False)
+        known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(some, coded))
+    known.update((w, known[stem] + known[marks]) for w, (stem, marks) in bases.items())
+    return known
 
 
 class WordEncoder:
     """Encodes whole texts in one task, keeping the ids of words it has met.
 
-    The memory holds at most ``max_words`` words; when it is full it starts afresh,
-    which costs time but changes no result.
+    When it has met more than ``max_words`` words it starts afresh, which costs time but
+    changes no result.
     """
 
-    def __init__(self, content: str, max_words: int = 1_000_000):
+    def __init__(self, content: str, max_words: int = 800_000):
         self.tokenizer = load_tokenizer(content)
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, packed as by :func:`encode_words`; a null text has none."""
-        split = [(t or "").encode("utf-8").split() for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > self.max_words:
-            self.known.clear()
-            new = list({w for words in split for w in words})
-        self.known.update(zip(new, encode_words(self.tokenizer, new)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.known) > self.max_words:
+            self.known = {}
+        packed = []
+        for text in texts:
+            words = (text or "").encode("utf-8").split()
+            ids = list(map(self.known.get, words))
+            if None in ids:
+                encode_words(self.tokenizer, {w for w, i in zip(words, ids) if i is None}, self.known)
+                ids = map(self.known.__getitem__, words)
+            packed.append(b"".join(ids))
+        return packed
+
+
+@lru_cache(maxsize=1)
+def word_encoder(content: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(content)
