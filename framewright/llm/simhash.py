@@ -191,7 +191,8 @@ def _links(bucket: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.nd
     at, shift = np.arange(len(prints) - 1), 1
     found_a, found_b, n = [], [], 0
     while len(at := at[at + shift < len(prints)]) and len(at := at[bucket[at] == bucket[at + shift]]):
-        near = at[np.bitwise_count(prints[at] ^ prints[at + shift]) <= distance]
+        differ = (prints[at] ^ prints[at + shift]).view(np.uint64)  # of a signed number, its magnitude's bits are counted
+        near = at[np.bitwise_count(differ) <= distance]
         found_a.append(prints[near])
         found_b.append(prints[near + shift])
         if (n := n + len(near)) > 1_000_000:
