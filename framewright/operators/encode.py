@@ -2,7 +2,7 @@
 
 Fitting finds the distinct non-missing levels of every category column in
 one aggregate (values are combined map-side, so only distinct levels reach
-the driver, and their number is capped).  Applying the model is a single
+the driver; each becomes an output column).  Applying the model is a single
 projection of ``value = level`` tests cast to int.
 """
 
@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from framewright.functions.columns import col, level_name, require_columns
 
-MAX_LEVELS = 1000
 
-
-def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Distinct non-missing levels of each column, sorted by code point."""
     require_columns(df, columns)
     items = [F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v")) for c in columns]
@@ -29,15 +27,12 @@ def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVE
         .groupBy("c", "v")
         .agg(F.lit(1).alias("one"))
         .select("c", "v")
-        .limit(max_levels * len(columns) + 1)
         .collect()
     )
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in levels:
         out[r["c"]].append(r["v"])
-    for c, vals in out.items():
-        if len(vals) > max_levels:
-            raise ValueError(f"{c!r} has more than {max_levels} levels")
+    for vals in out.values():
         vals.sort()
     return out
 

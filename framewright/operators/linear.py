@@ -91,14 +91,20 @@ def solve(m: Moments, target: str, features: Sequence[str]) -> LinearModel:
     iy = m.index(target)
     sxx = m.cov[np.ix_(ix, ix)]
     sxy = m.cov[ix, iy]
-    # Condition in correlation units; fall back to the pseudo-inverse (minimum norm) when singular.
+    # Standardised units tell collinear features from ones in small units; constant features get no weight.
     d = np.sqrt(np.clip(np.diag(sxx), 0, None))
-    d_safe = np.where(d > 0, d, 1.0)
-    corr = sxx / np.outer(d_safe, d_safe)
-    if np.all(d > 0) and np.linalg.cond(corr) < 1e10:
-        beta = np.linalg.solve(corr, sxy / d_safe) / d_safe
-    else:
-        beta = np.linalg.pinv(sxx, rcond=1e-12, hermitian=True) @ sxy
+    varies = ~(d <= 1e-10 * np.abs(m.mean[ix]))
+    d = d[varies]
+    values, vectors = np.linalg.eigh(sxx[np.ix_(varies, varies)] / np.outer(d, d))
+    free = values <= 1e-10 * values.max(initial=0.0)
+    fit = vectors[:, ~free] @ (vectors[:, ~free].T @ (sxy[varies] / d) / values[~free]) / d
+    if free.any():
+        # Of all solutions, take the one of smallest norm in the features' own units.
+        same = vectors[:, free] / d[:, None]
+        basis, _ = np.linalg.qr(same / np.linalg.norm(same, axis=0))
+        fit = fit - basis @ (basis.T @ fit)
+    beta = np.zeros(len(ix))
+    beta[varies] = fit
     intercept = float(m.mean[iy] - beta @ m.mean[ix])
     return LinearModel(intercept, {f: float(b) for f, b in zip(features, beta)})
 

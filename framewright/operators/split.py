@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from framewright.functions.columns import col, row_hash
 from framewright.operators.quantiles import MAX_GROUPS, exact_order_statistics, ranks_within_groups
 from framewright.operators.relational import small_side
+from framewright.session import checkpoint_root
 
 TRAIN, VALIDATE, TEST = "train", "validate", "test"
 _U = "__split_u"
@@ -206,9 +207,11 @@ def _rank_tied(base: DataFrame, tie_cond: Column, rank_base: Column, key_cols: S
     rows are ranked per tie group by key order instead.
     """
     group = [_U] + ([stratify] if stratify else []) + list(key_cols)
+    # Stored before it is counted: a second computation could deal the rows to other partitions.
+    checkpoint_root(base.sparkSession)
     tied = base.where(tie_cond).withColumns(
         {"__pid": F.spark_partition_id(), "__seq": F.monotonically_increasing_id(), "__base": rank_base}
-    )
+    ).checkpoint()
     piece = [col(c) for c in group] + [F.col("__pid")]
     counts = tied.groupBy(*piece, F.col("__base")).count().limit(MAX_TIE_PIECES + 1).collect()
     if len(counts) > MAX_TIE_PIECES:

@@ -239,12 +239,12 @@ def category_points(df: DataFrame, group: str, key: str, value: str, per_level:
     )
 
 
-def residual_profile(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
-    """Least-squares residuals of ``y`` on ``x`` summarised over bins of the actual ``y``."""
+def residual_profile(df: DataFrame, x: str, y: str, bins: int = 20, by: str | None = None) -> DataFrame:
+    """Least-squares residuals of ``y`` on ``x`` summarised over bins of ``by``, the actual ``y`` if not given."""
     rows = df.where(as_double(col(x)).isNotNull() & as_double(col(y)).isNotNull())
     model = fit_simple(rows, x, y)
     with_res = model.predict(rows, "__yhat").withColumn("__res", as_double(col(y)) - F.col("__yhat"))
-    out = binned(with_res, y, bins, aggs={
+    out = binned(with_res, by or y, bins, aggs={
         "mean_residual": F.avg("__res"), "min_residual": F.min("__res"), "max_residual": F.max("__res")})
     return out.withColumnRenamed("count", "n")
 

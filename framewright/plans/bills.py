@@ -66,11 +66,9 @@ def scale_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = split.assign_split(bills(spark, data_dir).select("bill_id", "total_bill", "tip"), ["bill_id"], seed=123)
     labelled = save_table(labelled, run_path(spark, data_dir, "scale_splits", "splits"))
     model = fit_minmax(labelled.where(F.col("split") == split.TRAIN), ["total_bill", "tip"])
-    spark.createDataFrame(
-        [(c, model.centre[c], model.centre[c] + model.scale[c] if model.centre[c] is not None else None)
-         for c in model.centre],
-        "column_name string, min_value double, max_value double",
-    ).write.mode("errorifexists").parquet(run_path(spark, data_dir, "scale_splits", "fitted"))
+    ends = [F.struct(F.lit(c).alias("column_name"), F.min(c).alias("min_value"), F.max(c).alias("max_value")) for c in model.centre]
+    fitted = labelled.where(F.col("split") == split.TRAIN).agg(F.array(*ends).alias("ends")).select(F.inline("ends"))
+    fitted.write.mode("errorifexists").parquet(run_path(spark, data_dir, "scale_splits", "fitted"))
     return model.transform(labelled, "_scaled", keep=["bill_id", "split"])
 
 
@@ -298,6 +296,11 @@ def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.residual_profile(bills(spark, data_dir), "total_bill", "tip", 20)
 
 
+def residuals_by_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residuals of the tip fit over bins of the bill, to see whether the line misses more at some amounts."""
+    return summaries.residual_profile(bills(spark, data_dir), "total_bill", "tip", 20, by="total_bill")
+
+
 def fit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.fit_curve(bills(spark, data_dir), "total_bill", "tip", 50)
 

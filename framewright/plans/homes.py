@@ -280,6 +280,35 @@ FROM s WHERE parcelid IN (SELECT parcelid FROM h) GROUP BY 1
 """
 
 
+def logerror_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log error of earlier valuations per county and sale quarter of single-family homes.
+
+    ``(county_id, quarter, n, mean_logerror, sd_logerror, mean_abs_logerror)``; the absolute
+    errors don't cancel out.  Copies of a sale count once, and sales without a valid date
+    are left out.
+    """
+    sales = read_table(spark, data_dir, "predictions_2017").dropDuplicates(["id"])
+    day = F.when(col("transactiondate").rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_date(F.substring("transactiondate", 1, 10), "yyyy-MM-dd"))
+    uses = read_table(spark, data_dir, "propertylandusetype").where(col("propertylandusedesc").isin(list(SINGLE_FAMILY)))
+    homes = read_table(spark, data_dir, "properties_2017").join(small_side(uses.select("propertylandusetypeid")), "propertylandusetypeid")
+    sold = sales.withColumn("day", day).where("day IS NOT NULL").join(
+        homes.select("parcelid", col("regionidcounty").alias("county_id")), "parcelid"
+    )
+    return sold.groupBy("county_id", F.concat_ws("-Q", F.year("day"), F.quarter("day")).alias("quarter")).agg(
+        F.count("*").alias("n"), F.avg("logerror").alias("mean_logerror"), F.stddev_samp("logerror").alias("sd_logerror"),
+        F.avg(F.abs("logerror")).alias("mean_abs_logerror"),
+    )
+
+
+LOGERROR_BY_COUNTY_SQL = f"""
+WITH s AS (SELECT DISTINCT id, parcelid, logerror, try_cast(substr(transactiondate, 1, 10) AS DATE) AS day FROM predictions_2017)
+SELECT regionidcounty AS county_id, year(day) || '-Q' || quarter(day) AS quarter, count(*)::BIGINT AS n,
+       avg(logerror) AS mean_logerror, stddev_samp(logerror) AS sd_logerror, avg(abs(logerror)) AS mean_abs_logerror
+FROM s JOIN properties_2017 USING (parcelid) JOIN propertylandusetype USING (propertylandusetypeid)
+WHERE day IS NOT NULL AND propertylandusedesc IN ({", ".join(repr(u) for u in SINGLE_FAMILY)}) GROUP BY 1, 2
+"""
+
+
 def explore_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression line, correlation and residual spread for each pair of continuous columns, on train rows."""
     train = wrangle_homes(spark, data_dir).where(F.col("split") == split.TRAIN)

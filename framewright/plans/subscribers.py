@@ -32,12 +32,15 @@ FULL_COLUMNS = ["multiple_lines", "contract_type", "internet_service_type", "pay
 # Indicator renames of the drop-first columns; every other ``x_yes`` becomes ``x``.
 DROP_FIRST_RENAMES = {"gender_male": "is_male", "partner_yes": "has_partner",
                       "dependents_yes": "has_dependents", "churn_yes": "churn"}
-# Names of the full indicators, in sorted level order of each column.
+# Names of the full indicators by the level they stand for.
 FULL_NAMES = {
-    "multiple_lines": ["one_line", "no_phone_service", "has_multiple_lines"],
-    "contract_type": ["month_to_month", "one_year", "two_year"],
-    "internet_service_type": ["dsl_int", "fiber_int", "no_internet"],
-    "payment_type": ["bt_auto", "cc_auto", "elecc_nonauto", "mailc_nonauto"],
+    "multiple_lines": {"No": "one_line", "No phone service": "no_phone_service", "Yes": "has_multiple_lines"},
+    "contract_type": {"Month-to-month": "month_to_month", "One year": "one_year", "Two year": "two_year"},
+    "internet_service_type": {"DSL": "dsl_int", "Fiber optic": "fiber_int", "None": "no_internet"},
+    "payment_type": {
+        "Bank transfer (automatic)": "bt_auto", "Credit card (automatic)": "cc_auto",
+        "Electronic check": "elecc_nonauto", "Mailed check": "mailc_nonauto",
+    },
 }
 CATEGORY_COLUMNS = ["gender", "partner", "multiple_lines", "tech_support"]
 EXPLORE_CATEGORIES = ["contract_type", "internet_service_type", "payment_type"]
@@ -78,9 +81,9 @@ def clean_accounts(df: DataFrame, levels: dict[str, list[str]] | None = None, de
             renames[name] = DROP_FIRST_RENAMES[name]
         elif name.endswith("_yes"):
             renames[name] = name[: -len("_yes")]
-    for c, names in FULL_NAMES.items():
-        generated = [n for src, n, _lv in full.output_columns() if src == c]
-        renames.update(dict(zip(generated, names)))
+    for c, name, for_levels in full.output_columns():
+        if for_levels[0] in FULL_NAMES[c]:
+            renames[name] = FULL_NAMES[c][for_levels[0]]
     out = first.transform(out, drop_source=True)
     out = full.transform(out, drop_source=False)
     out = drop_columns(out, ["payment_type_id", "contract_type_id"])
@@ -299,10 +302,10 @@ FROM customers WHERE {c} IS NOT NULL GROUP BY {c}"""
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the accounts as header CSV into a fresh folder of this run and read them back with their schema."""
+    """Write the accounts as header CSV in place of the last run's copy and read them back with their schema."""
     df = customers(spark, data_dir)
-    path = run_path(spark, data_dir, "csv_sink", "customers")
-    write_csv(df, path)
+    path = output_path(spark, data_dir, "csv_sink", "customers")
+    write_csv(df, path, mode="overwrite")
     return read_csv(spark, path, df.schema)
 
 
