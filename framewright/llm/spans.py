@@ -72,7 +72,8 @@ def remove_repeats(
     A passage repeats if a run of at least ``min_sentences`` sentences and ``min_words``
     words occurs more than once.  Its first occurrence, by key and then by position, stays.
     A null text stays null, and a document that only repeats others ends up empty.  Rows
-    with equal keys, nulls among them, count as one document and are each returned.  Runs
+    equal in key and text count as one document and are each returned.  Of documents that
+    share a key, an arbitrary but fixed one comes first; those without a key come last.  Runs
     are told apart by 64-bit hashes, so about one run in 10**7 would be cut wrongly in a
     corpus of 10**12 runs.  Columns named like the two new ones are replaced.
     """
@@ -82,14 +83,17 @@ def remove_repeats(
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([runs(sentences(t), min_sentences, min_words) if t else [] for t in texts])
 
-    spans = docs.select(F.col(key).alias("key"), F.explode(hashed(text)).alias("s")).select("key", "s.*")
+    version = F.xxhash64(docs[text])
+    spans = docs.select(F.col(key).alias("key"), version.alias("version"), F.explode(hashed(text)).alias("s")).select("key", "version", "s.*")
     spans = save_table(spans, f"{checkpoint_root(docs.sparkSession)}/sentence-runs-{uuid4().hex}")
+    document = F.struct(F.col("key").isNull().alias("no_key"), "key", "version")
     repeated = pin(
-        spans.groupBy("hash").agg(F.min("key").alias("keeper"), F.count("*").alias("n")).where("n > 1").select("hash", "keeper")
+        spans.groupBy("hash").agg(F.min(document).alias("keeper"), F.count("*").alias("n")).where("n > 1").select("hash", "keeper")
     )
+    # A set, as copies of a row bring the same runs again.
     later = (
-        spans.join(repeated, "hash").groupBy("key")
-        .agg(F.collect_list(F.struct("hash", "first", "last", (~F.col("key").eqNullSafe(F.col("keeper"))).alias("other"))).alias("found"))
+        spans.join(repeated, "hash").groupBy("key", "version")
+        .agg(F.collect_set(F.struct("hash", "first", "last", (~document.eqNullSafe(F.col("keeper"))).alias("other"))).alias("found"))
     )
 
     @F.pandas_udf("text string, n_sentences int, n_removed int")
@@ -105,7 +109,8 @@ def remove_repeats(
             rows.append(("".join(p for i, p in enumerate(parts) if i not in gone) if gone else whole, len(parts), len(gone)))
         return pd.DataFrame(rows, columns=["text", "n_sentences", "n_removed"])
 
-    later = later.select(F.col("key").alias("_key"), F.col("found").alias("_found"))
-    joined = docs.join(later, docs[key].eqNullSafe(later["_key"]), "left").withColumn("_cut", cut(text, "_found"))
+    later = later.select(F.col("key").alias("_key"), F.col("version").alias("_version"), F.col("found").alias("_found"))
+    same = docs[key].eqNullSafe(later["_key"]) & (version == later["_version"])
+    joined = docs.join(later, same, "left").withColumn("_cut", cut(text, "_found"))
     kept = [F.col("_cut.text").alias(c) if c == text else F.col(c) for c in docs.columns]
     return joined.select(*kept, "_cut.n_sentences", "_cut.n_removed")

@@ -154,6 +154,14 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert all("".join(spans.sentences(t)) == t for t in ODD_TEXTS if t)
 
 
+def test_repeated_rows_and_shared_keys_keep_their_passages(spark):
+    one, two, three = ("".join(f"Sentence {n} of passage {p} has exactly nine words. " for n in range(4)) for p in "abc")
+    rows = [(1, one), (1, one), (2, two), (2, f"{three}Then. {one}"), (None, two), (None, f"{three}Last words."), (None, "Unlike any other. " * 2)]
+    got = spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    want = [(1, one), (1, one), (2, two), (2, f"{three}Then. "), (None, ""), (None, "Last words."), (None, rows[-1][1])]
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("pattern_bytes", [1 << 20, 200])
 def test_benchmark_passages_equal_brute_force(spark, pattern_bytes):
     draw = random.Random(4)
