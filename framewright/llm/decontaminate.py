@@ -106,7 +106,7 @@ def find_passages(
     part = F.pmod(F.xxhash64(item, item_text), F.lit(passes))
     found = []
     for number in range(passes):
-        items = [tuple(r) for r in benchmark.where(part == number).select(item, item_text).collect()]
+        items = [tuple(r) for r in benchmark.where(part == number).select(item, item_text).distinct().collect()]
         patterns = spark.sparkContext.broadcast(searches(items, window_words))
         found.append(_search(patterns)(text).alias(f"_pass_{number}"))
     of_pass = [F.col(f"_pass_{number}") for number in range(passes)]
