@@ -328,7 +328,7 @@ def quantile_table(df: DataFrame, columns: Sequence[str], probs: Sequence[float]
 PIECE_BROADCAST_ROWS = 1_000_000
 
 
-def ranks_within_groups(df: DataFrame, group: str, order: str) -> DataFrame:
+def ranks_within_groups(df: DataFrame, group: str, *order: str) -> DataFrame:
     """``df`` with ``__rank`` (0-based position by ``order`` within its ``group``) and ``__size`` (the group's rows).
 
     Rows are sorted by (group, order) with range partitioning, so a group
@@ -342,7 +342,7 @@ def ranks_within_groups(df: DataFrame, group: str, order: str) -> DataFrame:
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    pinned = df.withColumn("__g", col(group)).orderBy("__g", col(order)).checkpoint(eager=True).withColumns(
+    pinned = df.withColumn("__g", col(group)).orderBy("__g", *[col(c) for c in order]).checkpoint(eager=True).withColumns(
         {"__pid": F.spark_partition_id(), "__pos": F.monotonically_increasing_id()}
     )
     pieces = pinned.groupBy("__g", "__pid").agg(F.count("*").alias("__cnt"), F.min("__pos").alias("__first"))

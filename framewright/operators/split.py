@@ -4,36 +4,38 @@ Rows are ordered by a seeded 53-bit hash of their key columns.  With ``n``
 rows, the first ``ceil(0.2 n)`` in that order are test, the next
 ``ceil(0.3 (n - test))`` validate and the rest train (56 / 24 / 20).  The
 order depends only on the seed and the key values, so the assignment is the
-same whatever the partitioning or file layout.
+same whatever the partitioning or file layout; only copies of a key are told
+apart by where they lie.
 
-No row is shuffled: the two cut points are order statistics of the hash,
-found with ``exact_order_statistics`` (bucket counts plus a small ranked
-bucket), after which the split label is a plain projection.  Rows that share
-a hash value with a cut point (identical copies, or a rare collision) are the
-only rows ranked individually, by ``row_number`` inside their tie group.
+Without classes no row is shuffled: the two cut points are order statistics of
+the hash, found with ``exact_order_statistics`` (bucket counts plus a small
+ranked bucket), after which the split label is a plain projection.  Rows that
+share a hash value with a cut point (copies of a key, or a rare collision) are
+the only rows ranked individually.
 
 The stratified variant shares each quota among the classes of a label column
 in proportion to their counts (floors first, leftover rows by largest
-remainder, ties to the smaller class value) and cuts each class separately.
+remainder, ties to the smaller class value, NULL last) and compares every
+row's rank within its class with the class's quotas.  The quotas are a table
+of their own, so there may be any number of classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from framewright.functions.columns import col, row_hash
-from framewright.operators.quantiles import MAX_GROUPS, exact_order_statistics, ranks_within_groups
-from framewright.operators.relational import small_side
+from framewright.operators.quantiles import exact_order_statistics, ranks_within_groups
+from framewright.operators.ranking import row_numbers
 from framewright.session import checkpoint_root
 
 TRAIN, VALIDATE, TEST = "train", "validate", "test"
 _U = "__split_u"
+_ROW = "__split_row"
 
 
 def _ceil_fraction(n: int, fraction: float) -> int:
@@ -48,17 +50,21 @@ def split_sizes(n: int, test_fraction: float = 0.2, validate_fraction: float = 0
     return n - test - validate, validate, test
 
 
-def share_quota(total: int, counts: dict) -> dict:
-    """Split ``total`` among classes in proportion to ``counts``: floors, then largest remainders."""
-    n = sum(counts.values())
-    if n == 0:
-        return {k: 0 for k in counts}
-    base = {k: total * c // n for k, c in counts.items()}
-    left = total - sum(base.values())
-    order = sorted(counts, key=lambda k: (-(total * counts[k] % n), k is None, k))
-    for k in order[:left]:
-        base[k] += 1
-    return base
+def share_quota(classes: DataFrame, total: int, count: str, name: str) -> DataFrame:
+    """Add ``name``: how many of ``total`` rows each class gets, in proportion to its ``count``.
+
+    ``classes`` has one row per class, named in the column ``class``.
+    """
+    n = classes.agg(F.sum(count)).first()[0] or 0
+    # Decimals, as the product of two row counts can exceed a bigint.
+    product = F.lit(total).cast("decimal(19,0)") * F.col(count).cast("decimal(19,0)")
+    shares = classes.withColumn("__product", product).withColumns({
+        "__floor": F.expr(f"__product div {max(n, 1)}"), "__rest": F.col("__product") % F.lit(max(n, 1)),
+    })
+    left = (total if n else 0) - (shares.agg(F.sum("__floor")).first()[0] or 0)
+    placed = row_numbers(shares, [F.desc("__rest"), F.asc_nulls_last("class")], "__place")
+    return placed.withColumn(name, F.col("__floor") + (F.col("__place") <= left).cast("long")).drop(
+        "__product", "__floor", "__rest", "__place")
 
 
 def _hash_rank_value(key_cols: Sequence[str], seed: int) -> Column:
@@ -75,175 +81,68 @@ def assign_split(
     validate_fraction: float = 0.3,
     stratify: str | None = None,
     split_col: str = "split",
-    max_classes: int = MAX_GROUPS,
 ) -> DataFrame:
     """Add ``split_col`` with 'train', 'validate' or 'test' to every row of ``df``."""
     base = df.withColumn(_U, _hash_rank_value(key_cols, seed))
+    if stratify is not None:
+        return _assign_by_class(base, key_cols, stratify, split_col, test_fraction, validate_fraction)
 
-    def cut_ranks(test: int, validate: int) -> tuple[int, int]:
+    def cuts(n: int) -> tuple[int, int]:
+        _train, validate, test = split_sizes(n, test_fraction, validate_fraction)
         return test, test + validate
 
-    if stratify is None:
-        # The hash is never NULL, so the first pass's count is the row count: no separate count job.
-        def wanted(_g, _c, m):
-            _train, validate, test = split_sizes(m, test_fraction, validate_fraction)
-            return {r - 1 for r in cut_ranks(test, validate) if r > 0}
-
-        stats = exact_order_statistics(base, [_U], [], ranks=wanted)
-        n = stats[(None, _U)][0]
-        _train, validate_total, test_total = split_sizes(n, test_fraction, validate_fraction)
-        counts = {None: n}
-        cuts = {None: cut_ranks(test_total, validate_total)}
-    else:
-        rows = base.groupBy(col(stratify).alias("k")).count().limit(max_classes + 1).collect()
-        if len(rows) > max_classes:
-            return _assign_by_class_ranks(base, stratify, split_col, test_fraction, validate_fraction)
-        counts = {r["k"]: r["count"] for r in rows}
-        _train, validate_total, test_total = split_sizes(sum(counts.values()), test_fraction, validate_fraction)
-        tests = share_quota(test_total, counts)
-        vals = share_quota(validate_total, {k: counts[k] - tests[k] for k in counts})
-        cuts = {g: cut_ranks(tests[g], vals[g]) for g in counts}
-        needed = {g: {r - 1 for r in cuts[g] if r > 0} for g in counts}
-        stats = exact_order_statistics(
-            base, [_U], [], by=stratify, max_groups=max_classes, groups=list(counts),
-            ranks=lambda g, _c, m: needed.get(g, set()),
-        )
-    cut_values = {g: values for (g, _c), (_m, values) in stats.items()}
-
-    def in_group(g) -> Column:
-        return F.lit(True) if stratify is None else col(stratify).eqNullSafe(F.lit(g))
-
-    # How many rows lie below / on each cut value, to detect tie groups that a cut splits.
-    checks = []
-    names = {}
-    for g, values in cut_values.items():
-        for v in sorted(set(values.values())):
-            j = len(names)
-            names[(g, v)] = (f"lt{j}", f"eq{j}")
-            checks.append(F.count_if(in_group(g) & (F.col(_U) < F.lit(v))).alias(f"lt{j}"))
-            checks.append(F.count_if(in_group(g) & (F.col(_U) == F.lit(v))).alias(f"eq{j}"))
-    below = base.agg(*checks).first().asDict() if checks else {}
-
-    u = F.col(_U)
-    label = None
-    tie_cond = F.lit(False)
-    tie_rank_base = None
-    for g, (r1, r2) in cuts.items():
-        values = cut_values.get(g, {})
-        a = values.get(r1 - 1) if r1 > 0 else None
-        b = values.get(r2 - 1) if r2 > r1 else None
-        cond_test = (u <= F.lit(a)) if a is not None else F.lit(False)
-        cond_val = (u <= F.lit(b)) if b is not None else cond_test
-        group_label = F.when(cond_test, TEST).when(cond_val, VALIDATE).otherwise(TRAIN)
-        label = F.when(in_group(g), group_label) if label is None else label.when(in_group(g), group_label)
-        for v, r in ((a, r1), (b, r2)):
-            if v is None:
-                continue
-            lt_name, eq_name = names[(g, v)]
-            lt, eq = below[lt_name], below[eq_name]
-            if lt < r < lt + eq:  # the cut falls inside a group of equal hash values
-                cond = in_group(g) & (u == F.lit(v))
-                tie_cond = tie_cond | cond
-                tie_rank_base = F.when(cond, F.lit(lt)) if tie_rank_base is None else tie_rank_base.when(cond, F.lit(lt))
-    if label is None:
+    # The hash is never NULL, so the first pass's count is the row count: no separate count job.
+    stats = exact_order_statistics(base, [_U], [], ranks=lambda _g, _c, m: {r - 1 for r in cuts(m) if r > 0})
+    n, values = stats[(None, _U)]
+    if not n:
         return df.withColumn(split_col, F.lit(None).cast("string"))
-
+    u, ends = F.col(_U), cuts(n)
+    last_test, last_validate = (values[r - 1] if r else None for r in ends)
+
+    # How many rows lie below and on each cut value, to detect ties that a cut splits.
+    cut_values = sorted({v for v in (last_test, last_validate) if v is not None})
+    counts = base.agg(*[F.count_if(c) for v in cut_values for c in (u < v, u == v)]).first()
+    split_ties = {}
+    for i, v in enumerate(cut_values):
+        below, equal = counts[2 * i], counts[2 * i + 1]
+        if any(below < r < below + equal for r in ends):
+            split_ties[v] = below
+
+    label = _label(*(F.lit(False) if v is None else u <= v for v in (last_test, last_validate)))
     plain = base.withColumn(split_col, label)
-    if tie_rank_base is None:
+    if not split_ties:
         return plain.drop(_U)
+    tied = u.isin(list(split_ties))
+    ranked = ranks_within_groups(_with_row_ids(base.where(tied)), _U, *key_cols, _ROW)
+    first = F.coalesce(*[F.when(u == v, F.lit(below)) for v, below in split_ties.items()])
+    rank = first + F.col("__rank")
+    ranked = ranked.withColumn(split_col, _label(*(rank < r for r in ends))).drop("__rank", "__size", _ROW)
+    return plain.where(~tied).unionByName(ranked).drop(_U)
 
-    tied = _rank_tied(base, tie_cond, tie_rank_base, key_cols, stratify)
-    cut_label = None
-    for g, (r1, r2) in cuts.items():
-        lab = F.when(F.col(_RANK) < F.lit(r1), TEST).when(F.col(_RANK) < F.lit(r2), VALIDATE).otherwise(TRAIN)
-        cut_label = F.when(in_group(g), lab) if cut_label is None else cut_label.when(in_group(g), lab)
-    tied = tied.withColumn(split_col, cut_label).drop(_RANK)
-    return plain.where(~tie_cond).unionByName(tied).drop(_U)
 
+def _label(is_test: Column, is_at_most_validate: Column) -> Column:
+    return F.when(is_test, TEST).when(is_at_most_validate, VALIDATE).otherwise(TRAIN)
 
-MAX_QUOTA_CLASSES = 5_000_000
 
+def _with_row_ids(df: DataFrame) -> DataFrame:
+    """Number the rows, and store them so that the numbers stay.  They spread copies of a key over many tasks when sorted."""
+    checkpoint_root(df.sparkSession)
+    return df.withColumn(_ROW, F.monotonically_increasing_id()).checkpoint()
 
-def _assign_by_class_ranks(base: DataFrame, stratify: str, split_col: str,
-                           test_fraction: float, validate_fraction: float) -> DataFrame:
-    """Stratified split for many classes: each row's rank by hash within its class against the class quotas.
 
-    Ranks come from ``ranks_within_groups``, so no class is held by one task;
-    the quotas (one row per class) are computed on the driver as in the
-    few-class path and joined back.  Ascending hash order gives the same
-    assignment as the few-class path, ties aside.
-    """
-    rows = base.groupBy(col(stratify).alias("k")).count().limit(MAX_QUOTA_CLASSES + 1).collect()
-    if len(rows) > MAX_QUOTA_CLASSES:
-        raise ValueError(f"{stratify!r} has more than {MAX_QUOTA_CLASSES} classes to share quotas among")
-    counts = {r["k"]: r["count"] for r in rows}
-    _train, validate_total, test_total = split_sizes(sum(counts.values()), test_fraction, validate_fraction)
-    tests = share_quota(test_total, counts)
-    vals = share_quota(validate_total, {k: counts[k] - tests[k] for k in counts})
-    schema = T.StructType([T.StructField("__qk", base.schema[stratify].dataType),
-                           T.StructField("__r1", T.LongType()), T.StructField("__r2", T.LongType())])
-    quotas = base.sparkSession.createDataFrame([(k, tests[k], tests[k] + vals[k]) for k in counts], schema)
-    ranked = ranks_within_groups(base, stratify, _U)
-    joined = ranked.join(small_side(quotas), col(stratify).eqNullSafe(F.col("__qk")))
-    rank = F.col("__rank")
-    label = F.when(rank < F.col("__r1"), TEST).when(rank < F.col("__r2"), VALIDATE).otherwise(TRAIN)
-    return joined.withColumn(split_col, label).drop("__qk", "__r1", "__r2", "__rank", "__size", _U)
-
-
-_RANK = "__split_rank"
-MAX_TIE_PIECES = 100_000
-
-
-def _rank_tied(base: DataFrame, tie_cond: Column, rank_base: Column, key_cols: Sequence[str],
-               stratify: str | None) -> DataFrame:
-    """Global 0-based rank of every row whose hash equals a cut value, without one task per tie group.
-
-    Tied rows are ordered by key, then (rows with the same key being
-    interchangeable copies) by input partition and position.  One small
-    aggregate counts tied rows per (hash, class, key, input partition); the
-    driver turns the counts into offsets, and each piece is ranked on its own,
-    so a key whose copies hold a third of the table is ranked by as many tasks
-    as it has input partitions.  Should the pieces be too many to collect, the
-    rows are ranked per tie group by key order instead.
-    """
-    group = [_U] + ([stratify] if stratify else []) + list(key_cols)
-    # Stored before it is counted: a second computation could deal the rows to other partitions.
-    checkpoint_root(base.sparkSession)
-    tied = base.where(tie_cond).withColumns(
-        {"__pid": F.spark_partition_id(), "__seq": F.monotonically_increasing_id(), "__base": rank_base}
+def _assign_by_class(base: DataFrame, key_cols: Sequence[str], stratify: str, split_col: str,
+                     test_fraction: float, validate_fraction: float) -> DataFrame:
+    """Stratified split: each row's rank by hash within its class against the quotas of the class."""
+    ranked = ranks_within_groups(_with_row_ids(base), stratify, _U, *key_cols, _ROW)
+    classes = ranked.groupBy(col(stratify).alias("class")).agg(F.count("*").alias("n")).checkpoint()
+    _train, validate, test = split_sizes(classes.agg(F.sum("n")).first()[0] or 0, test_fraction, validate_fraction)
+    quotas = share_quota(classes, test, "n", "test").withColumn("rest", F.col("n") - F.col("test"))
+    quotas = share_quota(quotas, validate, "rest", "validate").select(
+        F.col("class").alias("__class"), F.col("test").alias("__r1"), (F.col("test") + F.col("validate")).alias("__r2")
     ).checkpoint()
-    piece = [col(c) for c in group] + [F.col("__pid")]
-    counts = tied.groupBy(*piece, F.col("__base")).count().limit(MAX_TIE_PIECES + 1).collect()
-    if len(counts) > MAX_TIE_PIECES:
-        part = [F.col(_U)] + ([col(stratify)] if stratify else [])
-        w = Window.partitionBy(*part).orderBy(*[col(c) for c in key_cols])
-        return tied.withColumn(_RANK, F.col("__base") + F.row_number().over(w) - F.lit(1)).drop(
-            "__pid", "__seq", "__base")
-
-    def order(row):
-        return tuple((row[i] is None, row[i] if row[i] is not None else 0) for i in range(len(group) + 1))
-
-    offsets = []
-    running: dict = {}
-    for r in sorted(counts, key=order):
-        tie = tuple(r[i] for i in range(1 + (1 if stratify else 0)))
-        start = running.get(tie, r["__base"])
-        offsets.append((*[r[i] for i in range(len(group) + 1)], start))
-        running[tie] = start + r["count"]
-    fields = [base.schema[c] for c in group]
-    schema = T.StructType(
-        [T.StructField(f"__k{i}", f.dataType) for i, f in enumerate(fields)]
-        + [T.StructField("__kpid", T.IntegerType()), T.StructField("__offset", T.LongType())]
-    )
-    table = base.sparkSession.createDataFrame(offsets, schema)
-    cond = reduce(lambda a, b: a & b, [
-        col(c).eqNullSafe(F.col(f"__k{i}")) for i, c in enumerate(group)
-    ]) & (F.col("__pid") == F.col("__kpid"))
-    w = Window.partitionBy(*piece).orderBy("__seq")
-    ranked = tied.join(F.broadcast(table), cond).withColumn(
-        _RANK, F.col("__offset") + F.row_number().over(w) - F.lit(1)
-    )
-    return ranked.drop("__pid", "__seq", "__base", "__offset", "__kpid", *[f"__k{i}" for i in range(len(group))])
+    joined = ranked.join(quotas, col(stratify).eqNullSafe(F.col("__class")))
+    label = _label(F.col("__rank") < F.col("__r1"), F.col("__rank") < F.col("__r2"))
+    return joined.withColumn(split_col, label).drop("__class", "__r1", "__r2", "__rank", "__size", _U, _ROW)
 
 
 def split_frames(df: DataFrame, split_col: str = "split") -> tuple[DataFrame, DataFrame, DataFrame]:

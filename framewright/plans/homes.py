@@ -125,9 +125,12 @@ def _all_extract(spark: SparkSession, data_dir: str, use_cache: bool = True) ->
     return cached_extract(spark, path, lambda: all_homes(read_table(spark, data_dir, "properties_2017")), use_cache)
 
 
-def acquire_sold_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single-family homes sold in 2017, saved once as a shared extract and reused."""
-    return _sold_extract(spark, data_dir)
+def acquire_sold_homes(spark: SparkSession, data_dir: str, use_cache: bool = True) -> DataFrame:
+    """Single-family homes sold in 2017, saved once as a shared extract and reused.
+
+    ``use_cache=False`` builds the extract again, and later jobs read the new one.
+    """
+    return _sold_extract(spark, data_dir, use_cache)
 
 
 ACQUIRE_SOLD_HOMES_SQL = """
@@ -142,9 +145,9 @@ WHERE l.propertylandusedesc IN ('Single Family Residential', 'Inferred Single Fa
 """
 
 
-def acquire_all_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every register row of land-use code 261, saved once as a shared extract and reused."""
-    return _all_extract(spark, data_dir)
+def acquire_all_homes(spark: SparkSession, data_dir: str, use_cache: bool = True) -> DataFrame:
+    """Every register row of land-use code 261, saved once as a shared extract and reused unless ``use_cache`` is off."""
+    return _all_extract(spark, data_dir, use_cache)
 
 
 ACQUIRE_ALL_HOMES_SQL = """

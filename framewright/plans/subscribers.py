@@ -102,9 +102,12 @@ def _accounts_extract(spark: SparkSession, data_dir: str, use_cache: bool = True
     )
 
 
-def acquire_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts joined to their three labels, saved once as a shared extract and reused."""
-    return _accounts_extract(spark, data_dir)
+def acquire_subscribers(spark: SparkSession, data_dir: str, use_cache: bool = True) -> DataFrame:
+    """Accounts joined to their three labels, saved once as a shared extract and reused.
+
+    ``use_cache=False`` builds the extract again, and later jobs read the new one.
+    """
+    return _accounts_extract(spark, data_dir, use_cache)
 
 
 ACQUIRE_SUBSCRIBERS_SQL = """

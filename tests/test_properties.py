@@ -9,7 +9,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from framewright.operators.quantiles import exact_quantiles
-from framewright.operators.split import share_quota, split_sizes
+from framewright.operators.split import split_sizes
+from quotas import share_quota
 
 values = st.lists(
     st.one_of(

@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from framewright.functions.columns import row_hash
 from framewright.operators.quantiles import exact_quantiles
-from framewright.operators.split import assign_split, share_quota, split_shapes, split_sizes
+from framewright.operators.split import assign_split, split_shapes, split_sizes
+from quotas import share_quota
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -159,14 +161,24 @@ def test_grouped_quantile_frame_splits_a_hot_group_over_partitions(spark):
         np.testing.assert_allclose(got_q, part.v.quantile(PROBS).to_numpy(), rtol=0, atol=1e-12)
 
 
-def test_many_class_split_matches_the_few_class_split(spark):
-    # Forty classes, one holding a third of the rows; a bound of 4 classes forces the ranked path.
+def test_many_class_split_equals_ranks_by_hash(spark):
+    # Forty classes and NULL, one class holding a third of the rows.
     rng = np.random.default_rng(14)
     cls = np.concatenate([np.full(700, "hot"), rng.choice([f"c{i:02d}" for i in range(39)], 1400)])
     df = spark.createDataFrame([(i, str(c)) for i, c in enumerate(cls)] + [(9999, None)], "id long, cls string")
-    few = {r["id"]: r["split"] for r in assign_split(df, ["id"], stratify="cls", max_classes=100).collect()}
-    many = {r["id"]: r["split"] for r in assign_split(df.repartition(5), ["id"], stratify="cls", max_classes=4).collect()}
-    assert many == few
+    got = {r["id"]: r["split"] for r in assign_split(df.repartition(5), ["id"], stratify="cls").collect()}
+    members = {}
+    for r in df.withColumn("u", F.shiftrightunsigned(row_hash(123, F.col("id")), 11)).orderBy("u").collect():
+        members.setdefault(r["cls"], []).append(r["id"])
+    counts = {c: len(ids) for c, ids in members.items()}
+    _train, validate, test = split_sizes(len(got))
+    tests = share_quota(test, counts)
+    vals = share_quota(validate, {c: n - tests[c] for c, n in counts.items()})
+    want = {}
+    for c, ids in members.items():
+        for at, i in enumerate(ids):
+            want[i] = "test" if at < tests[c] else "validate" if at < tests[c] + vals[c] else "train"
+    assert got == want
 
 
 @pytest.mark.parametrize("stratify", [None, "c"])

@@ -12,6 +12,7 @@ from framewright.sources.files import read_csv, write_csv
 from framewright.sources.jdbc import read_sql
 from framewright.sources.synthetic import synthetic_table
 from framewright.streaming.sold_homes import sold_homes_stream, single_family_register, start_sold_homes
+from framewright.plans import subscribers
 from framewright.plans.homes import SOLD_MEASURES
 
 
@@ -152,3 +153,14 @@ def test_read_sql_unpartitioned_and_empty_results(spark):
     assert sorted(r["k"] for r in whole.collect()) == list(range(20))
     none = read_sql(spark, url, 'SELECT "k" FROM "u" WHERE "k" < 0', partition_column="k", properties=props)
     assert none.count() == 0
+
+
+def test_acquire_jobs_rebuild_their_extract_on_request(spark, small_dir, tmp_path):
+    names = ["customers", "internet_service_types", "contract_types", "payment_types"]
+    for name in names:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = subscribers.acquire_subscribers(spark, str(tmp_path)).count()
+    spark.read.parquet(f"{small_dir}/customers.parquet").limit(5).write.mode("append").parquet(f"{tmp_path}/customers.parquet")
+    assert subscribers.acquire_subscribers(spark, str(tmp_path)).count() == before
+    assert subscribers.acquire_subscribers(spark, str(tmp_path), use_cache=False).count() == before + 5
+    assert subscribers.acquire_subscribers(spark, str(tmp_path)).count() == before + 5

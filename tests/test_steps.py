@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from framewright.plans import bills, steps
-from framewright.operators.split import share_quota, split_sizes
+from framewright.operators.split import split_sizes
+from quotas import share_quota
 
 
 def test_features_target_is_the_train_split(spark, small_dir):
