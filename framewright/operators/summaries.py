@@ -136,6 +136,36 @@ def pair_density(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
     )
 
 
+def pair_densities(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
+    """``(x, y, xbin, ybin, x_lo, y_lo, count)`` of non-empty cells for every pair of columns, in order.
+
+    A column paired with itself gives its histogram.  Each pair spans the rows with both
+    values present.  Two passes serve all pairs: one for their extremes, one for the counts.
+    """
+    pairs = [(x, y) for i, x in enumerate(columns) for y in columns[i:]]
+    rows = df.select(*[as_double(col(c)).alias(c) for c in columns])
+    both = [col(x).isNotNull() & col(y).isNotNull() for x, y in pairs]
+    ends = rows.agg(*[
+        f(F.when(present, col(c))) for pair, present in zip(pairs, both) for c in pair for f in (F.min, F.max)
+    ]).first()
+    cells = []
+    for i, ((x, y), present) in enumerate(zip(pairs, both)):
+        if ends[4 * i] is None:
+            continue
+        cell = [F.lit(x).alias("x"), F.lit(y).alias("y")]
+        lows = []
+        for axis, c, at in (("x", x, 4 * i), ("y", y, 4 * i + 2)):
+            lo, hi = _edges(F.lit(ends[at]), F.lit(ends[at + 1]))
+            place = bin_of(col(c), lo, hi, F.lit(bins))
+            cell.append(place.alias(f"{axis}bin"))
+            lows.append((lo + (place - 1) * ((hi - lo) / bins)).alias(f"{axis}_lo"))
+        cells.append(F.when(present, F.struct(*cell, *lows)))
+    if not cells:
+        return df.sparkSession.createDataFrame([], "x string, y string, xbin int, ybin int, x_lo double, y_lo double, count long")
+    listed = rows.select(F.explode(F.array_compact(F.array(*cells))).alias("cell")).select("cell.*")
+    return listed.groupBy("x", "y", "xbin", "ybin", "x_lo", "y_lo").agg(F.count("*").alias("count"))
+
+
 def pair_regressions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(x, y, n, slope, intercept, corr, resid_se)`` for every pair with x before y."""
     items = []

@@ -249,6 +249,32 @@ FROM v, s GROUP BY 1, 2
 PAIR_COLUMNS = ["total_bill", "tip", "size"]
 
 
+def pair_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every two bill measures are distributed together, and each on its own."""
+    return summaries.pair_densities(bills(spark, data_dir), PAIR_COLUMNS, 20)
+
+
+def _pair_densities_sql() -> str:
+    parts = []
+    for i, x in enumerate(PAIR_COLUMNS):
+        for y in PAIR_COLUMNS[i:]:
+            parts.append(f"SELECT '{x}' AS x, '{y}' AS y, {x}::DOUBLE AS xv, {y}::DOUBLE AS yv FROM bills")
+    return f"""
+WITH v AS (SELECT * FROM ({" UNION ALL ".join(parts)}) WHERE xv IS NOT NULL AND yv IS NOT NULL),
+s AS (SELECT x, y, CASE WHEN min(xv) = max(xv) THEN min(xv) - 0.5 ELSE min(xv) END AS xlo,
+             CASE WHEN min(xv) = max(xv) THEN 1 ELSE max(xv) - min(xv) END / 20 AS xw,
+             CASE WHEN min(yv) = max(yv) THEN min(yv) - 0.5 ELSE min(yv) END AS ylo,
+             CASE WHEN min(yv) = max(yv) THEN 1 ELSE max(yv) - min(yv) END / 20 AS yw FROM v GROUP BY x, y),
+b AS (SELECT x, y, least(floor((xv - xlo) / xw) + 1, 20)::INT AS xbin,
+             least(floor((yv - ylo) / yw) + 1, 20)::INT AS ybin, xlo, xw, ylo, yw FROM v JOIN s USING (x, y))
+SELECT x, y, xbin, ybin, xlo + (xbin - 1) * xw AS x_lo, ylo + (ybin - 1) * yw AS y_lo, count(*) AS count
+FROM b GROUP BY ALL
+"""
+
+
+PAIR_DENSITIES_SQL = _pair_densities_sql()
+
+
 def pair_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.pair_regressions(bills(spark, data_dir), PAIR_COLUMNS)
 

@@ -13,6 +13,7 @@ from framewright.plans import bills, homes, overview, register, steps, subscribe
 CASES = {
     "histogram": (register.histogram, register.HISTOGRAM_SQL),
     "pair_density": (bills.pair_density, bills.PAIR_DENSITY_SQL),
+    "pair_densities": (bills.pair_densities, bills.PAIR_DENSITIES_SQL),
     "pair_regressions": (bills.pair_regressions, bills.PAIR_REGRESSIONS_SQL),
     "category_means": (subscribers.category_means, subscribers.CATEGORY_MEANS_SQL),
     "category_boxes": (bills.category_boxes, bills.CATEGORY_BOXES_SQL),
