@@ -2,23 +2,13 @@
 
 ``F.percentile`` is exact but keeps every distinct value of a group in one
 task's memory, which does not hold for a register of billions of rows.
-``exact_quantiles`` instead finds the wanted order statistics by refining
-value ranges:
-
-1. One aggregate gives each column's count and a grid of approximate
-   quantiles (``percentile_approx``; mergeable sketches, bounded memory).
-2. The grid values become bucket boundaries.  Every boundary value also gets
-   a bucket of its own, ``[b, nextafter(b))``, so a hot value that holds a
-   third of all rows is one bucket whose value is known without sorting.
-   Rows are bucketed by a JVM binary search (``Bucketizer``) and counted per
-   bucket with their min and max: a map-side combined aggregate whose output
-   size depends on the grid, not on the rows.
-3. Cumulative bucket counts locate each wanted rank.  A rank that falls on a
-   single-valued bucket or on a bucket edge is answered directly.  The rest
-   are ranked with ``row_number`` inside their own bucket only; buckets lie
-   between neighbouring approximate quantiles, so each holds at most about
-   ``count / grid + 2 count / accuracy`` rows and the window work is spread over many tasks.
-   Should a bucket still be too large, its range is refined again.
+``exact_order_statistics`` instead counts the rows of each distinct value, so
+a value that holds a third of all rows is one counted row before anything is
+shuffled.  The counted values are sorted by range over many partitions and
+pinned by a checkpoint.  The row total of every partition then tells which
+partitions hold the wanted ranks, and a running total inside those finds the
+values.  The driver sees one total per partition and the wanted values only,
+whatever the number of rows.
 
 Interpolation follows the linear rule: with ``m`` sorted values ``v`` and
 ``h = (m - 1) p`` the quantile is ``v[floor h] + (h - floor h)(v[ceil h] - v[floor h])``.
@@ -26,11 +16,10 @@ Interpolation follows the linear rule: with ``m`` sorted values ``v`` and
 
 from __future__ import annotations
 
-import bisect
 import math
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -39,28 +28,6 @@ from pyspark.sql import functions as F
 from framewright.functions.columns import as_double, col
 from framewright.session import checkpoint_root
 
-# Grid and sketch accuracy for small inputs, and for inputs the optimizer
-# estimates above LARGE_INPUT_BYTES, where a finer first grid saves a whole
-# refinement level (two scans) over billions of rows.
-DEFAULT_GRID = 100
-DEFAULT_ACCURACY = 1_000
-LARGE_GRID = 1_000
-LARGE_ACCURACY = 10_000
-LARGE_INPUT_BYTES = 1 << 30
-WINDOW_LIMIT = 5_000_000
-# Grouped streams beyond this many take the range-sorted path: the bucketed path searches every
-# (group, column) stream on every row, so its cost grows with the number of groups.
-MAX_GROUPS = 8
-MAX_LEVELS = 6
-
-
-@dataclass
-class _Region:
-    lo: float
-    hi: float
-    before: int  # number of values of the target below ``lo``
-    ranks: set[int] = field(default_factory=set)  # wanted 0-based global ranks
-
 
 def _positions(m: int, p: float) -> tuple[int, int, float]:
     h = (m - 1) * p
@@ -69,14 +36,6 @@ def _positions(m: int, p: float) -> tuple[int, int, float]:
     return lo, hi, h - lo
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (no job runs); 0 when unavailable."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # an estimate is only a hint; fall back to the small-input settings
-        return 0
-
-
 def interpolate(m: int, values: dict[int, float], p: float) -> float | None:
     """Linearly interpolated quantile ``p`` from the order statistics of ``m`` values."""
     if m == 0:
@@ -86,242 +45,68 @@ def interpolate(m: int, values: dict[int, float], p: float) -> float | None:
     return a + frac * (b - a) if hi != lo else a
 
 
-def _strict_splits(points: Sequence[float]) -> list[float]:
-    vals = sorted({float(v) for v in points if v is not None and not math.isnan(v)})
-    inner = [v for v in vals if not math.isinf(v)] or [0.0]
-    return [-math.inf, *inner, math.inf]
-
-
-def _bucketize(frame: DataFrame, inputs: list[str], splits: list[list[float]], outputs: list[str]) -> DataFrame:
-    """Bucket several double columns, each by its own strictly increasing splits."""
-    bucketizer = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs, handleInvalid="keep")
-    return bucketizer.transform(frame)
-
-
-class _Targets:
-    """The (group, column) value streams whose quantiles are wanted."""
-
-    def __init__(self, df: DataFrame, columns: Sequence[str], by: str | None, max_groups: int,
-                 groups: Sequence | None = None):
-        self.columns = list(columns)
-        self.by = by
-        if by is None:
-            self.groups: list = [None]
-        elif groups is not None:
-            if len(groups) > max_groups:
-                raise ValueError(f"{by!r} has more than {max_groups} groups")
-            self.groups = sorted(groups, key=lambda v: (v is None, v))
-        else:
-            levels = df.select(col(by)).distinct().limit(max_groups + 1).collect()
-            if len(levels) > max_groups:
-                raise ValueError(f"{by!r} has more than {max_groups} groups")
-            self.groups = sorted((r[0] for r in levels), key=lambda v: (v is None, v))
-        self.keys = [(g, c) for g in self.groups for c in self.columns]
-        # NaN marks "no value" for the Bucketizer, which sends it to an extra bucket.
-        exprs = []
-        for i, (g, c) in enumerate(self.keys):
-            value = as_double(col(c))
-            if by is not None:
-                value = F.when(col(by).eqNullSafe(F.lit(g)), value)
-            exprs.append(F.coalesce(value, F.lit(math.nan)).alias(f"__v{i}"))
-        self.frame = df.select(*exprs)
-        self.value_cols = [f"__v{i}" for i in range(len(self.keys))]
-
-    def long_form(self, frame: DataFrame, bucket_cols: list[str]) -> DataFrame:
-        """One row per (target, bucket, value) with a value present."""
-        items = [
-            F.struct(F.lit(i).alias("tid"), F.col(b).cast("int").alias("bucket"), F.col(v).alias("value"))
-            for i, (v, b) in enumerate(zip(self.value_cols, bucket_cols))
-        ]
-        return frame.select(F.explode(F.array(*items)).alias("t")).select("t.*").where(~F.isnan("value"))
+def ranks_for(m: int, probs: Iterable[float]) -> set[int]:
+    """The 0-based ranks among ``m`` values that interpolation at ``probs`` needs."""
+    return {r for p in probs for r in _positions(m, p)[:2]} if m else set()
 
 
 def exact_order_statistics(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    by: str | None = None,
-    *,
-    grid: int | None = None,
-    accuracy: int | None = None,
-    window_limit: int = WINDOW_LIMIT,
-    max_groups: int = MAX_GROUPS,
-    ranks=None,
-    groups: Sequence | None = None,
-) -> dict[tuple, tuple[int, dict[int, float]]]:
-    """For every (group, column): its value count and the values at the wanted ranks.
-
-    The wanted 0-based ranks are those the interpolation at ``probs`` needs,
-    or, when ``ranks`` is given, ``ranks(group, column, count)`` with the
-    exact count from the first pass.  ``groups``, when the caller knows them,
-    saves the pass that finds the levels of ``by``.  ``grid`` and
-    ``accuracy`` default by the optimizer's size estimate of ``df``.
-    """
-    if grid is None or accuracy is None:
-        large = _estimated_bytes(df) > LARGE_INPUT_BYTES
-        grid = grid or (LARGE_GRID if large else DEFAULT_GRID)
-        accuracy = accuracy or (LARGE_ACCURACY if large else DEFAULT_ACCURACY)
-    targets = _Targets(df, columns, by, max_groups, groups)
-    if not targets.keys:
+    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
+) -> dict[str, tuple[int, dict[int, float]]]:
+    """For every column: its count of non-missing values, and the values at the 0-based ranks ``ranks(count)``."""
+    if not columns:
         return {}
-    frame = targets.frame
-    grid_probs = [i / grid for i in range(1, grid)]
-
-    # Level 0: counts and approximate grid per target, in one aggregate.
-    aggs = []
-    for i, v in enumerate(targets.value_cols):
-        present = F.when(~F.isnan(v), F.col(v))
-        aggs += [F.count(present).alias(f"n{i}"), F.percentile_approx(present, grid_probs, accuracy).alias(f"g{i}")]
-    row = frame.agg(*aggs).first()
-    counts = [int(row[f"n{i}"]) for i in range(len(targets.keys))]
-    regions: dict[int, list[_Region]] = {}
-    for i, m in enumerate(counts):
-        if m == 0:
-            continue
-        wanted: set[int] = set()
-        if ranks is not None:
-            g, c = targets.keys[i]
-            wanted.update(k for k in ranks(g, c, m) if 0 <= k < m)
-        for p in probs:
-            lo, hi, _ = _positions(m, p)
-            wanted.update((lo, hi))
-        if not wanted:
-            continue
-        regions[i] = [_Region(-math.inf, math.inf, 0, wanted)]
-    boundaries = {i: [list(row[f"g{i}"] or [])] for i in regions}
-
-    found: dict[int, dict[int, float]] = defaultdict(dict)
-    level = 0
-    while regions:
-        level += 1
-        # Bucket splits: region edges, each grid value, and a singleton bucket per grid value.
-        splits = []
-        for i in range(len(targets.keys)):
-            points: list[float] = []
-            for region, bounds in zip(regions.get(i, []), boundaries.get(i, [])):
-                points += [region.lo, region.hi]
-                for b in bounds:
-                    if region.lo <= b < region.hi:
-                        points += [b, math.nextafter(b, math.inf)]
-            splits.append(_strict_splits(points))
-        bucket_cols = [f"__b{i}" for i in range(len(targets.keys))]
-        bucketed = _bucketize(frame, targets.value_cols, splits, bucket_cols)
-        long = targets.long_form(bucketed, bucket_cols)
-        stats = long.groupBy("tid", "bucket").agg(
-            F.count("*").alias("n"), F.min("value").alias("vmin"), F.max("value").alias("vmax")
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    streams = [F.struct(F.lit(i).alias("stream"), as_double(col(c)).alias("value")) for i, c in enumerate(columns)]
+    values = df.select(F.inline(F.array(*streams))).where(F.col("value").isNotNull())
+    counted = values.groupBy("stream", "value").agg(F.count("*").alias("n"))
+    ordered = counted.orderBy("stream", "value").checkpoint().withColumn("piece", F.spark_partition_id())
+
+    # Positions run through all columns, one after the other.
+    sizes, pieces = [0] * len(columns), {}
+    for piece, stream, n in ordered.groupBy("piece", "stream").agg(F.sum("n")).collect():
+        sizes[stream] += n
+        pieces[piece] = pieces.get(piece, 0) + n
+    first = [0, *accumulate(sizes)]
+    wanted = sorted({first[i] + r for i, n in enumerate(sizes) if n for r in ranks(n)})
+    found: list[dict[int, float]] = [{} for _ in columns]
+    if wanted:
+        starts, at = [], 0
+        for piece, n in sorted(pieces.items()):
+            if bisect_left(wanted, at) < bisect_left(wanted, at + n):
+                starts.append((piece, at))
+            at += n
+        running = F.sum("n").over(Window.partitionBy("piece").orderBy("stream", "value"))
+        last = (F.col("start") + running - 1).cast("double")
+        placed = ordered.join(F.broadcast(spark.createDataFrame(starts, "piece int, start long")), "piece").select(
+            "stream", "value", (last - F.col("n")).alias("before"), last.alias("last")
         )
-        per_target: dict[int, list] = defaultdict(list)
-        for r in stats.collect():
-            if r["tid"] in regions:
-                per_target[r["tid"]].append(r)
-
-        pending: dict[tuple[int, int], dict[int, int]] = {}
-        pending_size: dict[tuple[int, int], int] = {}
-        next_regions: dict[int, list[_Region]] = defaultdict(list)
-        for tid, region_list in regions.items():
-            rows = sorted(per_target[tid], key=lambda r: r["bucket"])
-            s = splits[tid]
-            for region in region_list:
-                cum = region.before
-                ordered = sorted(region.ranks)
-                for r in rows:
-                    lo_edge = s[r["bucket"]]
-                    if not (region.lo <= lo_edge < region.hi):
-                        continue
-                    n = r["n"]
-                    for rank in ordered[bisect.bisect_left(ordered, cum):bisect.bisect_left(ordered, cum + n)]:
-                        local = rank - cum
-                        if r["vmin"] == r["vmax"] or local == 0:
-                            found[tid][rank] = r["vmin"]
-                        elif local == n - 1:
-                            found[tid][rank] = r["vmax"]
-                        else:
-                            pending.setdefault((tid, r["bucket"]), {})[rank] = local
-                            pending_size[(tid, r["bucket"])] = n
-                            if n > window_limit and level < MAX_LEVELS:
-                                hi_edge = s[r["bucket"] + 1] if r["bucket"] + 1 < len(s) else math.inf
-                                existing = [g for g in next_regions[tid] if g.lo == lo_edge]
-                                if existing:
-                                    existing[0].ranks.add(rank)
-                                else:
-                                    next_regions[tid].append(_Region(lo_edge, hi_edge, cum, {rank}))
-                    cum += n
-
-        small = {k: v for k, v in pending.items() if pending_size[k] <= window_limit or level >= MAX_LEVELS}
-        if small:
-            _rank_within_buckets(long, small, found)
-        if not next_regions:
-            break
-        # Refine oversized buckets: fresh approximate grids inside each of them.
-        regions = dict(next_regions)
-        boundaries = _grids_within(targets, frame, regions, grid_probs, accuracy)
-
-    return {targets.keys[i]: (counts[i], dict(found.get(i, {}))) for i in range(len(targets.keys))}
-
-
-def _rank_within_buckets(long: DataFrame, wanted: dict[tuple[int, int], dict[int, int]], found: dict) -> None:
-    """Rank values inside the few buckets that hold wanted ranks, and pick those ranks."""
-    buckets = [f"{tid}:{bucket}" for tid, bucket in wanted]
-    picks = [f"{tid}:{bucket}:{local + 1}" for (tid, bucket), ranks in wanted.items() for local in set(ranks.values())]
-    bucket_key = F.concat_ws(":", "tid", "bucket")
-    w = Window.partitionBy("tid", "bucket").orderBy("value")
-    ranked = (
-        long.where(bucket_key.isin(buckets))
-        .withColumn("rn", F.row_number().over(w))
-        .where(F.concat_ws(":", "tid", "bucket", "rn").isin(picks))
-        .select("tid", "bucket", "rn", "value")
-    )
-    lookup = {(r["tid"], r["bucket"], r["rn"] - 1): r["value"] for r in ranked.collect()}
-    for (tid, bucket), ranks in wanted.items():
-        for rank, local in ranks.items():
-            found[tid][rank] = lookup[(tid, bucket, local)]
-
-
-def _grids_within(targets: _Targets, frame: DataFrame, regions: dict[int, list[_Region]], grid_probs, accuracy):
-    """Approximate quantile grids computed separately inside each region."""
-    out: dict[int, list[list[float]]] = {}
-    for tid, region_list in regions.items():
-        v = F.col(targets.value_cols[tid])
-        aggs = [
-            F.percentile_approx(F.when((v >= r.lo) & (v < r.hi), v), grid_probs, accuracy).alias(f"r{j}")
-            for j, r in enumerate(region_list)
-        ]
-        row = frame.agg(*aggs).first()
-        out[tid] = [list(row[f"r{j}"] or []) for j in range(len(region_list))]
-    return out
+        # How many wanted positions lie up to each end of a value's rows: where the two differ, the value has some.
+        edges = [-math.inf, *map(float, wanted), math.inf]
+        counted_off = Bucketizer(splitsArray=[edges] * 2, inputCols=["before", "last"], outputCols=["from", "to"])
+        for r in counted_off.transform(placed).where(F.col("from") < F.col("to")).collect():
+            for position in wanted[int(r["from"]) : int(r["to"])]:
+                found[r["stream"]][position - first[r["stream"]]] = r["value"]
+    return {c: (n, values) for c, n, values in zip(columns, sizes, found)}
 
 
-def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    by: str | None = None,
-    **kwargs,
-) -> list[dict]:
-    """Linearly interpolated quantiles: one dict per (group, column, p).
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> list[dict]:
+    """Linearly interpolated quantiles: one dict per (column, p).
 
-    Each dict holds ``group`` (when ``by`` is given), ``column``, ``p``,
-    ``value`` (None when the column has no value) and ``n``.
+    Each dict holds ``column``, ``p``, ``value`` (None when the column has no
+    value) and ``n``.
     """
-    stats = exact_order_statistics(df, columns, probs, by, **kwargs)
-    out = []
-    for (g, c), (m, values) in stats.items():
-        for p in probs:
-            rec = {"column": c, "p": float(p), "value": interpolate(m, values, p), "n": m}
-            if by is not None:
-                rec["group"] = g
-            out.append(rec)
-    return out
-
-
-def quantile_values(df: DataFrame, column: str, probs: Sequence[float], **kwargs) -> list[float | None]:
-    """Quantiles of one column as a list in the order of ``probs``."""
-    return [r["value"] for r in exact_quantiles(df, [column], probs, **kwargs)]
+    stats = exact_order_statistics(df, columns, lambda m: ranks_for(m, probs))
+    return [
+        {"column": c, "p": float(p), "value": interpolate(m, values, p), "n": m}
+        for c, (m, values) in stats.items() for p in probs
+    ]
 
 
-def quantile_table(df: DataFrame, columns: Sequence[str], probs: Sequence[float], **kwargs) -> DataFrame:
+def quantile_table(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Exact quantiles as a frame ``(column_name, p, value)``."""
-    rows = [(r["column"], r["p"], r["value"]) for r in exact_quantiles(df, columns, probs, **kwargs)]
+    rows = [(r["column"], r["p"], r["value"]) for r in exact_quantiles(df, columns, probs)]
     return df.sparkSession.createDataFrame(rows, "column_name string, p double, value double")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from framewright.functions.columns import as_double, col, double_array, require_columns
 from framewright.functions.normal import norm_ppf
-from framewright.operators.quantiles import exact_order_statistics, interpolate
+from framewright.operators.quantiles import exact_order_statistics, interpolate, ranks_for
 
 BOUNDS_THRESHOLD = 1e-7
 ROBUST_PROBS = (0.25, 0.5, 0.75)
@@ -94,7 +94,7 @@ def fit_standard(df: DataFrame, columns: Sequence[str]) -> LinearScaler:
 def fit_robust(df: DataFrame, columns: Sequence[str]) -> LinearScaler:
     """Median and interquartile range, exact and linearly interpolated."""
     require_columns(df, columns)
-    return _robust_model(exact_order_statistics(df, columns, ROBUST_PROBS))
+    return _robust_model(exact_order_statistics(df, columns, lambda m: ranks_for(m, ROBUST_PROBS)))
 
 
 @dataclass(frozen=True)
@@ -179,20 +179,9 @@ def _landmark_probs(m: int, n_quantiles: int) -> list[float]:
     return [0.0] if k == 1 else [i / (k - 1) for i in range(k)]
 
 
-def _landmark_ranks(n_quantiles: int):
-    def ranks(_g, _c, m):
-        out = set()
-        for p in _landmark_probs(m, n_quantiles):
-            h = (m - 1) * p
-            out.update((math.floor(h), math.ceil(h)))
-        return out
-
-    return ranks
-
-
 def _quantile_model(stats: dict, n_quantiles: int) -> QuantileScaler:
     landmarks = {}
-    for (_g, c), (m, vals) in stats.items():
+    for c, (m, vals) in stats.items():
         if m == 0:
             landmarks[c] = ([], [])
             continue
@@ -207,7 +196,7 @@ def _quantile_model(stats: dict, n_quantiles: int) -> QuantileScaler:
 
 def _robust_model(stats: dict) -> LinearScaler:
     centre, scale = {}, {}
-    for (_g, c), (m, vals) in stats.items():
+    for c, (m, vals) in stats.items():
         q1, q2, q3 = (interpolate(m, vals, p) for p in ROBUST_PROBS)
         centre[c] = q2
         scale[c] = _nonzero(None if q1 is None else q3 - q1)
@@ -217,7 +206,8 @@ def _robust_model(stats: dict) -> LinearScaler:
 def fit_quantile(df: DataFrame, columns: Sequence[str], n_quantiles: int = 1000) -> QuantileScaler:
     """Exact interpolated quantiles at ``i / (m - 1)``, ``m = min(n_quantiles, n)``, from every row."""
     require_columns(df, columns)
-    return _quantile_model(exact_order_statistics(df, columns, [], ranks=_landmark_ranks(n_quantiles)), n_quantiles)
+    stats = exact_order_statistics(df, columns, lambda m: ranks_for(m, _landmark_probs(m, n_quantiles)))
+    return _quantile_model(stats, n_quantiles)
 
 
 def fit_robust_and_quantile(
@@ -225,5 +215,5 @@ def fit_robust_and_quantile(
 ) -> tuple[LinearScaler, QuantileScaler]:
     """Both rank-based scalers from one pass of exact order statistics (the union of their ranks)."""
     require_columns(df, columns)
-    stats = exact_order_statistics(df, columns, ROBUST_PROBS, ranks=_landmark_ranks(n_quantiles))
+    stats = exact_order_statistics(df, columns, lambda m: ranks_for(m, [*ROBUST_PROBS, *_landmark_probs(m, n_quantiles)]))
     return _robust_model(stats), _quantile_model(stats, n_quantiles)

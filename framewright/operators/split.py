@@ -8,8 +8,8 @@ same whatever the partitioning or file layout; only copies of a key are told
 apart by where they lie.
 
 Without classes no row is shuffled: the two cut points are order statistics of
-the hash, found with ``exact_order_statistics`` (bucket counts plus a small
-ranked bucket), after which the split label is a plain projection.  Rows that
+the hash.  Counting the rows by the hash's leading bits finds the small bucket
+that holds each cut, and only that bucket is ranked, after which the split label is a plain projection.  Rows that
 share a hash value with a cut point (copies of a key, or a rare collision) are
 the only rows ranked individually.
 
@@ -91,13 +91,22 @@ def assign_split(
         _train, validate, test = split_sizes(n, test_fraction, validate_fraction)
         return test, test + validate
 
-    # The hash is never NULL, so the first pass's count is the row count: no separate count job.
-    stats = exact_order_statistics(base, [_U], [], ranks=lambda _g, _c, m: {r - 1 for r in cuts(m) if r > 0})
-    n, values = stats[(None, _U)]
+    u = F.col(_U)
+    bucket = F.floor(u / 2**37).cast("int")  # 2**16 buckets of near-equal size
+    sizes = sorted(base.groupBy(bucket).count().collect())
+    n = sum(size for _bucket, size in sizes)
     if not n:
         return df.withColumn(split_col, F.lit(None).cast("string"))
-    u, ends = F.col(_U), cuts(n)
-    last_test, last_validate = (values[r - 1] if r else None for r in ends)
+    ends, ranks, below, kept, hit = cuts(n), {}, 0, 0, []
+    for b, size in sizes:
+        inside = {r: kept + r - 1 - below for r in ends if below < r <= below + size}
+        if inside:
+            ranks |= inside
+            hit.append(b)
+            kept += size
+        below += size
+    _n, values = exact_order_statistics(base.where(bucket.isin(hit)), [_U], lambda _n: ranks.values())[_U]
+    last_test, last_validate = (values[ranks[r]] if r else None for r in ends)
 
     # How many rows lie below and on each cut value, to detect ties that a cut splits.
     cut_values = sorted({v for v in (last_test, last_validate) if v is not None})

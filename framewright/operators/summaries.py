@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from framewright.functions.columns import as_double, col, row_hash
 from framewright.operators.linear import fit_simple
-from framewright.operators.quantiles import MAX_GROUPS, exact_quantiles, grouped_quantile_frame
+from framewright.operators.quantiles import grouped_quantile_frame
 from framewright.operators.relational import small_side
 
 
@@ -48,11 +48,13 @@ def binned(
     aggs: dict[str, Column] | None = None,
     include_empty: bool = True,
     extremes: Sequence[tuple] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Histogram of ``value`` per group: ``(*groups, bin, lo, hi, count, *aggs)``.
 
     ``extremes``, when the caller knows them, are rows ``(*groups, min, max,
     bins)`` of every group; the edge pass over ``df`` is then skipped.
+    ``weight`` names a column that says how many rows each row stands for.
 
     ``bins`` is a number or the name of a per-group column holding one.  The
     group-edge table has one row per group.  Up to ``MAX_EDGE_GROUPS`` groups
@@ -94,7 +96,7 @@ def binned(
     joined = joined.withColumn("bin", bin_of(F.col("__v"), F.col("__lo"), F.col("__hi"), F.col("__bins")))
     extra = aggs or {}
     counted = joined.groupBy(*[col(g) for g in groups], "bin").agg(
-        F.count("*").alias("count"), *[e.alias(k) for k, e in extra.items()]
+        (F.sum(col(weight)) if weight else F.count("*")).alias("count"), *[e.alias(k) for k, e in extra.items()]
     )
     if include_empty:
         frame = stats.select(*[col(g) for g in groups], "__lo", "__hi", "__bins",
@@ -214,32 +216,17 @@ def category_means(df: DataFrame, cat_cols: Sequence[str], con_cols: Sequence[st
     )
 
 
-def category_boxes(df: DataFrame, group: str, value: str, k: float = 1.5, max_groups: int = MAX_GROUPS) -> DataFrame:
+def category_boxes(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFrame:
     """Box-plot statistics per level: quartiles, inclusive whiskers and outlier count.
 
     ``(group, n, q1, median, q3, whisker_low, whisker_high, n_outliers)``.
-    Up to ``max_groups`` levels the quartiles come from the bucketed exact
-    order statistics and are joined back as a small local table; with more
-    levels they come from ``grouped_quantile_frame`` and stay distributed.
+    There may be any number of levels: their quartiles stay distributed.
     """
     v = as_double(col(value))
     rows = df.where(v.isNotNull() & col(group).isNotNull())
-    levels = [r[0] for r in rows.select(col(group)).distinct().limit(max_groups + 1).collect()]
-    if len(levels) <= max_groups:
-        q = exact_quantiles(rows, [value], [0.25, 0.5, 0.75], by=group, max_groups=max_groups, groups=levels)
-        fences: dict = {}
-        for r in q:
-            fences.setdefault(r["group"], {})[r["p"]] = r["value"]
-        gtype = df.schema[group].dataType.simpleString()
-        table = df.sparkSession.createDataFrame(
-            [(g, d[0.25], d[0.5], d[0.75]) for g, d in fences.items() if d[0.5] is not None],
-            f"{group} {gtype}, q1 double, median double, q3 double",
-        )
-        table = F.broadcast(table)
-    else:
-        table = small_side(grouped_quantile_frame(rows, group, value, [0.25, 0.5, 0.75]).select(
-            col(group), F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
-        ))
+    table = small_side(grouped_quantile_frame(rows, group, value, [0.25, 0.5, 0.75]).select(
+        col(group), F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    ))
     lo = F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
     x = as_double(col(value))

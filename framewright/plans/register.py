@@ -63,9 +63,10 @@ def scaling_histograms(spark: SparkSession, data_dir: str, known_extremes: bool
     and maximum are the map applied to the raw minimum and maximum.  Running
     the same column expressions on a two-row frame of raw extremes gives the
     bin edges without a pass of the scaled table; ``known_extremes=False``
-    takes them from the data instead.
+    takes them from the data instead.  Rows are counted per distinct value
+    first, so only distinct values are scaled.
     """
-    df = register(spark, data_dir).select("parcelid", *SCALED_COLUMNS)
+    df = register(spark, data_dir).select(*SCALED_COLUMNS)
     mm = fit_minmax(df, SCALED_COLUMNS)
     st = fit_standard(df, SCALED_COLUMNS)
     rb, qt = fit_robust_and_quantile(df, SCALED_COLUMNS)
@@ -89,17 +90,19 @@ def scaling_histograms(spark: SparkSession, data_dir: str, known_extremes: bool
                          F.col(name).cast("double").alias("value"), F.lit(b).alias("bins"))
                 for s, stage, name, b in parts
             ]
-        return staged.select(F.inline(F.array(*items)))
+        return staged.select("n_rows", F.inline(F.array(*items)))
 
+    one_column = [F.struct(*[(col(c) if c == only else F.lit(None).cast("double")).alias(c) for c in SCALED_COLUMNS])
+                  for only in SCALED_COLUMNS]
+    distinct = df.select(F.inline(F.array(*one_column))).groupBy(*SCALED_COLUMNS).agg(F.count("*").alias("n_rows"))
     groups = ["column_name", "scaler", "stage"]
     if not known_extremes:
-        return summaries.binned(streams(df), "value", "bins", groups)
+        return summaries.binned(streams(distinct), "value", "bins", groups, weight="n_rows")
     raw = df.agg(*[F.min(as_double(col(c))).alias(f"lo{i}") for i, c in enumerate(SCALED_COLUMNS)],
                  *[F.max(as_double(col(c))).alias(f"hi{i}") for i, c in enumerate(SCALED_COLUMNS)]).first()
     ends = spark.createDataFrame(
-        [(0, *[raw[f"lo{i}"] for i in range(len(SCALED_COLUMNS))]),
-         (1, *[raw[f"hi{i}"] for i in range(len(SCALED_COLUMNS))])],
-        df.schema,
+        [(*[raw[f"{end}{i}"] for i in range(len(SCALED_COLUMNS))], 1) for end in ("lo", "hi")],
+        distinct.schema,
     )
     found: dict[tuple, tuple] = {}
     for r in streams(ends).collect():
@@ -109,7 +112,7 @@ def scaling_histograms(spark: SparkSession, data_dir: str, known_extremes: bool
         lo, hi = found.get(key, (r["value"], r["value"]))[:2]
         found[key] = (min(lo, r["value"]), max(hi, r["value"]), r["bins"])
     extremes = [(*k, lo, hi, b) for k, (lo, hi, b) in found.items()]
-    return summaries.binned(streams(df), "value", "bins", groups, extremes=extremes)
+    return summaries.binned(streams(distinct), "value", "bins", groups, extremes=extremes, weight="n_rows")
 
 
 # -- cleaning ----------------------------------------------------------------

@@ -158,22 +158,21 @@ def test_scaling_histograms_edges_from_raw_extremes_match_the_data(spark, small_
 
 
 def test_category_boxes_with_many_groups_match_pandas(spark):
-    # 60 levels, one holding a third of the rows: the bucketed path (bound 100) against the sorted one (bound 8).
+    # 60 levels, one holding a third of the rows.
     rng = np.random.default_rng(12)
     g = np.concatenate([np.full(1500, "hot"), rng.choice([f"g{i:02d}" for i in range(59)], 3000)])
     pdf = pd.DataFrame({"g": g, "v": np.round(rng.normal(size=4500), 2)})
     pdf.loc[::13, "v"] = np.nan
     df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None).values.tolist(), "g string, v double")
-    fast = {r["g"]: r for r in summaries.category_boxes(df.repartition(7), "g", "v", max_groups=100).collect()}
-    many = {r["g"]: r for r in summaries.category_boxes(df.repartition(7), "g", "v", max_groups=8).collect()}
-    assert set(many) == set(fast) == set(pdf.g)
+    boxes = {r["g"]: r for r in summaries.category_boxes(df.repartition(7), "g", "v").collect()}
+    assert set(boxes) == set(pdf.g)
     for level, part in pdf.dropna().groupby("g"):
-        for r in (fast[level], many[level]):
-            assert r["n"] == len(part)
-            for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
-                assert abs(r[name] - part.v.quantile(p)) < 1e-12
-            q1, q3 = part.v.quantile(0.25), part.v.quantile(0.75)
-            assert r["n_outliers"] == ((part.v < q1 - 1.5 * (q3 - q1)) | (part.v > q3 + 1.5 * (q3 - q1))).sum()
+        r = boxes[level]
+        assert r["n"] == len(part)
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            assert abs(r[name] - part.v.quantile(p)) < 1e-12
+        q1, q3 = part.v.quantile(0.25), part.v.quantile(0.75)
+        assert r["n_outliers"] == ((part.v < q1 - 1.5 * (q3 - q1)) | (part.v > q3 + 1.5 * (q3 - q1))).sum()
 
 
 def test_row_numbers_in_parallel_with_nulls_and_ties(spark):

@@ -26,10 +26,10 @@ probabilities = st.lists(st.floats(min_value=0.0, max_value=1.0), min_size=1, ma
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(xs=values, ps=probabilities, grid=st.sampled_from([2, 5, 50]))
-def test_exact_quantiles_equal_numpy(spark, xs, ps, grid):
-    df = spark.createDataFrame([(x,) for x in xs], "x double").repartition(3)
-    got = [r["value"] for r in exact_quantiles(df, ["x"], ps, grid=grid, window_limit=7)]
+@given(xs=values, ps=probabilities, parts=st.sampled_from([1, 3]))
+def test_exact_quantiles_equal_numpy(spark, xs, ps, parts):
+    df = spark.createDataFrame([(x,) for x in xs], "x double").repartition(parts)
+    got = [r["value"] for r in exact_quantiles(df, ["x"], ps)]
     clean = np.array([x for x in xs if x is not None and not math.isnan(x)], dtype=float)
     for p, g in zip(ps, got):
         if clean.size == 0:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from framewright.functions.columns import row_hash
-from framewright.operators.quantiles import exact_quantiles
+from framewright.operators.quantiles import exact_order_statistics, exact_quantiles, grouped_quantile_frame
 from framewright.operators.split import assign_split, split_shapes, split_sizes
 from quotas import share_quota
 
@@ -24,23 +24,28 @@ def _values(seed: int = 1) -> pd.DataFrame:
     return pdf
 
 
-@pytest.mark.parametrize("window_limit", [5_000_000, 1_000])
-def test_quantiles_match_linear_interpolation(spark, window_limit):
-    # The small limit exercises the bucket bound; results must not depend on it.
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_quantiles_match_linear_interpolation(spark, coalesce):
+    # Without merging, the sorted values span several partitions; results must not depend on it.
     pdf = _values()
     df = spark.createDataFrame(pdf).repartition(5)
-    got = [r["value"] for r in exact_quantiles(df, ["x"], PROBS, grid=20, window_limit=window_limit)]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, coalesce)
+    try:
+        got = [r["value"] for r in exact_quantiles(df, ["x"], PROBS)]
+    finally:
+        spark.conf.set(key, before)
     want = pdf.x.quantile(PROBS).to_numpy()
     np.testing.assert_allclose(got, want, rtol=0, atol=1e-12)
 
 
-def test_grouped_quantiles_with_refinement(spark):
+def test_grouped_quantiles_with_repeated_values(spark):
     pdf = _values(2)
     df = spark.createDataFrame(pdf).repartition(4)
-    # A tiny window limit forces the bucket refinement path.
-    res = exact_quantiles(df, ["x"], PROBS, by="g", grid=10, window_limit=50)
+    res = {r["g"]: r for r in grouped_quantile_frame(df, "g", "x", PROBS).collect()}
     for g, part in pdf.groupby("g"):
-        got = [r["value"] for r in res if r["group"] == g]
+        got = [res[g][f"q{i}"] for i in range(len(PROBS))]
         np.testing.assert_allclose(got, part.x.quantile(PROBS).to_numpy(), rtol=0, atol=1e-12)
 
 
@@ -130,19 +135,19 @@ def test_cuts_inside_a_copy_group_spread_over_partitions(spark):
         assert out.count() == 410
 
 
-def test_quantiles_exact_with_the_large_input_grid(spark):
-    from framewright.operators.quantiles import LARGE_ACCURACY, LARGE_GRID
-
+def test_every_rank_of_several_columns(spark):
     pdf = _values(3)
-    df = spark.createDataFrame(pdf).repartition(3)
-    got = [r["value"] for r in exact_quantiles(df, ["x"], PROBS, grid=LARGE_GRID, accuracy=LARGE_ACCURACY,
-                                               window_limit=1_000)]
-    np.testing.assert_allclose(got, pdf.x.quantile(PROBS).to_numpy(), rtol=0, atol=1e-12)
+    pdf["y"] = -pdf.x.fillna(1.0)
+    pdf["none"] = np.nan
+    stats = exact_order_statistics(spark.createDataFrame(pdf).repartition(3), ["x", "none", "y"], range)
+    for c in ("x", "none", "y"):
+        want = np.sort(pdf[c].dropna().to_numpy())
+        n, values = stats[c]
+        assert n == len(want)
+        np.testing.assert_array_equal([values[i] for i in range(n)], want)
 
 
 def test_grouped_quantile_frame_splits_a_hot_group_over_partitions(spark):
-    from framewright.operators.quantiles import grouped_quantile_frame
-
     rng = np.random.default_rng(13)
     g = np.concatenate([np.full(3000, "hot"), rng.choice(["a", "b", "c"], 3000)])
     pdf = pd.DataFrame({"g": g, "v": rng.normal(size=6000)})
