@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from framewright.functions.columns import col
 from framewright.operators import clean, selection, split, summaries
-from framewright.operators.linear import moments, solve
+from framewright.operators.linear import fit_ols, moments, solve
+from framewright.operators.quantiles import grouped_quantile_frame
 from framewright.operators.relational import filter_open_range, filter_prefix, select_columns, small_side
 from framewright.session import output_path, read_table, run_path, save_table
 from framewright.sources.cache import cached_extract
@@ -349,3 +350,118 @@ def model_home_values(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fits["bathrooms"].predict(validate, "pred_bathrooms")
     out = fits["bedrooms"].predict(out, "pred_bedrooms")
     return out.select("parcelid", "transaction_id", "tax_value", "pred_bathrooms", "pred_bedrooms")
+
+
+def _single_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register rows of single-family homes, sold or not."""
+    uses = read_table(spark, data_dir, "propertylandusetype").where(col("propertylandusedesc").isin(list(SINGLE_FAMILY)))
+    return read_table(spark, data_dir, "properties_2017").join(small_side(uses.select("propertylandusetypeid")), "propertylandusetypeid")
+
+
+def quarantine_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that the sold-homes extract loses through bad data, each once with the first reason that applies.
+
+    The reasons are a missing or malformed date, a parcel that the register lacks, and a
+    land use that the lookup lacks.  The sales are saved as a table of their own.
+    """
+    uses = read_table(spark, data_dir, "propertylandusetype").select("propertylandusetypeid", F.lit(True).alias("known"))
+    parcels = read_table(spark, data_dir, "properties_2017").join(small_side(uses), "propertylandusetypeid", "left")
+    parcels = parcels.groupBy("parcelid").agg(F.coalesce(F.max("known"), F.lit(False)).alias("known_use"))
+    reason = (
+        F.when(~F.coalesce(col("transactiondate").rlike("^[0-9]{4}"), F.lit(False)), "no date")
+        .when(col("known_use").isNull(), "unknown parcel")
+        .when(~col("known_use"), "unknown land use")
+    )
+    sales = read_table(spark, data_dir, "predictions_2017").dropDuplicates(["id"]).join(parcels, "parcelid", "left")
+    bad = sales.select(col("id").alias("transaction_id"), "parcelid", "transactiondate", reason.alias("reason")).where("reason IS NOT NULL")
+    return cached_extract(spark, output_path(spark, data_dir, "quarantined_sales"), lambda: bad, use_cache=False)
+
+
+QUARANTINE_SALES_SQL = """
+WITH s AS (SELECT DISTINCT id, parcelid, transactiondate FROM predictions_2017),
+r AS (SELECT id AS transaction_id, parcelid, transactiondate, CASE
+    WHEN transactiondate IS NULL OR NOT regexp_matches(transactiondate, '^[0-9]{4}') THEN 'no date'
+    WHEN parcelid IS NULL OR parcelid NOT IN (SELECT parcelid FROM properties_2017 WHERE parcelid IS NOT NULL) THEN 'unknown parcel'
+    WHEN parcelid NOT IN (SELECT parcelid FROM properties_2017 JOIN propertylandusetype USING (propertylandusetypeid)
+                          WHERE parcelid IS NOT NULL) THEN 'unknown land use' END AS reason FROM s)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+
+def compare_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessed value per square foot of every single-family home against the median of its postal zone.
+
+    A home without a zone has no median, and a ratio to a median of zero is NULL.
+    """
+    homes = _single_family(spark, data_dir).where(
+        col("taxvaluedollarcnt").isNotNull() & (col("calculatedfinishedsquarefeet") > 0)
+    ).select("parcelid", col("regionidzip").alias("zone"),
+             (col("taxvaluedollarcnt") / col("calculatedfinishedsquarefeet")).alias("value_per_sqft"))
+    zones = grouped_quantile_frame(homes.where("zone IS NOT NULL"), "zone", "value_per_sqft", [0.5])
+    return homes.join(small_side(zones), "zone", "left").select(
+        "parcelid", "zone", "value_per_sqft", F.col("n").alias("zone_homes"), F.col("q0").alias("zone_median"),
+        F.try_divide("value_per_sqft", "q0").alias("ratio"),
+    )
+
+
+COMPARE_ASSESSMENTS_SQL = f"""
+WITH h AS (SELECT parcelid, regionidzip AS zone, taxvaluedollarcnt / calculatedfinishedsquarefeet AS value_per_sqft
+           FROM properties_2017 JOIN propertylandusetype USING (propertylandusetypeid)
+           WHERE propertylandusedesc IN ({", ".join(repr(u) for u in SINGLE_FAMILY)})
+             AND taxvaluedollarcnt IS NOT NULL AND calculatedfinishedsquarefeet > 0),
+z AS (SELECT zone, count(*) AS zone_homes, median(value_per_sqft) AS zone_median FROM h WHERE zone IS NOT NULL GROUP BY zone)
+SELECT parcelid, h.zone, value_per_sqft, zone_homes, zone_median, value_per_sqft / nullif(zone_median, 0) AS ratio
+FROM h LEFT JOIN z ON h.zone = z.zone
+"""
+
+
+def estimate_all_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated value of every single-family home, sold or not, by a fit on the cleaned sold homes.
+
+    Homes that cleaning would remove are estimated too; a missing measure leaves the
+    estimate NULL.  The fitted terms are saved.
+    """
+    measures = {"bedroomcnt": "bedrooms", "bathroomcnt": "bathrooms", "calculatedfinishedsquarefeet": "sqft"}
+    fit = fit_ols(clean_homes(spark, data_dir), TARGET, list(measures.values()))
+    save_table(fit.terms(spark), run_path(spark, data_dir, "estimate_all_homes", "fit"))
+    homes = select_columns(_single_family(spark, data_dir), {"parcelid": "parcelid", "taxvaluedollarcnt": TARGET, **measures})
+    return fit.predict(homes, "estimate").select(
+        "parcelid", TARGET, "estimate", (F.col(TARGET) - F.col("estimate")).alias("residual")
+    )
+
+
+def evaluate_home_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of four linear models of home value on every split, beside each split's mean, and the model to choose.
+
+    The models are fitted on train rows and the one with the smallest validation error is
+    chosen; of models that tie, the first.  Without rows in every split there is no result.
+    The fitted terms are saved.
+    """
+    rows = wrangle_homes(spark, data_dir).select("split", TARGET, *[col(f).cast("double").alias(f) for f in MODEL_FEATURES])
+    m = moments(rows.where(F.col("split") == split.TRAIN), [*MODEL_FEATURES, TARGET])
+    best = {r["feature"] for r in selection.kbest(selection.f_score_rows(m, TARGET, MODEL_FEATURES), 3)}
+    ranking = selection.rfe_ranking(m, TARGET, MODEL_FEATURES, 3)
+    features = {
+        "bathrooms": ["bathrooms"], "bedrooms": ["bedrooms"],
+        "kbest": [f for f in MODEL_FEATURES if f in best], "rfe": [f for f in MODEL_FEATURES if ranking[f] == 1],
+    }
+    fits = {name: solve(m, TARGET, used) for name, used in features.items()}
+    terms = [(name, t, v) for name, fit in fits.items() for t, v in [("intercept", fit.intercept), *fit.coefficients.items()]]
+    save_table(spark.createDataFrame(terms, "model string, term string, coefficient double"),
+               run_path(spark, data_dir, "evaluate_home_models", "fits"))
+    for name, fit in fits.items():
+        rows = fit.predict(rows, f"by_{name}")
+    errors = [F.sqrt(F.avg((F.col(TARGET) - F.col(f"by_{name}")) ** 2)).alias(name) for name in fits]
+    found = rows.groupBy("split").agg(F.count("*").alias("n"), F.stddev_pop(TARGET).alias("baseline"), *errors).collect()
+    by_split = {r["split"]: r for r in found}
+    out = []
+    if len(by_split) == 3:
+        validate = by_split[split.VALIDATE]
+        least = min(validate[name] for name in fits)
+        chosen = next(name for name in fits if validate[name] <= least * (1 + 1e-9))
+        out = [
+            (name, s, ",".join(used), r["n"], r[name], r["baseline"], r[name] < r["baseline"] * (1 - 1e-12), name == chosen)
+            for name, used in features.items() for s, r in by_split.items()
+        ]
+    return spark.createDataFrame(out, "model string, split string, features string, n long, rmse double, "
+                                      "baseline_rmse double, beats_baseline boolean, chosen boolean")

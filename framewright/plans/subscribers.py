@@ -7,12 +7,16 @@ aggregate; the stratified split keeps the churn share in every split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewright.functions.columns import col, months_to_years as years_of, parse_number
 from framewright.operators import clean, encode, profile, split, summaries
 from framewright.operators.relational import drop_columns, join_star, rename_columns
+from framewright.operators.scale import fit_standard
 from framewright.session import output_path, read_table, run_path, save_table
 from framewright.sources.cache import cached_extract
 from framewright.sources.files import read_csv, write_csv
@@ -160,7 +164,7 @@ def _clean_subscribers_sql() -> str:
             name = DROP_FIRST_RENAMES.get(name, name[: -len("_yes")] if name.endswith("_yes") else name)
             cols.append(f"coalesce({c} = {level!r}, false)::INTEGER AS {name}")
     for c in FULL_COLUMNS:
-        for level, name in zip(ACCOUNT_LEVELS[c], FULL_NAMES[c]):
+        for level, name in FULL_NAMES[c].items():
             cols.append(f"coalesce({c} = {level!r}, false)::INTEGER AS {name}")
     return f"SELECT {', '.join(cols)} FROM ({ACQUIRE_SUBSCRIBERS_SQL})"
 
@@ -181,6 +185,45 @@ def explore_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.category_means(train, EXPLORE_CATEGORIES, ["monthly_charges", "tenure_years"])
 
 
+def model_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of every prepared account, by a logistic fit on the train rows.
+
+    Features are standardised by the train rows and their weights lightly penalised, so the
+    fit is unique for collinear ones too; a missing feature counts as the train mean.  With
+    one outcome only, that is everyone's probability, and without train rows it is NULL.
+    The weights, and the mean log loss per split beside that of the train share, are saved.
+    """
+    rows = prep_subscribers(spark, data_dir)
+    indicators = [f.name for f in rows.schema if f.dataType.simpleString() == "int" and f.name != "churn"]
+    features = list(dict.fromkeys(["senior_citizen", "tenure", "monthly_charges", *indicators]))
+    train = rows.where(F.col("split") == split.TRAIN)
+    share = train.agg(F.avg("churn")).first()[0]
+    kept = ["customer_id", "split", "churn"]
+    if share is None:
+        return rows.select(*kept, F.lit(None).cast("double").alias("churn_probability"))
+    scaler = fit_standard(train, features)
+    scaled = scaler.transform(rows, suffix="", keep=kept).fillna(0.0, features)
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(scaled)
+    probability = F.lit(float(share))
+    if 0 < share < 1:
+        # The penalty is half of regParam times the squared weights.
+        fitted = LogisticRegression(labelCol="churn", regParam=0.01, standardization=False, tol=1e-13, maxIter=1000).fit(
+            vectors.where(F.col("split") == split.TRAIN)
+        )
+        vectors = fitted.transform(vectors)
+        probability = vector_to_array("probability")[1]
+        weights = [("intercept", float(fitted.intercept)), *zip(features, map(float, fitted.coefficients))]
+        save_table(spark.createDataFrame(weights, "term string, weight double"), run_path(spark, data_dir, "model_churn", "weights"))
+    scored = vectors.select(*kept, probability.alias("churn_probability"))
+
+    def loss(p: Column) -> Column:
+        return F.avg(-F.log(F.when(F.col("churn") == 1, p).otherwise(1 - p)))
+
+    losses = scored.groupBy("split").agg(loss(F.col("churn_probability")).alias("log_loss"), loss(F.lit(float(share))).alias("share_log_loss"))
+    save_table(losses, run_path(spark, data_dir, "model_churn", "losses"))
+    return scored
+
+
 def mean_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly charge of accounts that churned."""
     return profile.mean_where(customers(spark, data_dir), col("churn") == "Yes", "monthly_charges", "mean_monthly_charges")

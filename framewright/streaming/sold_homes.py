@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from framewright.functions.columns import col
 from framewright.plans.homes import SALE_YEAR, SINGLE_FAMILY, SOLD_MEASURES
 from framewright.operators.relational import small_side
+from framewright.sources.cache import cached_extract
 
 TRANSACTION_SCHEMA = "id bigint, parcelid bigint, logerror double, transactiondate string"
 
@@ -45,16 +46,21 @@ def start_sold_homes(
     land_use: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the query reading transaction files from ``log_dir`` and appending to ``output_dir``."""
+    """Start the query reading transaction files from ``log_dir`` and appending to ``output_dir``.
+
+    The single-family homes and their measures are saved once beside the output, so a batch
+    reads those instead of the whole register, also after a restart.
+    """
+    homes = cached_extract(spark, f"{output_dir.rstrip('/')}-register", lambda: single_family_register(register, land_use))
     transactions = (
         spark.readStream.schema(TRANSACTION_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(log_dir)
     )
-    stream = sold_homes_stream(transactions, single_family_register(register, land_use))
+    stream = sold_homes_stream(transactions, homes)
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(output_dir)

@@ -51,6 +51,8 @@ CASES = {
     "clean_homes_imputed": (homes.clean_homes_imputed, homes.CLEAN_HOMES_IMPUTED_SQL),
     "split_shapes": (homes.split_shapes, homes.SPLIT_SHAPES_SQL),
     "logerror_by_month": (homes.logerror_by_month, homes.LOGERROR_BY_MONTH_SQL),
+    "quarantine_sales": (homes.quarantine_sales, homes.QUARANTINE_SALES_SQL),
+    "compare_assessments": (homes.compare_assessments, homes.COMPARE_ASSESSMENTS_SQL),
     "csv_sink": (subscribers.csv_sink, subscribers.CSV_SINK_SQL),
     "table_shape": (overview.table_shape, overview.TABLE_SHAPE_SQL),
     "count_where": (register.count_where, register.COUNT_WHERE_SQL),
