@@ -1,16 +1,20 @@
-"""Removing passages that repeat across a corpus, as runs of consecutive sentences.
-
-Every run of several sentences is hashed wherever it starts or ends.  The runs meet by
-hash, the document with the smallest key keeps its copy, and every sentence that a later
-copy covers is removed.  Single sentences and short lines are never compared alone, so
-common phrases stay.
+"""Removing passages that repeat across a corpus, as runs of sentences and as stretches of words.
+
+Every run of several sentences is hashed wherever it starts or ends.  Passages that begin or
+end inside sentences, or have no sentence ends, are met by windows of words: of every few
+neighbouring windows the one with the smallest hash is taken, so two copies of a long enough
+stretch always have one in common.  Runs and windows meet by hash, the document with the
+smallest key keeps its copy, and what a later copy covers is removed.  Single sentences and
+short lines are never compared alone, so common phrases stay.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from uuid import uuid4
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,31 +26,46 @@ from framewright.session import checkpoint_root, save_table
 #: Fewest sentences and words in a run.
 MIN_SENTENCES = 2
 MIN_WORDS = 20
+#: Words from which on a repeated stretch is found wherever it begins and ends.
+LONG_WORDS = 50
+#: A window that reaches fewer words than this into a sentence is cut back to the sentence's edge, as they may be equal by chance.
+EDGE_WORDS = 5
 
 _ENDS = re.compile(r"[.!?]\s+|[。！？\n]\s*")
+# Scripts without spaces between words: Thai to Khmer, kana, ideographs and their punctuation.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\uff01-\uffef\U00020000-\U0003ffff"
+_UNIT = re.compile(rf"[^\s{_UNSPACED}]+\s*|[{_UNSPACED}]\s*|\s+")
+_ONE = re.compile(f"[{_UNSPACED}]")
+_BASE = 0x9E3779B97F4A7C1B
 
 
 def sentences(text: str) -> list[str]:
     """Cut a text after sentence ends and line breaks; the parts put together are the text."""
-    cuts = [m.end() for m in _ENDS.finditer(text)]
-    if not cuts or cuts[-1] < len(text):
-        cuts.append(len(text))
-    return [text[a:b] for a, b in zip([0, *cuts], cuts)]
+    cuts = _sentence_cuts(text)
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-def runs(parts: list[str], min_sentences: int, min_words: int) -> list[tuple[int, int, int]]:
-    """``(hash, first, last)`` of the shortest long-enough run that starts, and that ends, at each sentence.
+def _sentence_cuts(text: str) -> list[int]:
+    cuts = [0, *(m.end() for m in _ENDS.finditer(text))]
+    return cuts if cuts[-1] == len(text) and len(cuts) > 1 else [*cuts, len(text)]
 
-    Case and white space don't count.
-    """
-    words = [p.lower().split() for p in parts]
-    total = [0]
-    for w in words:
-        total.append(total[-1] + len(w))
-    found, n, end = set(), len(parts), 0
+
+class _Units(dict):
+    """Hashes of words and single characters by their text, with their length in half words in the last two bits."""
+
+    def __missing__(self, unit: str) -> int:
+        word = unit.strip().lower()
+        halves = 0 if not word else 1 if _ONE.match(word) else 2
+        self[unit] = found = xxhash.xxh3_64_intdigest(word) & ~3 | halves if word else 0
+        return found
+
+
+def _runs(total: list[int], min_sentences: int, least: int) -> list[tuple[int, int]]:
+    """The shortest long-enough run that starts, and that ends, at each sentence; ``total`` adds up their lengths."""
+    found, n, end = set(), len(total) - 1, 0
     for start in range(n):
         end = max(end, start + min_sentences)
-        while end <= n and total[end] - total[start] < min_words:
+        while end <= n and total[end] - total[start] < least:
             end += 1
         if end > n:
             break
@@ -54,23 +73,67 @@ def runs(parts: list[str], min_sentences: int, min_words: int) -> list[tuple[int
     start = n
     for end in range(n, 0, -1):
         start = min(start, end - min_sentences)
-        while start >= 0 and total[end] - total[start] < min_words:
+        while start >= 0 and total[end] - total[start] < least:
             start -= 1
         if start < 0:
             break
         found.add((start, end))
-    joined = [" ".join(w) for w in words]
-    digest = xxhash.xxh3_64_intdigest
-    return [(digest(" ".join(joined[a:b])) - (1 << 63), a, b - 1) for a, b in sorted(found)]
+    return sorted(found)
+
+
+def passages(text: str, known: _Units, min_sentences: int, min_words: int, long_words: int) -> list[tuple[int, int, int]]:
+    """``(hash, start, end)`` of the runs of sentences and the chosen windows of words, by their characters.
+
+    Case and white space don't count.  In scripts without spaces two characters count as a word.
+    """
+    units = _UNIT.findall(text)
+    n = len(units)
+    values = np.fromiter(map(known.__getitem__, units), np.uint64, n)
+    at = np.concatenate([[0], np.cumsum(np.fromiter(map(len, units), np.int64, n))])
+    total = np.concatenate([[0], np.cumsum((values & np.uint64(3)).astype(np.int64))])
+    cuts = np.array(_sentence_cuts(text))
+    cut_units = np.searchsorted(at, cuts)
+    runs = np.array(_runs(total[cut_units].tolist(), min_sentences, 2 * min_words), dtype=np.int64).reshape(-1, 2)
+    first, last = cut_units[runs].T
+    start, end = cuts[runs].T
+
+    # A polynomial of the units, summed up once, gives the hash of any stretch.
+    power, inverse = (np.multiply.accumulate(np.array([1] + [b] * n, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * power[:n], dtype=np.uint64)])
+
+    def digest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        h = (sums[b] - sums[a]) * inverse[a]
+        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return (h ^ (h >> np.uint64(32))).view(np.int64)
+
+    hashes = digest(first, last)
+    near = max(long_words * 2 // 5, 1)
+    ends = np.searchsorted(total, total[:n] + 2 * (long_words - near + 1))
+    ends = ends[ends <= n]
+    if len(ends):
+        windows = digest(np.arange(len(ends)), ends)
+        groups = np.lib.stride_tricks.sliding_window_view(windows, min(near, len(ends)))
+        # The outermost windows let copies of a whole text go entirely.
+        chosen = np.unique(np.concatenate([[0, len(ends) - 1], groups.argmin(axis=1) + np.arange(len(groups))]))
+        a, b = at[chosen], at[ends[chosen]]
+        after, before = cuts[np.searchsorted(cuts, a)], cuts[np.searchsorted(cuts, b, "right") - 1]
+        a = np.where(after < at[np.minimum(chosen + EDGE_WORDS, ends[chosen])], after, a)
+        b = np.where(before > at[np.maximum(ends[chosen] - EDGE_WORDS, chosen)], before, b)
+        hashes, start, end = (np.concatenate(x) for x in ((hashes, windows[chosen]), (start, a), (end, b)))
+    return list(zip(hashes.tolist(), start.tolist(), end.tolist()))
 
 
 def remove_repeats(
     docs: DataFrame, key: str = "doc_id", text: str = "text", min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS,
+    long_words: int = LONG_WORDS,
 ) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the columns ``n_sentences`` and ``n_removed``.
 
     A passage repeats if a run of at least ``min_sentences`` sentences and ``min_words``
-    words occurs more than once.  Its first occurrence, by key and then by position, stays.
+    words occurs more than once, or any stretch of ``long_words`` words.  Its first
+    occurrence, by key and then by position, stays.  Of a stretch that begins or ends inside
+    a sentence, fewer than two fifths of ``long_words`` words may stay at that end.
+    ``n_removed`` counts the sentences that went, in whole or in part.
     A null text stays null, and a document that only repeats others ends up empty.  Rows
     equal in key and text count as one document and are each returned.  Of documents that
     share a key, an arbitrary but fixed one comes first; those without a key come last.  Runs
@@ -81,7 +144,8 @@ def remove_repeats(
 
     @F.pandas_udf("array<struct<hash:bigint,first:int,last:int>>")
     def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([runs(sentences(t), min_sentences, min_words) if t else [] for t in texts])
+        known = _Units()
+        return pd.Series([passages(t, known, min_sentences, min_words, long_words) if t else [] for t in texts])
 
     version = F.xxhash64(docs[text])
     spans = docs.select(F.col(key).alias("key"), version.alias("version"), F.explode(hashed(text)).alias("s")).select("key", "version", "s.*")
@@ -100,13 +164,16 @@ def remove_repeats(
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
         for whole, repeats in zip(texts, found):
-            parts = sentences(whole) if whole else []
-            gone, met = set(), set()
-            for run in sorted(repeats if repeats is not None else [], key=lambda r: r["first"]):
-                if run["other"] or run["hash"] in met:
-                    gone.update(range(run["first"], run["last"] + 1))
+            cuts = _sentence_cuts(whole) if whole else [0]
+            kept, at, gone, met = [], 0, set(), set()
+            for run in sorted(repeats if repeats is not None else [], key=lambda r: (r["first"], r["last"])):
+                if (run["other"] or run["hash"] in met) and run["last"] > at:
+                    start = max(run["first"], at)
+                    kept.append(whole[at:start])
+                    at = run["last"]
+                    gone.update(range(bisect_right(cuts, start) - 1, bisect_left(cuts, at)))
                 met.add(run["hash"])
-            rows.append(("".join(p for i, p in enumerate(parts) if i not in gone) if gone else whole, len(parts), len(gone)))
+            rows.append(("".join([*kept, whole[at:]]) if gone else whole, len(cuts) - 1, len(gone)))
         return pd.DataFrame(rows, columns=["text", "n_sentences", "n_removed"])
 
     later = later.select(F.col("key").alias("_key"), F.col("version").alias("_version"), F.col("found").alias("_found"))

@@ -162,6 +162,24 @@ def test_repeated_rows_and_shared_keys_keep_their_passages(spark):
     assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(want, key=str)
 
 
+def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
+    draw = random.Random(8)
+    word = [f"w{i}" for i in range(10_000)]
+    shared, whole = (" ".join(draw.sample(word, k)) for k in (90, 101))
+    chinese = "".join(chr(draw.randrange(0x4E00, 0x9FA5)) + "。" * (i % 12 == 11) for i in range(96))
+    own = [" ".join(draw.sample(word, 30)) for _ in range(4)]
+    texts = [f"{own[0]} {shared} {own[1]}.", f"{own[2]} {shared} {own[3]}.", whole, whole, f"一二。{chinese}三四", f"五六。{chinese}七八"]
+    rows = {r.doc_id: r.text for r in spans.remove_repeats(_docs(spark, texts)).collect()}
+    assert [rows[i] for i in (0, 2, 3, 4, 5)] == [texts[0], whole, "", texts[4], "五六。七八"]
+    assert rows[1].startswith(own[2]) and rows[1].endswith(f"{own[3]}.")
+    assert len(rows[1].split()) < 60 + 2 * 20
+    # However the stretch lies in its text, fifty words are enough.
+    for start in range(40):
+        stretch = " ".join(shared.split()[start : start + 50])
+        one, two = ({h for h, _, _ in spans.passages(f"{a} {stretch} {b}", spans._Units(), 2, 20, 50)} for a, b in (own[:2], own[2:]))
+        assert one & two
+
+
 @pytest.mark.parametrize("pattern_bytes", [1 << 20, 200])
 def test_benchmark_passages_equal_brute_force(spark, pattern_bytes):
     draw = random.Random(4)
