@@ -58,7 +58,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     initial, continuing = wordpiece.sentencepiece_vocabulary(_tokenizer("piece_bpe_32k.model"))
-    return wordpiece.token_counts(read_table(spark, data_dir, "documents"), initial, continuing)
+    return wordpiece.token_counts(read_table(spark, data_dir, "documents"), initial, continuing, mark=wordpiece.MARK)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

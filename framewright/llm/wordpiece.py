@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: What sentencepiece puts before every word.  It can also be a piece of its own.
+MARK = "▁"
+
+
 class PieceCounter:
     """Counts the greedy pieces of single words.
 
@@ -73,7 +77,7 @@ class PieceCounter:
 
 
 def sentencepiece_vocabulary(path: str) -> tuple[list[str], list[str]]:
-    """The pieces of a sentencepiece model that start a word, without their mark, and those that continue one."""
+    """The pieces of a sentencepiece model that start a word, with their ``MARK``, and those that continue one."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
@@ -81,17 +85,18 @@ def sentencepiece_vocabulary(path: str) -> tuple[list[str], list[str]]:
         model.id_to_piece(i) for i in range(model.get_piece_size())
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
     ]
-    return [p[1:] for p in pieces if p.startswith("▁")], [p for p in pieces if not p.startswith("▁")]
+    return [p for p in pieces if p.startswith(MARK)], [p for p in pieces if not p.startswith(MARK)]
 
 
 def token_counts(
     docs: DataFrame, initial: list[str], continuing: list[str], keep: tuple[str, ...] = ("doc_id",), text: str = "text",
-    max_words: int = 1_000_000,
+    max_words: int = 1_000_000, mark: str = "",
 ) -> DataFrame:
     """The columns ``keep``, ``n_words`` and ``n_tokens`` for every row, over the whole ``text``.
 
-    Words are separated by white space.  A null or blank text has no words.  Tasks remember
-    the counts of up to ``max_words`` words and then start afresh.
+    Words are separated by white space, and each is cut with ``mark`` before it, as the
+    ``initial`` pieces have it.  A null or blank text has no words.  Tasks remember the
+    counts of up to ``max_words`` words and then start afresh.
     """
     # A vocabulary has a fixed size, so its automaton can go to every task.
     counter = docs.sparkSession.sparkContext.broadcast(PieceCounter(initial, continuing))
@@ -106,7 +111,7 @@ def token_counts(
                 known.clear()
             for word in set(words):
                 if word not in known:
-                    known[word] = counter.value.count(word)
+                    known[word] = counter.value.count(mark + word)
             rows.append((len(words), sum(map(known.__getitem__, words))))
         return pd.DataFrame(rows, columns=["n_words", "n_tokens"])
 

@@ -142,6 +142,25 @@ def test_token_counts_equal_word_pieces(spark):
         assert (row.n_words, row.n_tokens) == (len(words), sum(len(model.tokenize(w)) for w in words))
 
 
+def test_words_that_only_follow_a_bare_mark_are_cut_into_pieces(spark):
+    initial, continuing = wordpiece.sentencepiece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    first, later = set(initial), set(continuing)
+
+    def greedy(word):
+        at, n = 0, 0
+        while at < len(word):
+            end = next((e for e in range(len(word), at, -1) if word[at:e] in (later if at else first)), None)
+            if end is None:
+                return 1
+            at, n = end, n + 1
+        return n
+
+    texts = ["2017", "1234567890", "12.5%", "你好世界", "北京大学的学生", "house 42 houses", "日本語"]
+    rows = wordpiece.token_counts(_docs(spark, texts), initial, continuing, mark=wordpiece.MARK).collect()
+    assert {r.doc_id: r.n_tokens for r in rows} == {i: sum(greedy("▁" + w) for w in t.split()) for i, t in enumerate(texts)}
+    assert all(r.n_tokens > 2 for r in rows if r.doc_id in (0, 1, 3, 4))
+
+
 def test_repeated_passages_go_and_the_rest_stays(spark):
     passage = "".join(f"Sentence {n} of a passage has exactly nine words here. " for n in range(7))
     short = "All rights reserved. See the licence.\n"
