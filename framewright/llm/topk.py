@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from framewright.llm.components import pin
+
 #: Vectors in a block of candidates and of queries.
 CANDIDATE_BLOCK = 4096
 QUERY_BLOCK = 1024
@@ -56,15 +58,18 @@ def top_k(
     Both frames hold whole-number vectors (``array<bigint>``) under ``vector``.  Returns
     ``query_id, rank, <key>, score``; equal scores rank the smaller key first.  A query is
     never matched with rows of its own key, and gets fewer than ``k`` rows if there are no
-    more.  Rows with a null key or vector, or with a null component, take no part; vectors
-    of different lengths are not compared.  Scores are exact up to the range of a bigint.
+    more.  Query rows that share a key are each searched for.  Rows with a null key or
+    vector, an empty vector or a null component take no part; vectors of different lengths
+    are not compared.  Scores are exact up to the range of a bigint.
     """
 
     def blocks(df: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-        usable = F.col(key).isNotNull() & F.col(vector).isNotNull() & ~F.exists(vector, lambda x: x.isNull())
+        usable = F.col(key).isNotNull() & (F.size(vector) > 0) & ~F.exists(vector, lambda x: x.isNull())
         rows = df.where(usable).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<bigint>").alias("v"))
+        # Stored, so that a row keeps its number; dealt by it, copies of a row spread over all blocks.
+        rows = pin(rows.withColumn("row", F.monotonically_increasing_id()))
         n = 1 + rows.count() // size
-        rows = rows.withColumn("n_dims", F.size("v")).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
+        rows = rows.withColumn("n_dims", F.size("v")).withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n)).cast("int"))
 
         def pack(group: pa.Table) -> pa.Table:
             dims = group.column("n_dims")[0].as_py()
@@ -73,13 +78,15 @@ def top_k(
                 name: group.column("block")[:1],
                 "n_dims": group.column("n_dims")[:1],
                 f"{name}_ids": pa.array([group.column("id").to_numpy().astype("<i8").tobytes()], pa.binary()),
+                f"{name}_rows": pa.array([group.column("row").to_numpy().astype("<i8").tobytes()], pa.binary()),
                 f"{name}_columns": pa.array([np.ascontiguousarray(v.reshape(-1, dims).T).tobytes()], pa.binary()),
             })
 
-        schema = f"{name} int, n_dims int, {name}_ids binary, {name}_columns binary"
+        schema = f"{name} int, n_dims int, {name}_ids binary, {name}_rows binary, {name}_columns binary"
         return rows.groupBy("block", "n_dims").applyInArrow(pack, schema), n
 
     candidates, n_candidate = blocks(vectors, candidate_block, "candidate")
+    candidates = candidates.drop("candidate_rows")
     asked, n_query = blocks(queries, query_block, "query")
     # Every query block meets every candidate block once; the pair is the join key, which spreads the work evenly.
     pairs = candidates.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(n_query - 1)))).join(
@@ -91,6 +98,7 @@ def top_k(
             for pair in batch.to_pylist():
                 dims = pair["n_dims"]
                 ids, own = (np.frombuffer(pair[f"{side}_ids"], "<i8") for side in ("candidate", "query"))
+                rows = np.frombuffer(pair["query_rows"], "<i8")
                 columns, wanted = (
                     np.frombuffer(pair[f"{side}_columns"], "<i8").reshape(dims, -1) for side in ("candidate", "query")
                 )
@@ -102,9 +110,10 @@ def top_k(
                     found, score = _search(wanted[:, at], own[at], ids, columns, k)
                     score = np.array([min(max(int(s), -(2**63)), 2**63 - 1) for s in score], dtype=np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), own[at])), pa.array(found), pa.array(score)], ["query_id", key, "score"]
+                        [*(pa.array(np.full(len(found), x[at])) for x in (rows, own)), pa.array(found), pa.array(score)],
+                        ["query_row", "query_id", key, "score"],
                     )
 
-    found = pairs.mapInArrow(search, f"query_id long, {key} long, score long")
-    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), key)))
+    found = pairs.mapInArrow(search, f"query_row long, query_id long, {key} long, score long")
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), key)))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", key, "score")

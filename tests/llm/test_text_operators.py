@@ -76,6 +76,16 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_top_k_of_repeated_queries_and_empty_vectors(spark):
+    rows = [(i, [i, 1]) for i in range(12)] + [(20, []), (21, [])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    asked = df.where("vec_id in (3, 20)")
+    got = topk.top_k(df, asked.union(asked).union(asked), k=5, candidate_block=4, query_block=2).collect()
+    assert sorted((r["rank"], r.vec_id) for r in got) == sorted([(rank, 12 - rank) for rank in range(1, 6)] * 3)
+    copies = spark.createDataFrame([(1, [1, 2])] * 500 + [(2, [1, 1])], "vec_id long, vector array<long>")
+    assert {(r.vec_id, r.score) for r in topk.top_k(copies, copies.where("vec_id = 2"), candidate_block=50).collect()} == {(1, 3)}
+
+
 def _components(prints: dict[int, int], distance: int) -> dict[int, int]:
     root = {i: i for i in prints}
     changed = True
