@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewright.llm import bpe, decontaminate, simhash, spans, toxicity
-from framewright.session import checkpoint_root, read_table
+from framewright.session import checkpoint_root, read_table, save_table
 
 #: Documents with this toxicity or more are rejected.
 MAX_TOXICITY = 0.3
@@ -27,10 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates.  Rows with equal ids stay together."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """Keep one row of every group of near duplicates, one with the smallest id; rows without an id come last."""
+    # Ids may repeat or be missing, so every row gets a number, stored so that it stays the same.
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = save_table(numbered, f"{checkpoint_root(spark)}/numbered-documents-{uuid4().hex}")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash.near_duplicates(numbered.withColumn("_place", place), shingle_words=3, max_distance=2, key="_place")
+    kept = groups.where(F.col("_place").eqNullSafe(F.col("component_id"))).select("_place._row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
