@@ -5,7 +5,8 @@ work than running them once per occurrence.  Documents are dealt into blocks of
 size.  Each block lists its distinct words in a fixed order; the lists of all blocks meet
 by word, where every distinct word of the corpus is encoded once; the ids return to the
 block and are matched with its words by their position in the list.  A very common word
-costs one entry per block, so no key is hot.
+costs one entry per block, and a row that is repeated very often one per batch of input,
+so no key is hot.
 """
 
 from __future__ import annotations
@@ -42,6 +43,41 @@ def _word_lists(texts: Iterable[bytes], slots: int) -> dict[int, list[bytes]]:
     return lists
 
 
+def pack_rows(docs: DataFrame, keep: tuple[str, ...], text: str, slots: int) -> DataFrame:
+    """``block, row, text, copies``: rows dealt into ``slots`` blocks, with compressed texts.
+
+    Equal rows of a batch become one with their number, so a block stays small if one row
+    makes up much of the table.  The block depends on the row alone and is the same on a retry.
+    """
+    digest = F.xxhash64(*keep, text)
+    rows = docs.select(
+        F.pmod(digest, F.lit(slots)).cast("int").alias("block"),
+        F.struct(*keep).alias("row"),
+        F.coalesce(F.col(text), F.lit("")).alias("text"),
+        digest.alias("digest"),
+    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            row, texts = batch.column("row"), batch.column("text")
+            first: dict[int, int] = {}
+            copies: dict[int, int] = {}
+            for i, d in enumerate(batch.column("digest").to_pylist()):
+                at = first.setdefault(d, i)
+                same = at == i or texts[at].equals(texts[i]) and row[at].as_py() == row[i].as_py()
+                at = at if same else i
+                copies[at] = copies.get(at, 0) + 1
+            kept = pa.array(copies.keys(), pa.int64())
+            packed = pa.array([squeeze(texts[i].as_py().encode("utf-8")) for i in copies], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("block").take(kept), row.take(kept), packed, pa.array(copies.values(), pa.int32())],
+                ["block", "row", "text", "copies"],
+            )
+
+    return rows.mapInArrow(pack, f"block int, row {rows.schema['row'].dataType.simpleString()}, text binary, copies int")
+
+
 def encode(
     docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = ("doc_id",), text: str = "text",
     block_bytes: int = BLOCK_BYTES,
@@ -57,18 +93,9 @@ def encode(
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     slots = 1 + total // block_bytes
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    rows = docs.select(
-        F.pmod(F.xxhash64(*keep, text), F.lit(slots)).cast("int").alias("block"),
-        F.struct(*keep).alias("row"),
-        F.coalesce(F.col(text), F.lit("")).alias("text"),
-    )
-    row_type = rows.schema["row"].dataType.simpleString()
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor().compress
-        for batch in batches:
-            texts = pa.array([squeeze(t.as_py().encode("utf-8")) for t in batch.column("text")], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("row"), texts], ["block", "row", "text"])
+    packed = pack_rows(docs, keep, text, slots)
+    row_type = packed.schema["row"].dataType.simpleString()
+    packed = packed.repartition(slots, "block")
 
     def texts_of(block: pa.Table) -> Iterator[bytes]:
         expand = zstandard.ZstdDecompressor().decompress
@@ -105,15 +132,14 @@ def encode(
         texts = [b"".join(map(ids.__getitem__, text.split())) for text in texts_of(block)]
         offsets = np.concatenate([[0], np.cumsum([len(t) // 4 for t in texts])]).astype(np.int32)
         values = pa.array(np.frombuffer(b"".join(texts), "<i4"))
-        return pa.table({"row": block.column("row"), "ids": pa.ListArray.from_arrays(offsets, values)})
+        return pa.table({"row": block.column("row"), "copies": block.column("copies"), "ids": pa.ListArray.from_arrays(offsets, values)})
 
-    packed = rows.mapInArrow(pack, f"block int, row {row_type}, text binary").repartition(slots, "block")
     words = packed.groupBy("block").applyInArrow(list_words, "slot int, block int, words binary")
     coded = words.groupBy("slot").applyInArrow(encode_once, "block int, slot int, sizes binary, ids binary")
     joined = packed.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(
-        join_by_position, f"row {row_type}, ids array<int>"
+        join_by_position, f"row {row_type}, copies int, ids array<int>"
     )
-    return joined.select("row.*", "ids")
+    return joined.select("row", "ids", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("row.*", "ids")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", result: str = "decoded") -> DataFrame:

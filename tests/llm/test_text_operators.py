@@ -44,6 +44,16 @@ def test_encoding_equals_the_library(spark, tokenizer):
     assert bpe.encode(_docs(spark, ODD_TEXTS).limit(0), TOKENIZER).count() == 0
 
 
+def test_a_row_repeated_very_often_is_encoded_in_small_blocks(spark, tokenizer):
+    rows = [(7, "the same row again")] * 5000 + [(None, "the same row again")] * 3 + [(8, None)] * 2 + [(9, "another")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert bpe.pack_rows(docs, ("doc_id",), "text", 10).groupBy("block").count().agg(F.max("count")).first()[0] <= 12
+    got = bpe.encode(docs, TOKENIZER, block_bytes=20_000).groupBy("doc_id", "ids").count().collect()
+    ids = {t: tokenizer.encode(t or "", add_special_tokens=False).ids for _, t in rows}
+    want = [(7, ids[rows[0][1]], 5000), (None, ids[rows[0][1]], 3), (8, [], 2), (9, ids["another"], 1)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_token_files_give_every_document_back(spark, tokenizer, tmp_path):
     files = token_files.write_token_files(_docs(spark, ODD_TEXTS), TOKENIZER, f"file://{tmp_path}/tokens", end_id=1, sequence=64)
     start = 0
