@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewright.llm import bpe, decontaminate, quality, simhash, spans, token_files, topk, toxicity, wordpiece
+from framewright.llm import bpe, decontaminate, fill_in_middle, quality, simhash, spans, token_files, topk, toxicity, wordpiece
 from framewright.session import checkpoint_root, read_table
 
 #: Scores from here on predict label 1.
@@ -110,3 +110,13 @@ def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     files = token_files.write_token_files(documents, _tokenizer("word_bpe_49k.json"), folder, end_id=1)
     return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
