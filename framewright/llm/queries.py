@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewright.llm import bpe, decontaminate, fill_in_middle, quality, simhash, spans, token_files, topk, toxicity, wordpiece
+from framewright.llm import bpe, decontaminate, fill_in_middle, merkle, quality, simhash, spans, token_files, topk, toxicity, wordpiece
 from framewright.session import checkpoint_root, read_table
 
 #: Scores from here on predict label 1.
@@ -120,3 +120,15 @@ def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def check_documents(documents: DataFrame, received: str) -> DataFrame:
+    """Check the texts in the column ``received`` against a manifest of ``documents``, one tree for each source."""
+    def digest(text: str) -> Column:
+        return merkle.record_digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)])
+
+    records = documents.select(F.col("doc_id").alias("key"), F.col("source").alias("tree"), digest("text").alias("digest"), digest(received).alias("claimed"))
+    return merkle.check_records(records).select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
+    )
