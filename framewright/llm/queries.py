@@ -13,7 +13,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewright.llm import bpe, decontaminate, fill_in_middle, merkle, quality, simhash, spans, token_files, topk, toxicity, wordpiece
+from framewright.llm import (
+    bpe, decontaminate, fill_in_middle, merkle, quality, sharding, simhash, spans, token_files, topk, toxicity, wordpiece,
+)
 from framewright.session import checkpoint_root, read_table
 
 #: Scores from here on predict label 1.
@@ -132,3 +134,14 @@ def check_documents(documents: DataFrame, received: str) -> DataFrame:
         F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
         F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
     )
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of equally many documents that keep documents of equal text together."""
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.sha2(text, 256).alias("same_text")
+    )
+    return sharding.assign_shards(documents, shards=8, links=["same_text"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
