@@ -13,7 +13,7 @@ from framewright.functions.columns import (
     truncate_to_long,
     unit_uniform,
 )
-from framewright.functions.normal import norm_ppf
+from framewright.functions.normal import norm_ppf, with_norm_ppf
 
 __all__ = [
     "as_double",
@@ -21,6 +21,7 @@ __all__ = [
     "level_name",
     "months_to_years",
     "norm_ppf",
+    "with_norm_ppf",
     "numeric_columns",
     "parse_number",
     "require_columns",

@@ -6,7 +6,6 @@ whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -88,19 +87,11 @@ def level_name(level: str) -> str:
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """A constant ``array<double>`` built in one call.
+    """A constant ``array<double>``.
 
-    The values travel as one SQL literal instead of one expression object per
-    element, which keeps plans with thousands of landmarks quick to build.
-    Python's ``repr`` of a float reads back to the same double.
+    The values travel as one text instead of one expression object per element,
+    which keeps plans with thousands of landmarks quick to build; the optimizer
+    turns it into a literal.  Python's ``repr`` of a float reads back to the same double.
     """
-    items = []
-    for v in values:
-        x = float(v)
-        if math.isnan(x):
-            items.append("CAST('NaN' AS DOUBLE)")
-        elif math.isinf(x):
-            items.append("CAST('Infinity' AS DOUBLE)" if x > 0 else "CAST('-Infinity' AS DOUBLE)")
-        else:
-            items.append(f"{x!r}D")
-    return F.expr(f"CAST(array({', '.join(items)}) AS ARRAY<DOUBLE>)")
+    text = ",".join(repr(float(v)) for v in values)
+    return F.split(F.lit(text), ",").cast("array<double>") if text else F.array().cast("array<double>")

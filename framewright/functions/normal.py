@@ -7,7 +7,7 @@ Column arithmetic so it runs inside generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Coefficients of AS 241 (PPND16), as published.
@@ -42,16 +42,34 @@ def _poly(coeffs: list[float], x: Column) -> Column:
     return acc
 
 
-def norm_ppf(p: Column) -> Column:
-    """Quantile of the standard normal distribution; NULL outside (0, 1)."""
-    p = p.cast("double")
-    q = p - F.lit(0.5)
-    r_central = F.lit(0.180625) - q * q
+def _quantile(p: Column, q: Column, r_central: Column, r_tail: Column) -> Column:
     central = q * _poly(A, r_central) / _poly(B, r_central)
-    r_tail = F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
     mid = _poly(C, r_tail - F.lit(1.6)) / _poly(D, r_tail - F.lit(1.6))
     far = _poly(E, r_tail - F.lit(5.0)) / _poly(F_, r_tail - F.lit(5.0))
     tail = F.when(r_tail <= F.lit(5.0), mid).otherwise(far)
     signed_tail = F.when(q < F.lit(0.0), -tail).otherwise(tail)
     value = F.when(F.abs(q) <= F.lit(0.425), central).otherwise(signed_tail)
     return F.when((p > F.lit(0.0)) & (p < F.lit(1.0)), value)
+
+
+def _arguments(p: Column) -> tuple[Column, Column, Column]:
+    q = p - F.lit(0.5)
+    return q, F.lit(0.180625) - q * q, F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
+
+
+def norm_ppf(p: Column) -> Column:
+    """Quantile of the standard normal distribution; NULL outside (0, 1).
+
+    The formula names its argument some seventy times, and generated code
+    repeats it as often, so ``p`` should be a plain column.
+    """
+    p = p.cast("double")
+    return _quantile(p, *_arguments(p))
+
+
+def with_norm_ppf(df: DataFrame, p: Column, output: str) -> DataFrame:
+    """Add ``norm_ppf`` of any expression as a column, computing its arguments once per row."""
+    names = [f"__{part}_{output}" for part in ("p", "q", "central", "tail")]
+    staged = df.withColumn(names[0], p.cast("double"))
+    staged = staged.withColumns(dict(zip(names[1:], _arguments(F.col(names[0])))))
+    return staged.withColumn(output, _quantile(*map(F.col, names))).drop(*names)

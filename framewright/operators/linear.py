@@ -63,10 +63,10 @@ def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """``intercept + sum(coef * x)``."""
+    """``intercept + sum(coef * x)``; without rows to fit, all of them are None."""
 
     intercept: float | None
-    coefficients: Mapping[str, float]
+    coefficients: Mapping[str, float | None]
 
     def predict(self, df: DataFrame, output: str = "yhat") -> DataFrame:
         """Add the prediction; NULL where an input is NULL or the model is undefined."""
@@ -78,8 +78,8 @@ class LinearModel:
         return df.withColumn(output, expr)
 
     def terms(self, spark) -> DataFrame:
-        """``(term, coefficient)``: 'intercept' first, then each feature."""
-        rows = [("intercept", self.intercept)] + [(k, float(v)) for k, v in self.coefficients.items()]
+        """``(term, coefficient)``: 'intercept' first, then each feature; NULL if the model is undefined."""
+        rows = [("intercept", self.intercept), *self.coefficients.items()]
         return spark.createDataFrame(rows, "term string, coefficient double")
 
 

@@ -186,59 +186,69 @@ def count_distinct_approx(df: DataFrame, columns: Sequence[str], rsd: float = 0.
     return _long(df, items)
 
 
-def _pair_stats(x: Column, y: Column) -> dict[str, Column]:
-    return {
-        "n": F.regr_count(y, x),
-        "sxx": F.regr_sxx(y, x),
-        "syy": F.regr_syy(y, x),
-        "sxy": F.regr_sxy(y, x),
-        "avgx": F.regr_avgx(y, x),
-        "avgy": F.regr_avgy(y, x),
-    }
+def _correlations(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """``(x, y, n, corr)`` for pairs of columns by position, each over the rows where both are present.
+
+    All pairs share one aggregate of plain sums and products, grouped by which
+    columns are missing.  Values are taken from their column's mean first, so
+    a large mean costs no precision.  A pair then adds up the groups that have
+    both columns.  A column that is constant in them has no correlation, and
+    otherwise one with itself of exactly 1.
+    """
+    p = range(len(columns))
+    values = df.select(*[as_double(col(c)).alias(f"v{i}") for i, c in enumerate(columns)])
+    means = values.agg(*[F.avg(f"v{i}") for i in p]).first()
+    centred = values.select("*", *[(F.col(f"v{i}") - F.lit(means[i])).alias(f"c{i}") for i in p])
+    needed = sorted({*pairs, *((i, i) for i in p)})
+    sums = centred.groupBy(*[F.col(f"v{i}").isNotNull().alias(f"has{i}") for i in p]).agg(
+        F.count("*").alias("n"),
+        *[f(f"v{i}").alias(f"{name}{i}") for i in p for name, f in (("low", F.min), ("high", F.max))],
+        *[F.sum(f"c{i}").alias(f"s{i}") for i in p],
+        *[F.sum(F.col(f"c{i}") * F.col(f"c{j}")).alias(f"s{i}_{j}") for i, j in needed],
+    )
+    parts = ("n", "sx", "sy", "sxx", "syy", "sxy", "low_x", "high_x", "low_y", "high_y")
+    of_pair = [
+        F.when(F.col(f"has{i}") & F.col(f"has{j}"), F.struct(F.lit(i).alias("x"), F.lit(j).alias("y"), *[
+            F.col(c).alias(name) for name, c in zip(parts, (
+                "n", f"s{i}", f"s{j}", f"s{i}_{i}", f"s{j}_{j}", f"s{i}_{j}", f"low{i}", f"high{i}", f"low{j}", f"high{j}"))
+        ]))
+        for i, j in pairs
+    ]
+    total = sums.select(F.inline(F.array_compact(F.array(*of_pair)))).groupBy("x", "y").agg(*[
+        {"l": F.min, "h": F.max}.get(c[0], F.sum)(c).alias(c) for c in parts
+    ])
+    sxx, syy, sxy = (F.col(f"s{a}{b}") - F.col(f"s{a}") * F.col(f"s{b}") / F.col("n") for a, b in ("xx", "yy", "xy"))
+    corr = F.when(F.col("x") == F.col("y"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(sxy, F.sqrt(sxx * syy)))))
+    varies = (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
+    found = total.select("x", "y", "n", F.when(varies, corr).alias("corr"))
+    listed = df.sparkSession.createDataFrame(list(pairs), "x int, y int")
+    return listed.join(F.broadcast(found), ["x", "y"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
 
 
-def _corr(sxx: Column, syy: Column, sxy: Column) -> Column:
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+def _names(columns: Sequence[str], position: str) -> Column:
+    return F.array(*[F.lit(c) for c in columns])[F.col(position)]
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(x, y, n, corr)`` for every ordered pair, each over rows where both are present.
 
-    One aggregate computes the centred sums of each unordered pair; both
-    orientations of a pair read the same aggregate values, so the table is
-    scanned once.  The diagonal is exactly 1 unless the column is constant.
+    The diagonal is exactly 1 unless the column is constant.
     """
     require_columns(df, columns)
-    items = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            s = _pair_stats(as_double(col(a)), as_double(col(b)))
-            if a == b:
-                corr = F.when((s["sxx"] > 0), F.lit(1.0))
-            else:
-                corr = _corr(s["sxx"], s["syy"], s["sxy"])
-            pairs = [(a, b)] if a == b else [(a, b), (b, a)]
-            items += [
-                F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), s["n"].alias("n"), corr.alias("corr"))
-                for x, y in pairs
-            ]
-    return _long(df, items)
+    found = _correlations(df, columns, [(i, j) for i in range(len(columns)) for j in range(i, len(columns))])
+    x, y = _names(columns, "x"), _names(columns, "y")
+    both = F.array(F.struct(x.alias("x"), y.alias("y")), F.when(F.col("x") != F.col("y"), F.struct(y.alias("x"), x.alias("y"))))
+    return found.select(F.inline(F.array_compact(both)).alias("a", "b"), "n", "corr").toDF("x", "y", "n", "corr")
 
 
 def target_correlations(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """``(column_name, corr, rank)`` with the target; by signed corr descending, NULL last."""
-    items = []
-    for c in columns:
-        if c == target:
-            s = _pair_stats(as_double(col(c)), as_double(col(c)))
-            corr = F.when(s["sxx"] > 0, F.lit(1.0))
-        else:
-            s = _pair_stats(as_double(col(c)), as_double(col(target)))
-            corr = _corr(s["sxx"], s["syy"], s["sxy"])
-        items.append(F.struct(F.lit(c).alias("column_name"), corr.alias("corr")))
+    names = list(dict.fromkeys([*columns, target]))
+    found = _correlations(df, names, [tuple(sorted((names.index(c), names.index(target)))) for c in columns])
+    other = F.when(F.col("x") == names.index(target), F.col("y")).otherwise(F.col("x"))
     w = Window.orderBy(F.desc_nulls_last("corr"), F.asc("column_name"))
-    return _long(df, items).withColumn("rank", F.row_number().over(w).cast("long"))
+    return found.select(other.alias("x"), "corr").select(_names(names, "x").alias("column_name"), "corr").withColumn(
+        "rank", F.row_number().over(w).cast("long"))
 
 
 def head(df: DataFrame, order_by: str | Sequence[str], n: int = 5) -> DataFrame:

@@ -2,13 +2,19 @@
 
 ``F.percentile`` is exact but keeps every distinct value of a group in one
 task's memory, which does not hold for a register of billions of rows.
-``exact_order_statistics`` instead counts the rows of each distinct value, so
-a value that holds a third of all rows is one counted row before anything is
-shuffled.  The counted values are sorted by range over many partitions and
-pinned by a checkpoint.  The row total of every partition then tells which
-partitions hold the wanted ranks, and a running total inside those finds the
-values.  The driver sees one total per partition and the wanted values only,
-whatever the number of rows.
+
+``select_ranks`` finds a few ranks, such as quartiles or cut points, without
+sorting.  Doubles have the order of their bits, so counting rows by the
+leading bits tells which small range of values holds a wanted rank.  Only that
+range is counted again, by its next bits, until one value is left.  Each pass
+is one aggregate of bounded size, and columns of few distinct values need one.
+
+``exact_order_statistics`` serves many ranks at once, such as the landmarks of
+a quantile transform.  It counts the rows of each distinct value, so a value
+that holds a third of all rows is one counted row before anything is shuffled.
+The counted values are sorted by range over many partitions and pinned by a
+checkpoint.  The row total of every partition then tells which partitions hold
+the wanted ranks, and a running total inside those finds the values.
 
 Interpolation follows the linear rule: with ``m`` sorted values ``v`` and
 ``h = (m - 1) p`` the quantile is ``v[floor h] + (h - floor h)(v[ceil h] - v[floor h])``.
@@ -22,7 +28,7 @@ from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewright.functions.columns import as_double, col
@@ -50,18 +56,90 @@ def ranks_for(m: int, probs: Iterable[float]) -> set[int]:
     return {r for p in probs for r in _positions(m, p)[:2]} if m else set()
 
 
-def exact_order_statistics(
+#: How many further bits each counting pass looks at: first the sign, the exponent and six bits of the fraction.
+BIT_STEPS = (18, 15, 15, 16)
+
+
+def ordered_bits(x: Column) -> Column:
+    """A double as a bigint of the same order.  Both zeros give the same."""
+    bits = F.call_function("java_method", F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), x + F.lit(0.0)).cast("long")
+    return F.when(x < 0, bits.bitwiseXOR(F.lit(2**63 - 1))).otherwise(bits)
+
+
+def _streams(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The non-missing values of every column as ``(stream, value)``."""
+    streams = [F.struct(F.lit(i).alias("stream"), as_double(col(c)).alias("value")) for i, c in enumerate(columns)]
+    return df.select(F.inline(F.array(*streams))).where(F.col("value").isNotNull())
+
+
+def select_ranks(
     df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
 ) -> dict[str, tuple[int, dict[int, float]]]:
-    """For every column: its count of non-missing values, and the values at the 0-based ranks ``ranks(count)``."""
+    """For every column: its count of non-missing values, and the values at the 0-based ranks ``ranks(count)``.
+
+    Meant for a few ranks.  The driver sees at most ``2**18`` counts for a column, and fewer for a wanted rank.
+    """
     if not columns:
         return {}
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    streams = [F.struct(F.lit(i).alias("stream"), as_double(col(c)).alias("value")) for i, c in enumerate(columns)]
-    values = df.select(F.inline(F.array(*streams))).where(F.col("value").isNotNull())
-    counted = values.groupBy("stream", "value").agg(F.count("*").alias("n"))
-    ordered = counted.orderBy("stream", "value").checkpoint().withColumn("piece", F.spark_partition_id())
+    rows = _streams(df, columns).withColumn("bits", ordered_bits(F.col("value")))
+    sizes, found = [0] * len(columns), [{} for _ in columns]
+    wanted: dict[tuple[int, int], list[tuple[int, int]]] = {}  # of a range of values: ranks in it, and in the column
+    seen = 0
+    for step in BIT_STEPS:
+        if seen:
+            open_ranges = [
+                f"stream = {i} AND shiftright(bits, {64 - seen}) IN ({', '.join(str(lead) for j, lead in wanted if j == i)})"
+                for i in sorted({i for i, _ in wanted})
+            ]
+            rows = rows.where(" OR ".join(f"({c})" for c in open_ranges))
+        ranges = rows.groupBy("stream", F.shiftright("bits", 64 - seen - step).alias("lead")).agg(
+            F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
+        inside: dict[tuple[int, int], list] = {}
+        for r in sorted(ranges.collect()):
+            inside.setdefault((r["stream"], r["lead"] >> step if seen else 0), []).append(r)
+        if not seen:
+            for (i, _), parts in inside.items():
+                sizes[i] = sum(r["n"] for r in parts)
+                wanted[i, 0] = [(rank, rank) for rank in sorted(set(ranks(sizes[i])))]
+        narrower: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for (i, lead), places in wanted.items():
+            parts = iter(inside[i, lead])
+            part, before = next(parts), 0
+            for place, rank in places:
+                while place >= before + part["n"]:
+                    before += part["n"]
+                    part = next(parts)
+                if part["low"] == part["high"]:
+                    found[i][rank] = part["low"]
+                else:
+                    narrower.setdefault((i, part["lead"]), []).append((place - before, rank))
+        wanted, seen = narrower, seen + step
+        if not wanted:
+            break
+    return dict(zip(columns, zip(sizes, found)))
+
+
+def sorted_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How many rows have each value: ``(stream, value, n)``, sorted by range and stored; ``stream`` is the column's position."""
+    checkpoint_root(df.sparkSession)
+    counted = _streams(df, columns).groupBy("stream", "value").agg(F.count("*").alias("n"))
+    return counted.orderBy("stream", "value").checkpoint()
+
+
+def exact_order_statistics(
+    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
+) -> dict[str, tuple[int, dict[int, float]]]:
+    """As ``select_ranks``, for any number of ranks."""
+    return ranks_of_counts(sorted_counts(df, columns), columns, ranks) if columns else {}
+
+
+def ranks_of_counts(
+    counts: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
+) -> dict[str, tuple[int, dict[int, float]]]:
+    """As ``select_ranks``, for any number of ranks, from the ``sorted_counts`` of the columns."""
+    spark = counts.sparkSession
+    ordered = counts.withColumn("piece", F.spark_partition_id())
 
     # Positions run through all columns, one after the other.
     sizes, pieces = [0] * len(columns), {}
@@ -97,7 +175,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     Each dict holds ``column``, ``p``, ``value`` (None when the column has no
     value) and ``n``.
     """
-    stats = exact_order_statistics(df, columns, lambda m: ranks_for(m, probs))
+    stats = select_ranks(df, columns, lambda m: ranks_for(m, probs))
     return [
         {"column": c, "p": float(p), "value": interpolate(m, values, p), "n": m}
         for c, (m, values) in stats.items() for p in probs

@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewright.functions.columns import as_double, col, double_array, require_columns
-from framewright.functions.normal import norm_ppf
-from framewright.operators.quantiles import exact_order_statistics, interpolate, ranks_for
+from framewright.functions.normal import with_norm_ppf
+from framewright.operators.quantiles import exact_order_statistics, interpolate, ranks_for, ranks_of_counts, select_ranks
 
 BOUNDS_THRESHOLD = 1e-7
 ROBUST_PROBS = (0.25, 0.5, 0.75)
@@ -41,6 +41,10 @@ class LinearScaler:
     centre: Mapping[str, float | None]
     scale: Mapping[str, float | None]
 
+    def only(self, column: str) -> LinearScaler:
+        """The scaler of one column."""
+        return LinearScaler({column: self.centre[column]}, {column: self.scale[column]})
+
     def transform(self, df: DataFrame, suffix: str = "_scaled", keep: Sequence[str] = ()) -> DataFrame:
         """Scaled columns named ``column + suffix`` beside the ``keep`` columns."""
         exprs = [
@@ -94,7 +98,7 @@ def fit_standard(df: DataFrame, columns: Sequence[str]) -> LinearScaler:
 def fit_robust(df: DataFrame, columns: Sequence[str]) -> LinearScaler:
     """Median and interquartile range, exact and linearly interpolated."""
     require_columns(df, columns)
-    return _robust_model(exact_order_statistics(df, columns, lambda m: ranks_for(m, ROBUST_PROBS)))
+    return _robust_model(select_ranks(df, columns, lambda m: ranks_for(m, ROBUST_PROBS)))
 
 
 @dataclass(frozen=True)
@@ -103,6 +107,10 @@ class QuantileScaler:
 
     landmarks: Mapping[str, tuple[list[float], list[float]]]
 
+    def only(self, column: str) -> QuantileScaler:
+        """The scaler of one column."""
+        return QuantileScaler({column: self.landmarks[column]})
+
     def _uniform(self, df: DataFrame, c: str, out: str) -> DataFrame:
         values, probs = self.landmarks[c]
         if not values:
@@ -151,13 +159,13 @@ class QuantileScaler:
         return staged.withColumn(out, F.when(x.isNotNull(), value)).drop(x_name, b_name, *arrays, *picks)
 
     @staticmethod
-    def normal_of(uniform: Column) -> Column:
-        """The standard-normal output from the uniform one: clipped, then the inverse normal CDF; NULL stays NULL.
+    def with_normal(df: DataFrame, uniform: str, output: str) -> DataFrame:
+        """Add the standard-normal output from the uniform one: clipped, then the inverse normal CDF; NULL stays NULL.
 
         ``greatest`` and ``least`` skip NULL arguments, so the NULL test comes first.
         """
-        clipped = F.least(F.greatest(uniform, F.lit(CLIP_LOW)), F.lit(CLIP_HIGH))
-        return F.when(uniform.isNotNull(), norm_ppf(clipped))
+        clipped = F.least(F.greatest(F.col(uniform), F.lit(CLIP_LOW)), F.lit(CLIP_HIGH))
+        return with_norm_ppf(df, F.when(F.col(uniform).isNotNull(), clipped), output)
 
     def transform(self, df: DataFrame, output: str = "uniform", keep: Sequence[str] = ()) -> DataFrame:
         """Columns ``column_uniform`` in [0, 1], or ``column_normal`` on the standard normal scale."""
@@ -167,7 +175,7 @@ class QuantileScaler:
             name = f"{c}_{output}"
             out = self._uniform(out, c, name)
             if output == "normal":
-                out = out.withColumn(name, self.normal_of(F.col(name)))
+                out = self.with_normal(out, name, name)
             elif output != "uniform":
                 raise ValueError("output must be 'uniform' or 'normal'")
             names.append(name)
@@ -210,10 +218,18 @@ def fit_quantile(df: DataFrame, columns: Sequence[str], n_quantiles: int = 1000)
     return _quantile_model(stats, n_quantiles)
 
 
-def fit_robust_and_quantile(
-    df: DataFrame, columns: Sequence[str], n_quantiles: int = 1000
-) -> tuple[LinearScaler, QuantileScaler]:
-    """Both rank-based scalers from one pass of exact order statistics (the union of their ranks)."""
-    require_columns(df, columns)
-    stats = exact_order_statistics(df, columns, lambda m: ranks_for(m, [*ROBUST_PROBS, *_landmark_probs(m, n_quantiles)]))
-    return _robust_model(stats), _quantile_model(stats, n_quantiles)
+def fit_from_counts(
+    counts: DataFrame, columns: Sequence[str], n_quantiles: int = 1000
+) -> tuple[LinearScaler, LinearScaler, LinearScaler, QuantileScaler]:
+    """The min-max, standard, robust and quantile scalers from the ``sorted_counts`` of the columns."""
+    n, value = F.col("n"), F.col("value")
+    ranges = {r["stream"]: r for r in counts.groupBy("stream").agg(
+        F.min(value).alias("low"), F.max(value).alias("high"), (F.sum(value * n) / F.sum(n)).alias("mean")
+    ).collect()}
+    low, high, mean = ({c: ranges[i][name] if i in ranges else None for i, c in enumerate(columns)} for name in ("low", "high", "mean"))
+    centre = F.array(*[F.lit(mean[c]).cast("double") for c in columns])[F.col("stream")]
+    spread = dict(map(tuple, counts.groupBy("stream").agg(F.sqrt(F.sum((value - centre) ** 2 * n) / F.sum(n))).collect()))
+    stats = ranks_of_counts(counts, columns, lambda m: ranks_for(m, [*ROBUST_PROBS, *_landmark_probs(m, n_quantiles)]))
+    minmax = LinearScaler(low, {c: _nonzero(None if low[c] is None else high[c] - low[c]) for c in columns})
+    standard = LinearScaler(mean, {c: _nonzero(spread.get(i)) for i, c in enumerate(columns)})
+    return minmax, standard, _robust_model(stats), _quantile_model(stats, n_quantiles)

@@ -45,13 +45,13 @@ def kbest(rows: list[dict], k: int) -> list[dict]:
 
 
 def rfe_ranking(m: Moments, target: str, features: Sequence[str], k: int) -> dict[str, int]:
-    """Ranking per feature: 1 for the kept ones, larger for earlier removals."""
+    """Ranking per feature: 1 for the kept ones, larger for earlier removals.  Without rows all coefficients count as zero."""
     remaining = list(features)
     ranking = {f: 1 for f in features}
     removed = []
     while len(remaining) > k:
         model = solve(m, target, remaining)
-        weakest = min(remaining, key=lambda f: (abs(model.coefficients[f]), remaining.index(f)))
+        weakest = min(remaining, key=lambda f: (abs(model.coefficients[f] or 0.0), remaining.index(f)))
         removed.append(weakest)
         remaining.remove(weakest)
     for i, f in enumerate(reversed(removed)):

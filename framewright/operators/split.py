@@ -8,16 +8,17 @@ same whatever the partitioning or file layout; only copies of a key are told
 apart by where they lie.
 
 Without classes no row is shuffled: the two cut points are order statistics of
-the hash.  Counting the rows by the hash's leading bits finds the small bucket
-that holds each cut, and only that bucket is ranked, after which the split label is a plain projection.  Rows that
-share a hash value with a cut point (copies of a key, or a rare collision) are
-the only rows ranked individually.
+the hash, found by its leading bits, and the split label is a plain projection.
+Rows that share a hash value with a cut point (copies of a key, or a rare
+collision) are the only rows ranked individually.
 
 The stratified variant shares each quota among the classes of a label column
 in proportion to their counts (floors first, leftover rows by largest
-remainder, ties to the smaller class value, NULL last) and compares every
-row's rank within its class with the class's quotas.  The quotas are a table
-of their own, so there may be any number of classes.
+remainder, ties to the smaller class value, NULL last).  Rows are counted by
+class and leading bits of the hash, which gives the two buckets of each class
+where its quotas end.  All other rows are labelled by their bucket; only those
+in the two buckets are ranked.  Counts, quotas and cut points are tables of
+their own, so there may be any number of classes.
 """
 
 from __future__ import annotations
@@ -25,16 +26,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewright.functions.columns import col, row_hash
-from framewright.operators.quantiles import exact_order_statistics, ranks_within_groups
+from framewright.operators.quantiles import ranks_within_groups, select_ranks
 from framewright.operators.ranking import row_numbers
+from framewright.operators.relational import small_side
 from framewright.session import checkpoint_root
 
 TRAIN, VALIDATE, TEST = "train", "validate", "test"
 _U = "__split_u"
+_BUCKET = "__split_bucket"
 _ROW = "__split_row"
 
 
@@ -87,26 +90,17 @@ def assign_split(
     if stratify is not None:
         return _assign_by_class(base, key_cols, stratify, split_col, test_fraction, validate_fraction)
 
+    u = F.col(_U)
+
     def cuts(n: int) -> tuple[int, int]:
         _train, validate, test = split_sizes(n, test_fraction, validate_fraction)
         return test, test + validate
 
-    u = F.col(_U)
-    bucket = F.floor(u / 2**37).cast("int")  # 2**16 buckets of near-equal size
-    sizes = sorted(base.groupBy(bucket).count().collect())
-    n = sum(size for _bucket, size in sizes)
+    n, values = select_ranks(base, [_U], lambda n: [r - 1 for r in cuts(n) if r])[_U]
     if not n:
         return df.withColumn(split_col, F.lit(None).cast("string"))
-    ends, ranks, below, kept, hit = cuts(n), {}, 0, 0, []
-    for b, size in sizes:
-        inside = {r: kept + r - 1 - below for r in ends if below < r <= below + size}
-        if inside:
-            ranks |= inside
-            hit.append(b)
-            kept += size
-        below += size
-    _n, values = exact_order_statistics(base.where(bucket.isin(hit)), [_U], lambda _n: ranks.values())[_U]
-    last_test, last_validate = (values[ranks[r]] if r else None for r in ends)
+    ends = cuts(n)
+    last_test, last_validate = (values[r - 1] if r else None for r in ends)
 
     # How many rows lie below and on each cut value, to detect ties that a cut splits.
     cut_values = sorted({v for v in (last_test, last_validate) if v is not None})
@@ -141,17 +135,34 @@ def _with_row_ids(df: DataFrame) -> DataFrame:
 
 def _assign_by_class(base: DataFrame, key_cols: Sequence[str], stratify: str, split_col: str,
                      test_fraction: float, validate_fraction: float) -> DataFrame:
-    """Stratified split: each row's rank by hash within its class against the quotas of the class."""
-    ranked = ranks_within_groups(_with_row_ids(base), stratify, _U, *key_cols, _ROW)
-    classes = ranked.groupBy(col(stratify).alias("class")).agg(F.count("*").alias("n")).checkpoint()
+    """Stratified split: the hash bucket of each row against those where the quotas of its class end."""
+    checkpoint_root(base.sparkSession)
+    base = base.withColumn(_BUCKET, F.floor(F.col(_U) / 2**37).cast("int"))  # 2**16 buckets of near-equal size
+    counts = base.groupBy(col(stratify).alias("class"), _BUCKET).agg(F.count("*").alias("rows")).checkpoint()
+    classes = counts.groupBy("class").agg(F.sum("rows").alias("n")).checkpoint()
     _train, validate, test = split_sizes(classes.agg(F.sum("n")).first()[0] or 0, test_fraction, validate_fraction)
     quotas = share_quota(classes, test, "n", "test").withColumn("rest", F.col("n") - F.col("test"))
     quotas = share_quota(quotas, validate, "rest", "validate").select(
         F.col("class").alias("__class"), F.col("test").alias("__r1"), (F.col("test") + F.col("validate")).alias("__r2")
+    )
+    # A quota ends in the first bucket with rows beyond it; the rows before that bucket are counted.
+    last = F.sum("rows").over(Window.partitionBy("class").orderBy(_BUCKET))
+    placed = counts.withColumn("last", last).join(quotas, F.col("class").eqNullSafe(F.col("__class")))
+    before = F.struct(F.col(_BUCKET).alias("bucket"), (F.col("last") - F.col("rows")).alias("rows"))
+    ends = placed.groupBy("__class", "__r1", "__r2").agg(
+        *[F.min(F.when(F.col("last") > F.col(f"__r{i}"), before)).alias(f"__end{i}") for i in (1, 2)]
     ).checkpoint()
-    joined = ranked.join(quotas, col(stratify).eqNullSafe(F.col("__class")))
-    label = _label(F.col("__rank") < F.col("__r1"), F.col("__rank") < F.col("__r2"))
-    return joined.withColumn(split_col, label).drop("__class", "__r1", "__r2", "__rank", "__size", _U, _ROW)
+    joined = base.join(small_side(ends), col(stratify).eqNullSafe(F.col("__class")))
+
+    bucket = F.col(_BUCKET)
+    first, second = (F.coalesce(F.col(f"__end{i}.bucket"), F.lit(2**16)) for i in (1, 2))
+    at_end = (bucket == first) | (bucket == second)
+    plain = joined.where(~at_end).withColumn(split_col, _label(bucket < first, bucket < second))
+    tied = joined.where(at_end).withColumn("__part", F.struct(col(stratify), bucket))
+    ranked = ranks_within_groups(_with_row_ids(tied), "__part", _U, *key_cols, _ROW)
+    rank = F.col("__rank") + F.when(bucket == first, F.col("__end1.rows")).otherwise(F.col("__end2.rows"))
+    ranked = ranked.withColumn(split_col, _label(rank < F.col("__r1"), rank < F.col("__r2"))).drop("__part", "__rank", "__size", _ROW)
+    return plain.unionByName(ranked).drop("__class", "__r1", "__r2", "__end1", "__end2", _U, _BUCKET)
 
 
 def split_frames(df: DataFrame, split_col: str = "split") -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewright.functions.columns import as_double, col
+from framewright.functions.columns import col
 from framewright.operators import clean, profile, selection, summaries
 from framewright.operators.linear import fit_ols
-from framewright.operators.quantiles import approx_quantile_table, quantile_table
-from framewright.operators.scale import fit_minmax, fit_quantile, fit_robust, fit_robust_and_quantile, fit_standard
+from framewright.operators.quantiles import approx_quantile_table, quantile_table, sorted_counts
+from framewright.operators.scale import fit_from_counts, fit_minmax, fit_quantile, fit_robust, fit_standard
 from framewright.session import read_table
 
 REGISTER = "properties_2017"
@@ -56,63 +56,57 @@ FROM bins CROSS JOIN s LEFT JOIN c ON c.bin = bins.bin
 HISTOGRAM_SQL = histogram_sql(REGISTER, LIVING_AREA, 25)
 
 
+#: What becomes of a column, in order: scaler, stage and number of bins.
+SCALING_STREAMS = [
+    ("none", "original", 25), ("minmax", "scaled", 100), ("standard", "scaled", 100), ("robust", "scaled", 100),
+    ("uniform", "scaled", 100), ("normal", "scaled", 100), ("minmax", "restored", 25),
+]
+
+
 def scaling_histograms(spark: SparkSession, data_dir: str, known_extremes: bool = True) -> DataFrame:
     """Histograms of living area and value: raw (25 bins), after five scalers (100), restored (25).
 
-    Every stream is a non-decreasing map of one raw column, so its minimum
-    and maximum are the map applied to the raw minimum and maximum.  Running
-    the same column expressions on a two-row frame of raw extremes gives the
-    bin edges without a pass of the scaled table; ``known_extremes=False``
-    takes them from the data instead.  Rows are counted per distinct value
-    first, so only distinct values are scaled.
+    The rows of each distinct value are counted once.  All scalers are fitted
+    on these counts, and only distinct values are scaled and binned.  Every
+    stream is a non-decreasing map of one raw column, so its minimum and
+    maximum are the map applied to the raw minimum and maximum, which gives
+    the bin edges; ``known_extremes=False`` takes them from all values instead.
     """
-    df = register(spark, data_dir).select(*SCALED_COLUMNS)
-    mm = fit_minmax(df, SCALED_COLUMNS)
-    st = fit_standard(df, SCALED_COLUMNS)
-    rb, qt = fit_robust_and_quantile(df, SCALED_COLUMNS)
+    counts = sorted_counts(register(spark, data_dir), SCALED_COLUMNS)
+    minmax, standard, robust, quantile = fit_from_counts(counts, SCALED_COLUMNS)
 
     def streams(frame: DataFrame) -> DataFrame:
-        staged = mm.with_scaled(frame, "_minmax")
-        staged = st.with_scaled(staged, "_standard")
-        staged = rb.with_scaled(staged, "_robust")
-        staged = qt.transform(staged, "uniform", keep=staged.columns)
-        staged = staged.withColumns(
-            {f"{c}_normal": qt.normal_of(F.col(f"{c}_uniform")) for c in SCALED_COLUMNS}
-            | {f"{c}_restored": F.col(f"{c}_minmax") * F.lit(mm.scale[c]) + F.lit(mm.centre[c]) for c in SCALED_COLUMNS}
-        )
-        items = []
-        for c in SCALED_COLUMNS:
-            parts = [("none", "original", c, 25)]
-            parts += [(s, "scaled", f"{c}_{s}", 100) for s in ("minmax", "standard", "robust", "uniform", "normal")]
-            parts += [("minmax", "restored", f"{c}_restored", 25)]
-            items += [
-                F.struct(F.lit(c).alias("column_name"), F.lit(s).alias("scaler"), F.lit(stage).alias("stage"),
-                         F.col(name).cast("double").alias("value"), F.lit(b).alias("bins"))
-                for s, stage, name, b in parts
+        """``(id, value, bins, n)`` of ``frame``'s ``(stream, value, n)`` in every stream of its column."""
+        parts = []
+        for i, c in enumerate(SCALED_COLUMNS):
+            staged = frame.where(F.col("stream") == i).select(F.col("value").alias(c), "n")
+            for name, scaler in (("minmax", minmax), ("standard", standard), ("robust", robust)):
+                staged = scaler.only(c).with_scaled(staged, f"_{name}")
+            staged = quantile.only(c).transform(staged, "uniform", keep=staged.columns)
+            staged = quantile.with_normal(staged, f"{c}_uniform", f"{c}_normal")
+            restored = F.col(f"{c}_minmax") * F.lit(minmax.scale[c]) + F.lit(minmax.centre[c])
+            values = [F.col(c), *[F.col(f"{c}_{name}") for name, *_ in SCALING_STREAMS[1:-1]], restored]
+            items = [
+                F.struct(F.lit(len(SCALING_STREAMS) * i + j).alias("id"), value.cast("double").alias("value"), F.lit(bins).alias("bins"))
+                for j, (value, (*_, bins)) in enumerate(zip(values, SCALING_STREAMS))
             ]
-        return staged.select("n_rows", F.inline(F.array(*items)))
-
-    one_column = [F.struct(*[(col(c) if c == only else F.lit(None).cast("double")).alias(c) for c in SCALED_COLUMNS])
-                  for only in SCALED_COLUMNS]
-    distinct = df.select(F.inline(F.array(*one_column))).groupBy(*SCALED_COLUMNS).agg(F.count("*").alias("n_rows"))
-    groups = ["column_name", "scaler", "stage"]
-    if not known_extremes:
-        return summaries.binned(streams(distinct), "value", "bins", groups, weight="n_rows")
-    raw = df.agg(*[F.min(as_double(col(c))).alias(f"lo{i}") for i, c in enumerate(SCALED_COLUMNS)],
-                 *[F.max(as_double(col(c))).alias(f"hi{i}") for i, c in enumerate(SCALED_COLUMNS)]).first()
-    ends = spark.createDataFrame(
-        [(*[raw[f"{end}{i}"] for i in range(len(SCALED_COLUMNS))], 1) for end in ("lo", "hi")],
-        distinct.schema,
-    )
-    found: dict[tuple, tuple] = {}
-    for r in streams(ends).collect():
-        if r["value"] is None:
-            continue
-        key = (r["column_name"], r["scaler"], r["stage"])
-        lo, hi = found.get(key, (r["value"], r["value"]))[:2]
-        found[key] = (min(lo, r["value"]), max(hi, r["value"]), r["bins"])
-    extremes = [(*k, lo, hi, b) for k, (lo, hi, b) in found.items()]
-    return summaries.binned(streams(distinct), "value", "bins", groups, extremes=extremes, weight="n_rows")
+            parts.append(staged.select("n", F.inline(F.array(*items))))
+        return parts[0].union(parts[1])
+
+    extremes = None
+    if known_extremes:
+        ends = [(i, end, 1) for i, c in enumerate(SCALED_COLUMNS) if minmax.centre[c] is not None
+                for end in (minmax.centre[c], quantile.landmarks[c][0][-1])]
+        found: dict[int, list] = {}
+        for r in streams(spark.createDataFrame(ends, counts.schema)).collect():
+            found.setdefault(r["id"], []).append((r["value"], r["bins"]))
+        extremes = [(key, min(values)[0], max(values)[0], values[0][1]) for key, values in found.items()]
+    binned = summaries.binned(streams(counts), "value", "bins", ["id"], extremes=extremes, weight="n")
+    names = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(scaler).alias("scaler"), F.lit(stage).alias("stage"))
+        for c in SCALED_COLUMNS for scaler, stage, _ in SCALING_STREAMS
+    ])
+    return binned.select(names[F.col("id")].alias("names"), *binned.columns[1:]).select("names.*", *binned.columns[1:])
 
 
 # -- cleaning ----------------------------------------------------------------

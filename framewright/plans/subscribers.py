@@ -76,6 +76,7 @@ def clean_accounts(df: DataFrame, levels: dict[str, list[str]] | None = None, de
     if dedupe:
         df = clean.drop_duplicates(df)
     levels = levels if levels is not None else encode.fit_levels(df, DROP_FIRST_COLUMNS + FULL_COLUMNS)
+    levels = {**levels, "churn": sorted({"No", "Yes", *levels["churn"]})}  # the label stays, also if all accounts have the same
     out = df.withColumn("total_charges", parse_number(col("total_charges")))
     first = encode.OneHotModel({c: levels[c] for c in DROP_FIRST_COLUMNS}, drop_first=True)
     full = encode.OneHotModel({c: levels[c] for c in FULL_COLUMNS}, drop_first=False)

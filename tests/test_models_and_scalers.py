@@ -142,13 +142,21 @@ def test_one_hot_matches_get_dummies(spark):
         np.testing.assert_array_equal(got.to_numpy(), want.to_numpy())
 
 
-def test_combined_rank_fit_equals_separate_fits(spark):
-    from framewright.operators.scale import fit_robust_and_quantile
+def test_scalers_fitted_on_counts_equal_separate_fits(spark):
+    from framewright.operators.quantiles import sorted_counts
+    from framewright.operators.scale import fit_from_counts, fit_minmax, fit_standard
 
     rng = np.random.default_rng(8)
     pdf = pd.DataFrame({"x": rng.lognormal(size=500), "y": rng.integers(0, 9, 500).astype(float)})
     pdf.loc[::11, "x"] = np.nan
-    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None).values.tolist(), "x double, y double")
-    robust, quantile = fit_robust_and_quantile(df, ["x", "y"], n_quantiles=50)
-    assert robust == fit_robust(df, ["x", "y"])
-    assert quantile == fit_quantile(df, ["x", "y"], n_quantiles=50)
+    pdf["none"] = np.nan
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None).values.tolist(), "x double, y double, none double")
+    columns = ["x", "y", "none"]
+    minmax, standard, robust, quantile = fit_from_counts(sorted_counts(df, columns), columns, n_quantiles=50)
+    assert minmax == fit_minmax(df, columns)
+    assert robust == fit_robust(df, columns)
+    assert quantile == fit_quantile(df, columns, n_quantiles=50)
+    want = fit_standard(df, columns)
+    for c in ("x", "y"):
+        assert (standard.centre[c], standard.scale[c]) == pytest.approx((want.centre[c], want.scale[c]), rel=1e-12)
+    assert (standard.centre["none"], standard.scale["none"]) == (None, None)
