@@ -23,8 +23,8 @@ from framewright.session import checkpoint_root, save_table
 
 #: Nodes hashed into one.
 ARITY = 3
-#: Levels that a page spans; it holds up to ``ARITY ** LEVELS`` nodes.
-LEVELS = 7
+#: Levels that a page spans.  It holds up to ``ARITY ** LEVELS`` nodes, so 9 levels of 3 take some tens of megabytes.
+LEVELS = 9
 #: Steps up the tree of trees are counted from here.
 _UPPER = 100
 
@@ -35,6 +35,11 @@ def record_digest(columns: Sequence[Column]) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
+def _text(digest: Column) -> Column:
+    """Digests are hashed as hexadecimal text and stored as bytes."""
+    return F.lower(F.hex(digest))
+
+
 def _levels(digests: Column, whole: Column, arity: int, levels: int) -> Column:
     """The digests of a page's nodes level by level.  A ``whole`` tree ends as soon as one node is left."""
 
@@ -78,7 +83,7 @@ def _grow(nodes: DataFrame, step: int, then: int | None, arity: int, levels: int
         page = F.floor(F.col("place") / span).alias("page")
         pages = pin(nodes.groupBy("tree", page).agg(F.first("size").alias("size"), members.alias("members")))
         whole = F.col("size") <= span
-        pages = pages.withColumn("built", _levels(F.col("members.digest"), whole, arity, levels))
+        pages = pages.withColumn("built", _levels(F.transform("members.digest", _text), whole, arity, levels))
         parent = F.when(whole, F.lit(then)).otherwise(step + 1).cast("int")
         linked = F.transform("members", lambda m, at: F.struct(
             F.lit(step).alias("step"), m["node"].alias("node"), m["digest"].alias("digest"), m["record"].alias("record"),
@@ -87,7 +92,7 @@ def _grow(nodes: DataFrame, step: int, then: int | None, arity: int, levels: int
         stored.append(pages.select(F.inline(linked)))
         tops = pages.select(
             "tree", F.col("page").alias("place"), F.ceil(F.col("size") / span).alias("size"), F.col("members")[0]["node"].alias("node"),
-            F.element_at("built", -1)[0].alias("digest"), F.lit(None).cast(nodes.schema["record"].dataType).alias("record"), whole.alias("whole"),
+            F.unhex(F.element_at("built", -1)[0]).alias("digest"), F.lit(None).cast(nodes.schema["record"].dataType).alias("record"), whole.alias("whole"),
         )
         done.append(tops.where("whole"))
         nodes = pin(tops.where("not whole").drop("whole"))
@@ -112,18 +117,18 @@ def _unbounded_recursion(spark: SparkSession) -> Iterator[None]:
 
 
 CLIMB = """
-WITH RECURSIVE climb(record, leaf, subroot, step, node, folded, proof) AS (
-  SELECT record, digest, CAST(NULL AS STRING), next_step, parent,
-         aggregate(path, record.claimed, (d, s) -> sha2(concat(lower(hex(s.before)), d, lower(hex(s.after))), 256)),
+WITH RECURSIVE climb(key, leaf, subroot, step, node, folded, proof) AS (
+  SELECT record.key, digest, CAST(NULL AS BINARY), next_step, parent,
+         aggregate(path, record.claimed, (d, s) -> unhex(sha2(lower(hex(concat(s.before, d, s.after))), 256))),
          aggregate(path, X'', (p, s) -> concat(p, s.before, s.after))
   FROM {leaves}
   UNION ALL
-  SELECT c.record, c.leaf, CASE WHEN n.step = {upper} THEN n.digest ELSE c.subroot END, n.next_step, n.parent,
-         aggregate(n.path, c.folded, (d, s) -> sha2(concat(lower(hex(s.before)), d, lower(hex(s.after))), 256)),
+  SELECT c.key, c.leaf, CASE WHEN n.step = {upper} THEN n.digest ELSE c.subroot END, n.next_step, n.parent,
+         aggregate(n.path, c.folded, (d, s) -> unhex(sha2(lower(hex(concat(s.before, d, s.after))), 256))),
          aggregate(n.path, c.proof, (p, s) -> concat(p, s.before, s.after))
   FROM climb c JOIN {nodes} n ON c.step = n.step AND c.node = n.node
 )
-SELECT record.key, leaf, subroot, proof, folded FROM climb WHERE step IS NULL
+SELECT key, leaf, subroot, proof, folded FROM climb WHERE step IS NULL
 """
 
 
@@ -137,7 +142,7 @@ def check_records(records: DataFrame, arity: int = ARITY, levels: int = LEVELS)
     leaf to root, 32 bytes each.  A record is intact if ``folded`` equals ``root``.
     """
     spark = records.sparkSession
-    leaves = pin(records.select("key", "tree", "digest", "claimed").withColumn("node", F.monotonically_increasing_id()))
+    leaves = pin(records.select("key", "tree", F.unhex("digest").alias("digest"), F.unhex("claimed").alias("claimed")).withColumn("node", F.monotonically_increasing_id()))
     ranked = ranks_within_groups(leaves, "tree", "key", "digest", "node").select(
         "tree", F.col("__rank").alias("place"), F.col("__size").alias("size"), "node", "digest", F.struct("key", "claimed").alias("record")
     )
@@ -147,7 +152,7 @@ def check_records(records: DataFrame, arity: int = ARITY, levels: int = LEVELS)
         F.col("all").alias("tree"), F.col("__rank").alias("place"), F.col("__size").alias("size"), "node", "digest", "record"
     )
     upper, last = _grow(ranked, _UPPER, None, arity, levels)
-    root = last.select("digest").first()
+    root = last.select(_text(F.col("digest"))).first()
     nodes = upper[0]
     for more in (*upper[1:], *rest):
         nodes = nodes.union(more)
@@ -156,4 +161,7 @@ def check_records(records: DataFrame, arity: int = ARITY, levels: int = LEVELS)
     nodes = save_table(nodes.drop("record"), f"{folder}/nodes")
     with _unbounded_recursion(spark):
         climbed = save_table(spark.sql(CLIMB, leaves=first, nodes=nodes, upper=_UPPER), f"{folder}/proofs")
-    return climbed.select("key", "leaf", "subroot", F.lit(root[0] if root else None).cast("string").alias("root"), "proof", "folded")
+    digests = {c: _text(F.col(c)).alias(c) for c in ("leaf", "subroot", "folded")}
+    return climbed.select(
+        "key", digests["leaf"], digests["subroot"], F.lit(root[0] if root else None).cast("string").alias("root"), "proof", digests["folded"]
+    )

@@ -46,7 +46,7 @@ def expected(rows: list[tuple], arity: int = 3) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("levels", [1, 2, 7])
+@pytest.mark.parametrize("levels", [1, 2, 9])
 def test_proofs_and_roots_equal_a_plain_tree(spark, levels):
     sizes = {None: 1, "": 2, "b": 3, "a": 40, "é": 10, "z": 4}
     rows = [(i, t, sha(f"{t}{i}"), sha(f"{t}{i}" if i % 3 else "altered")) for t, n in sizes.items() for i in range(n)]
