@@ -94,7 +94,7 @@ def write_token_files(
 
     ``folder`` is a URI or absolute path that all executors share.  Every document is
     followed by ``end_id``; a null text is empty.  Keys ascend, nulls first, and rows with
-    equal keys are ordered by text.  ``start`` counts the tokens of earlier files.  A task
+    equal keys are in a fixed order of their texts.  ``start`` counts the tokens of earlier files.  A task
     that runs twice writes new files, and only those of the run that counts are listed.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
@@ -131,7 +131,9 @@ def write_token_files(
             }])
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "text").withColumn("part", F.spark_partition_id().cast("long"))
+    # By text too, so that rows which share a key needn't share a file.
+    by_text = F.xxhash64("text")
+    ordered = rows.repartitionByRange("key", by_text).sortWithinPartitions("key", by_text, "text").withColumn("part", F.spark_partition_id().cast("long"))
     files = pin(ordered.mapInArrow(write, "part long, path string, documents_path string, n_tokens long"))
     # One row per file, so one task can add them up.
     before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
@@ -157,5 +159,6 @@ def read_token_files(files: DataFrame, key: str = "doc_id") -> DataFrame:
                         [key, "start", "n_tokens", "ids"],
                     )
 
-    spread = files.select("path", "documents_path", "start").repartition("path")
+    listed = files.select("path", "documents_path", "start")
+    spread = listed.repartition(max(listed.count(), 1), "path")  # a named number stays, so every file may get its own task
     return spread.mapInArrow(read, f"`{key}` long, start long, n_tokens long, ids binary")
