@@ -1,7 +1,8 @@
 """Toxicity of documents by maximum-scoring segments of token log-odds.
 
-Labelled documents give every token its log-odds between toxic and clean text, smoothed by
-a Dirichlet prior from the whole corpus and discounted by its uncertainty.  A linear scan
+Labelled documents give every word its log-odds between toxic and clean text, smoothed by
+a Dirichlet prior from the whole corpus and drawn towards zero by its uncertainty.  Rare words
+without evidence of their own share that of their stem.  A linear scan
 finds all maximal segments of a document's token scores.  How often clean text of the same
 length reaches such scores by chance follows an extreme-value law, fitted on clean
 documents; that tells which segments are significant and gives the document's score.
@@ -11,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -21,24 +24,36 @@ from pyspark.sql import functions as F
 from framewright.llm.components import pin
 from framewright.llm.labels import labelled_sample
 
-#: Letters of a word that make its token, so that inflected forms count together.
+#: First letters of a word that make its stem.
 STEM = 4
-#: What every token without evidence takes from a segment's score.
+#: What every word takes from a segment's score, besides its own log-odds.
 GAP_COST = 0.25
-#: Standard errors taken off a token's log-odds, and tokens that counts are smoothed with.
+#: Standard errors by which log-odds are drawn towards zero, and words that counts are smoothed with.
 CAUTION = 3.0
-PRIOR_TOKENS = 20_000
-#: Tokens kept in the model, those of the strongest evidence.
-MAX_TERMS = 20_000
+PRIOR_WORDS = 20_000
 #: A segment is significant if clean text has one as high with at most this chance.
 SIGNIFICANT = 0.05
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Scripts without spaces between words: Thai to Khmer, kana and ideographs.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_WORD = re.compile(rf"[^\W\d_{_UNSPACED}]+")
+_WORD_OR_PAIR = re.compile(rf"([^\W\d_{_UNSPACED}]+)|(?=([{_UNSPACED}]{{2}}))")
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+
+
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case; in scripts without spaces, every two neighbouring characters."""
+    text = (text or "").lower()
+    if not _ANY_UNSPACED.search(text):
+        return _WORD.findall(text)
+    return [word or pair for word, pair in _WORD_OR_PAIR.findall(text)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    terms: dict[str, float]
+    #: Log-odds of words, and of stems for all other words.
+    words: dict[str, float]
+    stems: dict[str, float]
     #: Clean text has ``rate * exp(-decay * s)`` segments of score ``s`` or more per word.
     rate: float
     decay: float
@@ -54,19 +69,13 @@ class ToxicityModel:
         return -math.log(-math.expm1(-math.exp(expected))) if expected > -30 else -expected
 
 
-def segments(scored: list[tuple[int, float]], gap_cost: float = GAP_COST) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments as ``(first, last, score)``, in linear time.
-
-    ``scored`` holds the positions with a positive score; all others cost ``gap_cost``.
-    """
+def segments(scores: Sequence[float]) -> list[tuple[int, int, float]]:
+    """All maximal scoring segments of a sequence as ``(first, last, score)``, in linear time."""
     # First and last position, the running totals before and after, and the nearest earlier entry that starts lower.
     found: list[tuple[int, int, float, float, int]] = []
-    total, at = 0.0, 0
-    for position, score in scored:
-        total -= gap_cost * (position - at)
-        at = position + 1
-        first, left, right = position, total, total + score
-        total = right
+    totals = list(accumulate(scores, initial=0.0))
+    for position in [i for i, score in enumerate(scores) if score > 0]:
+        first, left, right = position, totals[position], totals[position + 1]
         while True:
             lower = len(found) - 1
             while lower >= 0 and found[lower][2] >= left:
@@ -79,33 +88,59 @@ def segments(scored: list[tuple[int, float]], gap_cost: float = GAP_COST) -> lis
     return [(first, last, right - left) for first, last, left, right, _ in found]
 
 
-def _scan(text: str | None, terms: dict[str, float]) -> tuple[int, list[tuple[int, int, float]]]:
+def _scan(text: str | None, model: ToxicityModel) -> tuple[int, list[tuple[int, int, float]]]:
     """The number of words and the maximal segments of a text."""
-    stems = [w[:STEM] for w in _WORD.findall((text or "").lower())]
-    return len(stems), segments([(i, terms[s]) for i, s in enumerate(stems) if s in terms])
-
-
-def _weigh_terms(docs: DataFrame, sample: DataFrame, key: str, text: str) -> dict[str, float]:
-    """The cautious log-odds of the tokens that toxic documents use more than clean ones."""
-    # A document counts once for each of its tokens, so one that repeats a word is no stronger evidence.
-    words = F.regexp_extract_all(F.lower(text), F.lit(rf"(?<!\p{{L}})\p{{L}}{{1,{STEM}}}"), F.lit(0))
-    counts = pin(
-        docs.select(key, text).join(F.broadcast(sample), key, "left").select("label", F.explode(F.array_distinct(words)).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
-    )
-    total, toxic, clean = counts.agg(F.sum("n"), F.sum("toxic"), F.sum("clean")).first()
+    words, stems = words_of(text), model.stems
+    scores = [(stems.get(w[:STEM], 0.0) if weight is None else weight) - GAP_COST for w, weight in zip(words, map(model.words.get, words))]
+    return len(words), segments(scores)
+
+
+def _log_odds(counts: DataFrame, name: str) -> dict[str, float]:
+    """The log-odds of ``counts`` (``name, toxic, clean, prior``) that differ from zero by more than their uncertainty."""
+    toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return {}
-    prior = F.col("n") * (PRIOR_TOKENS / total)
 
-    def log_odds(count: str, of: int) -> Column:
-        return F.log((F.col(count) + prior) / (of + PRIOR_TOKENS - F.col(count) - prior))
+    def of(count: str, total: int) -> Column:
+        smoothed = F.col(count) + F.col("prior")
+        return F.log(smoothed / F.greatest(total + PRIOR_WORDS - smoothed, F.lit(1.0)))
+
+    error = CAUTION * F.sqrt(1 / (F.col("toxic") + F.col("prior")) + 1 / (F.col("clean") + F.col("prior")))
+    odds = of("toxic", toxic) - of("clean", clean)
+    weight = F.signum(odds) * (F.abs(odds) - error)
+    return {r[0]: r[1] for r in counts.where(F.abs(odds) > error).select(name, weight).collect()}
+
 
-    error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    weight = log_odds("toxic", toxic) - log_odds("clean", clean) - CAUTION * error
-    best = counts.select("term", weight.alias("weight")).where("weight > 0").orderBy(F.desc("weight"), "term").limit(MAX_TERMS)
-    return {r["term"]: r["weight"] for r in best.collect()}
+def _weigh(docs: DataFrame, sample: DataFrame, key: str, text: str) -> tuple[dict[str, float], dict[str, float]]:
+    """The log-odds of words, and those of stems over the words that have none of their own.
+
+    Both need several labelled documents each, so their number is bounded by the sample's size.
+    """
+    # A document counts once for each of its words, so one that repeats a word is no stronger evidence.
+    first_letters = F.regexp_extract_all(F.lower(text), F.lit(rf"(?<![\p{{L}}&&[^{_UNSPACED}]])[\p{{L}}&&[^{_UNSPACED}]]{{1,{STEM}}}"), F.lit(0))
+    pairs = F.regexp_extract_all(F.col(text), F.lit(rf"(?=([{_UNSPACED}]{{2}}))"), F.lit(1))
+    stems = pin(docs.select(F.explode(F.array_distinct(F.concat(first_letters, pairs))).alias("stem")).groupBy("stem").agg(F.count("*").alias("n")))
+    total = stems.agg(F.sum("n")).first()[0] or 1
+    labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(sample.withColumnRenamed(key, "key")), "key")
+
+    def counts(of: Callable[[str | None], set[str]], name: str) -> DataFrame:
+        @F.pandas_udf("array<string>")
+        def terms(texts: pd.Series) -> pd.Series:
+            return pd.Series([list(of(t)) for t in texts], dtype=object)
+
+        return labelled.select("label", F.explode(terms("text")).alias(name)).groupBy(name).agg(
+            F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+
+    # The corpus tells how common a stem is, and the labelled documents how its words share that.
+    words = pin(counts(lambda t: set(words_of(t)), "word").withColumn("stem", F.substring("word", 1, STEM)))
+    of_stem = words.groupBy("stem").agg(F.sum(F.col("toxic") + F.col("clean")).alias("known"))
+    share = (F.col("toxic") + F.col("clean")) / F.col("known")
+    prior = F.greatest(F.coalesce("n", F.lit(1)) * share * (PRIOR_WORDS / total), F.lit(1e-6))
+    own = _log_odds(words.join(of_stem, "stem").join(stems, "stem", "left").withColumn("prior", prior), "word")
+    shared = docs.sparkSession.sparkContext.broadcast(frozenset(own))
+    rest = counts(lambda t: {w[:STEM] for w in set(words_of(t)) - shared.value}, "stem")
+    prior = F.greatest(F.coalesce("n", F.lit(1)) * (PRIOR_WORDS / total), F.lit(1e-6))
+    return own, _log_odds(pin(rest.join(stems, "stem", "left").withColumn("prior", prior)), "stem")
 
 
 def _logistic(surprise: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[float, float]:
@@ -127,11 +162,11 @@ def _logistic(surprise: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tup
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text") -> ToxicityModel:
     """Learn from the labelled rows of ``docs``; the token prior counts all of ``docs``.
 
-    Without documents of both labels the model has no terms and finds nothing toxic.
+    Without documents of both labels the model has no words and finds nothing toxic.
     """
     sample = pin(labelled_sample(labels, label, key))
-    terms = _weigh_terms(docs, sample, key, text)
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    words, stems = _weigh(docs, sample, key, text)
+    shared = docs.sparkSession.sparkContext.broadcast(ToxicityModel(words, stems, 1.0, 1.0))
 
     @F.pandas_udf("n_words long, n_segments long, total double, best double")
     def scan(texts: pd.Series) -> pd.DataFrame:
@@ -146,7 +181,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
     known = pin(known)
     clean = known.where("label = 0").agg(F.sum("n_words"), F.sum("n_segments"), F.sum("total")).first()
     n_words, n_segments, score = (x or 0 for x in clean)
-    model = ToxicityModel(terms, max(n_segments, 1) / max(n_words, 1), n_segments / score if n_segments else 1.0)
+    model = ToxicityModel(words, stems, max(n_segments, 1) / max(n_words, 1), n_segments / score if n_segments else 1.0)
 
     @F.pandas_udf("double")
     def surprise(best: pd.Series, n_words: pd.Series) -> pd.Series:
@@ -154,7 +189,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
 
     # Rounded and capped, the surprises have at most 501 values.
     counts = known.groupBy(surprise("best", "n_words").alias("x")).agg(F.sum("label"), F.sum(1 - F.col("label"))).collect()
-    if not terms or not counts:
+    if not (words or stems) or not counts:
         return replace(model, intercept=-5.0)
     slope, intercept = _logistic(*np.array([tuple(r) for r in counts], dtype=float).T)
     return replace(model, slope=slope, intercept=intercept)
@@ -174,7 +209,7 @@ def score_toxicity(
     def score(texts: pd.Series) -> pd.DataFrame:
         m, rows, least = shared.value, [], -math.log(significant)
         for t in texts:
-            n_words, found = _scan(t, m.terms)
+            n_words, found = _scan(t, m)
             best = m.surprise(max((s for _, _, s in found), default=0.0), n_words)
             passages = [{"first": a, "last": b, "score": s} for a, b, s in found if m.surprise(s, n_words) >= least]
             rows.append((1 / (1 + math.exp(-m.slope * min(best, 50.0) - m.intercept)), passages))

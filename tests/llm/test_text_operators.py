@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 import zlib
 
 import numpy as np
@@ -193,6 +194,34 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert all("".join(spans.sentences(t)) == t for t in ODD_TEXTS if t)
 
 
+def test_removed_passages_equal_brute_force(spark):
+    draw = random.Random(21)
+    word = [f"{c}{i}" for c in ("w", "Ä", "é") for i in range(4000)]
+
+    def prose(n):
+        return " ".join(w + draw.choice(["", "", "", "", ",", ".", "!\n"]) for w in draw.sample(word, n))
+
+    shared = [prose(n) for n in (12, 18, 50, 55, 70, 120, 400)]
+    texts = [" ".join(x for _ in range(draw.randint(1, 4)) for x in (prose(draw.randint(0, 40)), draw.choice(shared))) for _ in range(60)]
+    got = {r.doc_id: r.text.split() for r in spans.remove_repeats(_docs(spark, texts)).collect()}
+
+    def windows(words, n):
+        return [tuple(w.lower() for w in words[i : i + n]) for i in range(len(words) - n + 1)]
+
+    seen, left = set(), Counter()
+    for i, text in enumerate(texts):
+        words, covered = text.split(), set()
+        for at, window in enumerate(windows(words, 20)):
+            if window in seen:
+                covered.update(range(at, at + 20))
+            seen.add(window)
+        # Only words inside twenty that occurred before may go, and the rest keeps its order.
+        rest = iter(got[i])
+        assert all(w in rest for at, w in enumerate(words) if at not in covered)
+        left.update(windows(got[i], 50))
+    assert max(left.values()) == 1
+
+
 def test_repeated_rows_and_shared_keys_keep_their_passages(spark):
     one, two, three = ("".join(f"Sentence {n} of passage {p} has exactly nine words. " for n in range(4)) for p in "abc")
     rows = [(1, one), (1, one), (2, two), (2, f"{three}Then. {one}"), (None, two), (None, f"{three}Last words."), (None, "Unlike any other. " * 2)]
@@ -215,7 +244,7 @@ def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
     # However the stretch lies in its text, fifty words are enough.
     for start in range(40):
         stretch = " ".join(shared.split()[start : start + 50])
-        one, two = ({h for h, _, _ in spans.passages(f"{a} {stretch} {b}", spans._Units(), 2, 20, 50)} for a, b in (own[:2], own[2:]))
+        one, two = (set(spans.hash_runs([f"{a} {stretch} {b}"]).hash.tolist()) for a, b in (own[:2], own[2:]))
         assert one & two
 
 
@@ -250,9 +279,8 @@ def test_maximal_segments_equal_the_recursive_definition():
 
     draw = random.Random(6)
     for _ in range(60):
-        scored = [(i, draw.randint(1, 900) / 100) for i in range(24) if draw.random() < 0.3]
-        scores = [dict(scored).get(i, -1.37) for i in range(24)]
-        assert [(a, b) for a, b, _ in toxicity.segments(scored, 1.37)] == recursive(scores)
+        scores = [draw.randint(1, 900) / 100 if draw.random() < 0.3 else -draw.randint(50, 400) / 137 for _ in range(24)]
+        assert [(a, b) for a, b, _ in toxicity.segments(scores)] == recursive(scores)
 
 
 def test_classifiers_on_held_out_documents(spark, mid_dir):
@@ -261,8 +289,21 @@ def test_classifiers_on_held_out_documents(spark, mid_dir):
     held_out = {r.doc_id: r for r in labels.collect() if zlib.crc32(str(r.doc_id).encode()) % 5 == 0}
     good = {r.doc_id: r.quality for r in quality.score_quality(docs, quality.fit_quality(docs, train)).collect()}
     assert np.mean([(good[i] >= 0.3) == bool(r.quality) for i, r in held_out.items()]) > 0.95
-    toxic = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, train)).collect()}
+    model = toxicity.fit_toxicity(docs, train)
+    toxic = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, model).collect()}
     assert np.mean([(toxic[i] >= 0.3) == bool(r.toxic) for i, r in held_out.items()]) > 0.9
+    # Everyday words that begin like insults.
+    everyday = [
+        "Follow the path behind the museum and the pathway along the river to the pathology lab.",
+        "Losing the match was worth the worry; the path to the final is long and we lose nothing.",
+        "Der Wortlaut und der Wortschatz: ein Wort gibt das andere.",
+        "The committee met on Tuesday to discuss the budget for the new library.",
+    ]
+    assert max(r.toxicity for r in toxicity.score_toxicity(_docs(spark, everyday), model).collect()) < 0.3
+
+
+def test_words_of_scripts_without_spaces_overlap():
+    assert toxicity.words_of("Ein Wort, 你好世界 x2") == ["ein", "wort", "你好", "好世", "世界", "x"]
 
 
 def test_classifiers_without_labels(spark):
