@@ -19,33 +19,42 @@ from framewright.session import checkpoint_root, read_table, save_table
 MAX_TOXICITY = 0.3
 
 
+def _as_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``row`` beside its text, so that no name of a column can clash with those of a stage."""
+    return docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents with significant toxic passages, as learned from the labelled ones."""
+    """Reject documents with significant toxic passages, as learned from the labelled ones; empty texts stay."""
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model, keep=tuple(docs.columns))
-    return scored.where(F.col("toxicity") < MAX_TOXICITY).select(*docs.columns)
+    scored = toxicity.score_toxicity(_as_rows(docs), model, keep=("row",))
+    return scored.where(F.col("toxicity") < MAX_TOXICITY).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of every group of near duplicates, one with the smallest id; rows without an id come last."""
+    """Keep one row of every group of near duplicates, one with the smallest id; rows without an id come last.
+
+    All texts without words, null included, are one group.
+    """
     # Ids may repeat or be missing, so every row gets a number, stored so that it stays the same.
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = _as_rows(docs).withColumn("number", F.monotonically_increasing_id())
     numbered = save_table(numbered, f"{checkpoint_root(spark)}/numbered-documents-{uuid4().hex}")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    groups = simhash.near_duplicates(numbered.withColumn("_place", place), shingle_words=3, max_distance=2, key="_place")
-    kept = groups.where(F.col("_place").eqNullSafe(F.col("component_id"))).select("_place._row")
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "number")
+    groups = simhash.near_duplicates(numbered.withColumn("place", place), shingle_words=3, max_distance=2, key="place")
+    kept = groups.where(F.col("place").eqNullSafe(F.col("component_id"))).select("place.number")
+    return numbered.join(kept, "number", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has."""
-    return spans.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = spans.remove_repeats(docs)
+    return cut.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject documents that hold ten consecutive words of a benchmark item."""
-    found = decontaminate.find_passages(docs, read_table(spark, data_dir, "benchmark"), keep=tuple(docs.columns))
-    return found.where(F.size("hits") == 0).select(*docs.columns)
+    found = decontaminate.find_passages(_as_rows(docs), read_table(spark, data_dir, "benchmark"), keep=("row",))
+    return found.where(F.size("hits") == 0).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
