@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewright.llm import (
-    bpe, decontaminate, fill_in_middle, merkle, quality, sharding, simhash, spans, token_files, topk, toxicity, wordpiece,
+    bpe, chat, decontaminate, fill_in_middle, merkle, quality, sharding, simhash, spans, token_files, topk, toxicity, wordpiece,
 )
 from framewright.session import checkpoint_root, read_table
 
@@ -145,3 +145,17 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(documents, shards=8, links=["same_text"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """Format ``conv_id, turn, role, text`` as training text, and read turns and learned text back from the output."""
+    messages = turns.select("conv_id", "turn", "role", chat.text_parts(F.col("text")).alias("parts"))
+    whole = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chat.read_chats(chat.format_chats(messages)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(whole, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
