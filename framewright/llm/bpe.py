@@ -3,10 +3,12 @@
 A corpus repeats its words, so running the merges once per distinct word is much less
 work than running them once per occurrence.  Documents are dealt into blocks of bounded
 size.  Each block lists its distinct words in a fixed order; the lists of all blocks meet
-by word, where every distinct word of the corpus is encoded once; the ids return to the
-block and are matched with its words by their position in the list.  A very common word
-costs one entry per block, and a row that is repeated very often one per batch of input,
-so no key is hot.
+by word, where every distinct word is encoded once; the ids return to the block and are
+matched with its words by their position in the list.  A very common word costs one entry
+per block, and a row that is repeated very often one per batch of input, so no key is hot.
+
+A block has a bounded number of lists, so that they grow in proportion to the corpus.  For
+the same reason a corpus of more than 32 GB has a table of distinct words for every 32 GB.
 """
 
 from __future__ import annotations
@@ -28,30 +30,33 @@ from framewright.llm.tokenizer import encode_words, load_tokenizer, share_tokeni
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 8 << 20
+#: Most word lists of a block, and blocks that share a table of distinct words.
+LISTS = 256
+TABLE_BLOCKS = 4096
 #: Rows decoded at a time.
 DECODED_ROWS = 512
 
 
-def _word_lists(texts: Iterable[bytes], slots: int) -> dict[int, list[bytes]]:
-    """The distinct words, dealt to at most ``slots`` sorted lists by a hash of the word."""
+def _word_lists(texts: Iterable[bytes], count: int) -> dict[int, list[bytes]]:
+    """The distinct words, dealt to at most ``count`` sorted lists by a hash of the word."""
     distinct: set[bytes] = set()
     for text in texts:
         distinct.update(text.split())
     lists: defaultdict[int, list[bytes]] = defaultdict(list)
     for word in sorted(distinct):
-        lists[zlib.crc32(word) % slots].append(word)
+        lists[zlib.crc32(word) % count].append(word)
     return lists
 
 
-def pack_rows(docs: DataFrame, keep: tuple[str, ...], text: str, slots: int) -> DataFrame:
-    """``block, row, text, copies``: rows dealt into ``slots`` blocks, with compressed texts.
+def pack_rows(docs: DataFrame, keep: tuple[str, ...], text: str, blocks: int) -> DataFrame:
+    """``block, row, text, copies``: rows dealt into ``blocks`` blocks, with compressed texts.
 
     Equal rows of a batch become one with their number, so a block stays small if one row
     makes up much of the table.  The block depends on the row alone and is the same on a retry.
     """
     digest = F.xxhash64(*keep, text)
     rows = docs.select(
-        F.pmod(digest, F.lit(slots)).cast("int").alias("block"),
+        F.pmod(digest, F.lit(blocks)).cast("int").alias("block"),
         F.struct(*keep).alias("row"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
         digest.alias("digest"),
@@ -80,7 +85,7 @@ def pack_rows(docs: DataFrame, keep: tuple[str, ...], text: str, slots: int) ->
 
 def encode(
     docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = ("doc_id",), text: str = "text",
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = BLOCK_BYTES, most_lists: int = LISTS, table_blocks: int = TABLE_BLOCKS,
 ) -> DataFrame:
     """The columns ``keep`` and ``ids``, the token ids of the whole ``text``, for every row.
 
@@ -91,40 +96,44 @@ def encode(
     if "ids" in keep:
         raise ValueError("the column name ids is taken by the result")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    slots = 1 + total // block_bytes
+    blocks = 1 + total // block_bytes
+    count = min(blocks, most_lists)
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    packed = pack_rows(docs, keep, text, slots)
+    packed = pack_rows(docs, keep, text, blocks)
     row_type = packed.schema["row"].dataType.simpleString()
-    packed = packed.repartition(slots, "block")
+    packed = packed.repartition(blocks, "block")
 
     def texts_of(block: pa.Table) -> Iterator[bytes]:
         expand = zstandard.ZstdDecompressor().decompress
         return (expand(t.as_py()) for t in block.column("text"))
 
     def list_words(block: pa.Table) -> pa.Table:
-        lists = _word_lists(texts_of(block), slots)
+        lists, number = _word_lists(texts_of(block), count), block.column("block")[0].as_py()
         squeeze = zstandard.ZstdCompressor().compress
         return pa.table({
+            "table": pa.array([number // table_blocks] * len(lists), pa.int32()),
             "slot": pa.array(lists.keys(), pa.int32()),
-            "block": pa.array([block.column("block")[0].as_py()] * len(lists), pa.int32()),
+            "block": pa.array([number] * len(lists), pa.int32()),
             "words": pa.array([squeeze(b" ".join(words)) for words in lists.values()], pa.binary()),
         })
 
     def encode_once(lists: pa.Table) -> pa.Table:
         expand, squeeze = zstandard.ZstdDecompressor().decompress, zstandard.ZstdCompressor().compress
-        split = [expand(words.as_py()).split() for words in lists.column("words")]
-        ids = encode_words(load_tokenizer(tokenizer.value), {w for words in split for w in words})
-        coded = [[ids[w] for w in words] for words in split]
+        model, known, sizes, ids = load_tokenizer(tokenizer.value), {}, [], []
+        for words in lists.column("words"):  # one list at a time, so that only distinct words stay in memory
+            split = expand(words.as_py()).split()
+            encode_words(model, (w for w in split if w not in known), known)
+            coded = [known[w] for w in split]
+            sizes.append(squeeze(np.array([len(c) for c in coded], "<u4").tobytes()))
+            ids.append(squeeze(b"".join(coded)))
         return pa.table({
-            "block": lists.column("block"),
-            "slot": lists.column("slot"),
-            "sizes": pa.array([squeeze(np.array([len(c) for c in cs], "<u4").tobytes()) for cs in coded], pa.binary()),
-            "ids": pa.array([squeeze(b"".join(cs)) for cs in coded], pa.binary()),
+            "block": lists.column("block"), "slot": lists.column("slot"),
+            "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary()),
         })
 
     def join_by_position(block: pa.Table, coded: pa.Table) -> pa.Table:
         expand = zstandard.ZstdDecompressor().decompress
-        lists, ids = _word_lists(texts_of(block), slots), {}
+        lists, ids = _word_lists(texts_of(block), count), {}
         for slot, sizes, packed in zip(*(coded.column(c).to_pylist() for c in ("slot", "sizes", "ids"))):
             ends = np.cumsum(np.frombuffer(expand(sizes), "<u4"), dtype=np.int64).tolist()
             packed = expand(packed)
@@ -134,8 +143,8 @@ def encode(
         values = pa.array(np.frombuffer(b"".join(texts), "<i4"))
         return pa.table({"row": block.column("row"), "copies": block.column("copies"), "ids": pa.ListArray.from_arrays(offsets, values)})
 
-    words = packed.groupBy("block").applyInArrow(list_words, "slot int, block int, words binary")
-    coded = words.groupBy("slot").applyInArrow(encode_once, "block int, slot int, sizes binary, ids binary")
+    words = packed.groupBy("block").applyInArrow(list_words, "table int, slot int, block int, words binary")
+    coded = words.groupBy("table", "slot").applyInArrow(encode_once, "block int, slot int, sizes binary, ids binary")
     joined = packed.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(
         join_by_position, f"row {row_type}, copies int, ids array<int>"
     )
