@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
+from functools import cached_property
 
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes of benchmark text searched for in one pass over the documents.
-PATTERN_BYTES = 8 << 20
+from framewright.llm.components import pin
+
+#: Bytes of benchmark text searched for in one job.  A task's search tables take some hundred times as much memory.
+PATTERN_BYTES = 1 << 20
 
 _KEPT = (string.ascii_letters + string.digits).encode()
 _TO_WORDS = bytes(ord(chr(b).lower()) if b in _KEPT else b if b > 127 else 32 for b in range(256))
@@ -70,6 +73,18 @@ def searches(items: list[tuple[int | None, str | None]], window_words: int) -> l
     return [WindowSearch(dict(windows)) for _, windows in sorted(by_length.items())]
 
 
+class Patterns:
+    """A part of the benchmark, sent as text; each Python worker builds the search tables when it first needs them."""
+
+    def __init__(self, items: list[tuple[int | None, str | None]], window_words: int):
+        self.items = items
+        self.window_words = window_words
+
+    @cached_property
+    def searches(self) -> list[WindowSearch]:
+        return searches(self.items, self.window_words)
+
+
 def _search(patterns: Broadcast):
     """A column function that finds the broadcast windows in whole texts."""
 
@@ -78,7 +93,7 @@ def _search(patterns: Broadcast):
         rows = []
         for text in texts:
             words, hits, items = words_of(text), set(), set()
-            for one in patterns.value:
+            for one in patterns.value.searches:
                 for start, window in one.find(words):
                     hits.update(range(start, start + one.length))
                     items |= one.windows[window]
@@ -97,20 +112,29 @@ def find_passages(
     ``hits`` lists the positions of the document's words that lie inside an occurrence of
     any window of ``benchmark``, and ``items`` the ids of the items those windows come from,
     each once.  A null text has no words; a null item id is never listed, but its words are
-    hits.  A benchmark of more than ``pattern_bytes`` is searched for in several passes,
-    each with a bounded part of it.
+    hits.  A benchmark of more than ``pattern_bytes`` is searched for part by part, each in a
+    job of its own that stores its finds, so memory doesn't grow with the benchmark.
     """
     spark = docs.sparkSession
     total = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    passes = 1 + total // pattern_bytes
-    part = F.pmod(F.xxhash64(item, item_text), F.lit(passes))
-    found = []
-    for number in range(passes):
+    parts = 1 + total // pattern_bytes
+    part = F.pmod(F.xxhash64(item, item_text), F.lit(parts))
+
+    def search(number: int):
         items = [tuple(r) for r in benchmark.where(part == number).select(item, item_text).distinct().collect()]
-        patterns = spark.sparkContext.broadcast(searches(items, window_words))
-        found.append(_search(patterns)(text).alias(f"_pass_{number}"))
-    of_pass = [F.col(f"_pass_{number}") for number in range(passes)]
-    return docs.select(*keep, *found).select(
-        *keep, of_pass[0]["n_words"].alias("n_words"),
-        *(F.array_distinct(F.flatten(F.array(*[p[c] for p in of_pass]))).alias(c) for c in ("hits", "items")),
+        return _search(spark.sparkContext.broadcast(Patterns(items, window_words)))
+
+    if parts == 1:
+        return docs.select(*keep, search(0)(text).alias("_found")).select(*keep, "_found.*")
+    # Rows are stored with a number, by which the finds of all parts come together.
+    rows = pin(docs.select(F.struct(*keep).alias("row"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("number")))
+    first = pin(rows.select("row", "number", search(0)("text").alias("found")))
+    finds = first.select("number", "found.hits", "found.items")
+    for number in range(1, parts):
+        found = rows.select("number", search(number)("text").alias("found")).select("number", "found.hits", "found.items")
+        finds = finds.union(pin(found.where(F.size("hits") > 0)))
+    merged = finds.where(F.size("hits") > 0).groupBy("number").agg(
+        *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items"))
     )
+    none = (F.coalesce(c, F.array().cast(kind)).alias(c) for c, kind in (("hits", "array<int>"), ("items", "array<bigint>")))
+    return first.select("row", "number", "found.n_words").join(merged, "number", "left").select("row.*", "n_words", *none)

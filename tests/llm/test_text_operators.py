@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from framewright.llm import bpe, chat, decontaminate, quality, simhash, spans, token_files, topk, toxicity, wordpiece
+from framewright.llm.tokenizer import WordEncoder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -35,8 +36,9 @@ def tokenizer():
     return Tokenizer.from_file(TOKENIZER)
 
 
-def test_encoding_equals_the_library(spark, tokenizer):
-    got = bpe.decode(bpe.encode(_docs(spark, ODD_TEXTS), TOKENIZER, block_bytes=20_000), TOKENIZER).collect()
+@pytest.mark.parametrize("sizes", [{}, {"most_lists": 2, "table_blocks": 2}])
+def test_encoding_equals_the_library(spark, tokenizer, sizes):
+    got = bpe.decode(bpe.encode(_docs(spark, ODD_TEXTS), TOKENIZER, block_bytes=20_000, **sizes), TOKENIZER).collect()
     assert len(got) == len(ODD_TEXTS)
     for row in got:
         ids = tokenizer.encode(ODD_TEXTS[row.doc_id] or "", add_special_tokens=False).ids
@@ -45,6 +47,20 @@ def test_encoding_equals_the_library(spark, tokenizer):
     assert bpe.encode(_docs(spark, ODD_TEXTS).limit(0), TOKENIZER).count() == 0
 
 
+def test_words_encoded_one_by_one_equal_the_library(tokenizer):
+    draw = random.Random(5)
+    parts = [
+        "a", "Bc", "the", "don't", "'s", "'S", "'re", "<|endoftext|>", "<|EndOfText|>", "|>", "<|", "<", ".", ",", "&", "%", "[", "]", '"', "_",
+        "é", "É", "e\u0301", "\u0327c", "ß", "İ", "ſ", "ŉ", "ǅ", "ﬁ", "Σ", "ª", "1", "23", "²", "中", "각", "ᄀ", "ᅡ", "😀", "\u200d", "\u00a0",
+        " ", "\n", "\x00", "\x1c",
+    ]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
+    with open(TOKENIZER, encoding="utf-8") as f:
+        packed = WordEncoder(f.read()).encode(texts)
+    for text, ids in zip(texts, packed):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_row_repeated_very_often_is_encoded_in_small_blocks(spark, tokenizer):
     rows = [(7, "the same row again")] * 5000 + [(None, "the same row again")] * 3 + [(8, None)] * 2 + [(9, "another")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
@@ -248,7 +264,7 @@ def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
         assert one & two
 
 
-@pytest.mark.parametrize("pattern_bytes", [1 << 20, 200])
+@pytest.mark.parametrize("pattern_bytes", [1 << 20, 120])
 def test_benchmark_passages_equal_brute_force(spark, pattern_bytes):
     draw = random.Random(4)
     words = ["Aa", "b1", "é", "d", "e"]
@@ -266,7 +282,7 @@ def test_benchmark_passages_equal_brute_force(spark, pattern_bytes):
                 if tuple(w[k : k + size]) in windows:
                     hits.update(range(k, k + size))
                     found.add(number)
-        assert (row.n_words, sorted(row.hits), sorted(row.items)) == (len(w), sorted(hits), sorted(found))
+        assert (row.n_words, row.hits, row.items) == (len(w), sorted(hits), sorted(found))
 
 
 def test_maximal_segments_equal_the_recursive_definition():
