@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewright.llm import bpe, decontaminate, simhash, spans, toxicity
-from framewright.session import checkpoint_root, read_table, save_table
+from framewright.session import checkpoint_root, read_table
 
 #: Documents with this toxicity or more are rejected.
 MAX_TOXICITY = 0.3
@@ -36,13 +36,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     All texts without words, null included, are one group.
     """
-    # Ids may repeat or be missing, so every row gets a number, stored so that it stays the same.
-    numbered = _as_rows(docs).withColumn("number", F.monotonically_increasing_id())
-    numbered = save_table(numbered, f"{checkpoint_root(spark)}/numbered-documents-{uuid4().hex}")
-    place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "number")
-    groups = simhash.near_duplicates(numbered.withColumn("place", place), shingle_words=3, max_distance=2, key="place")
-    kept = groups.where(F.col("place").eqNullSafe(F.col("component_id"))).select("place.number")
-    return numbered.join(kept, "number", "left_semi").select("row.*")
+    # Ids may repeat or be missing, so the text tells rows apart; rows equal in both are copies, of which one stays.
+    place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), F.xxhash64("text").alias("content"))
+    placed = _as_rows(docs).withColumn("place", place)
+    groups = simhash.near_duplicates(placed, shingle_words=3, max_distance=2, key="place")
+    kept = groups.where(F.col("place").eqNullSafe(F.col("component_id"))).select("place")
+    return placed.select("place", "row").join(kept, "place", "left_semi").dropDuplicates(["place"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
