@@ -113,6 +113,14 @@ def test_top_k_of_repeated_queries_and_empty_vectors(spark):
     assert {(r.vec_id, r.score) for r in topk.top_k(copies, copies.where("vec_id = 2"), candidate_block=50).collect()} == {(1, 3)}
 
 
+def test_top_k_hands_over_one_pair_of_narrow_blocks_at_a_time(spark):
+    df = spark.createDataFrame([(i, [i, -i]) for i in range(100)], "vec_id long, vector array<long>")
+    plan = topk.top_k(df, df, candidate_block=10, query_block=10)._jdf.queryExecution().executedPlan().toString()
+    # Rows that hold whole blocks must not gather in one Arrow batch, which has room for 2 GB.
+    assert "FlatMapCoGroupsInArrow" in plan and "MapInArrow" not in plan.replace("FlatMap", "")
+    assert len(topk._packed(np.array([-128, 127]))) == 2 and len(topk._packed(np.array([-128, 2**40]))) == 16
+
+
 def _components(prints: dict[int, int], distance: int) -> dict[int, int]:
     root = {i: i for i in prints}
     changed = True
