@@ -18,17 +18,13 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from uuid import uuid4
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from framewright.llm.components import pin
-from framewright.session import checkpoint_root, save_table
-
 #: Fewest sentences and words in a run.
 MIN_SENTENCES = 2
 MIN_WORDS = 20
@@ -36,7 +32,7 @@ MIN_WORDS = 20
 LONG_SENTENCE = 14
 CUT_WORDS = 14
 #: Characters hashed together, unless one text has more.
-HASHED_CHARS = 1 << 19
+HASHED_CHARS = 1 << 17
 
 _ENDS = re.compile(r"[.!?]\s+|[。！？\n]\s*")
 _BASE = 0x9E3779B97F4A7C15
@@ -237,14 +233,12 @@ def remove_repeats(
             found += [np.unique(runs.hash[a:b]) for a, b in zip(ends, ends[1:])]
         return pd.Series(found, dtype=object)
 
-    runs = docs.select("place", "document", hashed("text").alias("hashes"))
-    runs = save_table(runs, f"{checkpoint_root(docs.sparkSession)}/sentence-runs-{uuid4().hex}")
-    runs = runs.select("place", "document", F.explode("hashes").alias("hash"))
-    repeated = runs.groupBy("hash").agg(F.min_by("document", "place").alias("keeper"), F.count("*").alias("n"))
-    repeated = pin(repeated.where("n > 1").drop("n"))
+    # Each run is moved once: beside the others like it, it sees the document that keeps its copy.
+    runs = docs.select("place", "document", F.explode(hashed("text")).alias("hash"))
+    keeper = F.first("document").over(Window.partitionBy("hash").orderBy("place", "document"))
     # A set, as copies of a row bring the same runs again.
     later = (
-        runs.select("document", "hash").join(repeated, "hash").where("document != keeper")
+        runs.select("document", "hash", keeper.alias("keeper")).where("document != keeper")
         .groupBy("document").agg(F.collect_set("hash").alias("hashes"))
     )
 

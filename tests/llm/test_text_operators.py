@@ -121,6 +121,15 @@ def test_top_k_hands_over_one_pair_of_narrow_blocks_at_a_time(spark):
     assert len(topk._packed(np.array([-128, 127]))) == 2 and len(topk._packed(np.array([-128, 2**40]))) == 16
 
 
+def test_remove_repeats_moves_and_hashes_every_run_once(spark):
+    passage = " ".join(f"word{i} of a sentence made up for this test number {i}." for i in range(8))
+    docs = _docs(spark, [passage, f"New start. {passage}", None])
+    cut = spans.remove_repeats(docs)
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(hash#") == 1 and plan.count("hashed(") >= 1 and "Scan parquet" not in plan
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: passage, 1: "New start. ", 2: None}
+
+
 def _components(prints: dict[int, int], distance: int) -> dict[int, int]:
     root = {i: i for i in prints}
     changed = True
