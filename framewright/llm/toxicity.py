op8_score_toxicity: match letters without an intersected character class

Symptom: Scoring toxicity took 919 task seconds a GB, with 627 CPU seconds in the JVM.
Evidence: Over 0.51 GB, the stage that counts stems in all documents took 282 of about 470 task seconds. Its pattern tests every letter against [\p{L}&&[^...]]; on a quarter of a 0.17 GB text column that took 5.3 core seconds with one thread, but 21.7 with four threads in one JVM.
Fix: The pattern tests for a letter first and for the excluded scripts after it, without && and ^. It finds the same stems.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 908 -> 614 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6035 -> 3404 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 30.21 -> 30.21 GB, longest task 98 -> 38 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 438 -> 356 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -39,6 +39,8 @@ _UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\
 _WORD = re.compile(rf"[^\W\d_{_UNSPACED}]+")
 _WORD_OR_PAIR = re.compile(rf"([^\W\d_{_UNSPACED}]+)|(?=([{_UNSPACED}]{{2}}))")
 _ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+# A letter of another script, for Spark's expressions.  Threads that match a class with && and ^ slow each other down in Java; this has none.
+_LETTER = rf"\p{{L}}(?<![{_UNSPACED}])"
 
 
 def words_of(text: str | None) -> list[str]:
@@ -49,6 +51,13 @@ def words_of(text: str | None) -> list[str]:
     return [word or pair for word, pair in _WORD_OR_PAIR.findall(text)]
 
 
+def stems_of(text: str) -> Column:
+    """The different stems in the column ``text``: the first letters of words, or pairs in scripts without spaces."""
+    first_letters = F.regexp_extract_all(F.lower(text), F.lit(rf"(?<!{_LETTER})(?:{_LETTER}){{1,{STEM}}}"), F.lit(0))
+    pairs = F.regexp_extract_all(F.col(text), F.lit(rf"(?=([{_UNSPACED}]{{2}}))"), F.lit(1))
+    return F.array_distinct(F.concat(first_letters, pairs))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     #: Log-odds of words, and of stems for all other words.
@@ -117,9 +126,7 @@ def _weigh(docs: DataFrame, sample: DataFrame, key: str, text: str) -> tuple[dic
     Both need several labelled documents each, so their number is bounded by the sample's size.
     """
     # A document counts once for each of its words, so one that repeats a word is no stronger evidence.
-    first_letters = F.regexp_extract_all(F.lower(text), F.lit(rf"(?<![\p{{L}}&&[^{_UNSPACED}]])[\p{{L}}&&[^{_UNSPACED}]]{{1,{STEM}}}"), F.lit(0))
-    pairs = F.regexp_extract_all(F.col(text), F.lit(rf"(?=([{_UNSPACED}]{{2}}))"), F.lit(1))
-    stems = pin(docs.select(F.explode(F.array_distinct(F.concat(first_letters, pairs))).alias("stem")).groupBy("stem").agg(F.count("*").alias("n")))
+    stems = pin(docs.select(F.explode(stems_of(text)).alias("stem")).groupBy("stem").agg(F.count("*").alias("n")))
     total = stems.agg(F.sum("n")).first()[0] or 1
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(sample.withColumnRenamed(key, "key")), "key")
 

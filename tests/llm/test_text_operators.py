@@ -339,6 +339,19 @@ def test_words_of_scripts_without_spaces_overlap():
     assert toxicity.words_of("Ein Wort, 你好世界 x2") == ["ein", "wort", "你好", "好世", "世界", "x"]
 
 
+def test_stems_are_the_first_letters_of_words_and_pairs(spark):
+    expected = {
+        None: None, "": [], "12 _ ...": [], "Reading reads ready": ["read"], "L'été, ÉTÉS x2y": ["l", "x", "y", "été", "étés"],
+        "Ein Wort,你好世界hello": ["ein", "hell", "wort", "世界", "你好", "好世"], "abcde你f": ["abcd", "f"], "ไทย ab": ["ab", "ทย", "ไท"],
+        "\U0001d4ef\U0001d4fb\U0001d4ee \U0001f600abcdef": ["abcd", "\U0001d4ef\U0001d4fb\U0001d4ee"],
+    }
+    docs = _docs(spark, list(expected))
+    got = {r.text: r.stems for r in docs.select("text", F.array_sort(toxicity.stems_of("text")).alias("stems")).collect()}
+    assert got == expected
+    # Threads that match a class with an intersection slow each other down.
+    assert "&&" not in docs.select(toxicity.stems_of("text"))._jdf.queryExecution().toString()
+
+
 def test_classifiers_without_labels(spark):
     docs = _docs(spark, ODD_TEXTS)
     none = spark.createDataFrame([(1, None, None)], "doc_id long, quality int, toxic int")
