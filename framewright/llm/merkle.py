op11_check_documents: climb to the root once for each page of the manifest

Symptom: From 0.10 to 0.51 GB of documents, shuffled data grew from 56 to 372 MB written and from 181 to 1,098 MB read, a power of 1.17 of the input.
Evidence: The recursive query carried every record with its whole proof, and each of its steps shuffles all rows. A tree that outgrows a page adds a step, and so one more shuffle of all records.
Fix: The recursive query now climbs from the tops of pages only, and each record joins the siblings that were found for its page. Proofs come from the stored manifest and are no longer stored themselves.
Effect: at 0.6 GB of input CPU 314 -> 277 s, shuffle 0.55 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 997 -> 752 s, shuffle 8.60 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 6.74 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 251 -> 272 s, shuffle 0.45 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -4,8 +4,9 @@ The records of a tree are its leaves, in the order of their keys; every few cons
 are hashed into one until one is left, and the last nodes of all trees make up one more tree
 in the same way.  Levels are built a stride at a time, so a shuffle serves several levels and a
 page holds a bounded number of nodes.  Each stored node is linked to the node at the top of its
-page and knows the siblings on the way.  A recursive query follows these links for every leaf,
-appends the siblings and folds the digest of the record at hand up to the root.
+page and knows the siblings on the way.  All leaves of a page share the way from its top to the
+root, so a recursive query follows the links once for each page and appends the siblings.  The
+digest of the record at hand is folded along both parts of the way up to the root.
 """
 
 from __future__ import annotations
@@ -117,20 +118,28 @@ def _unbounded_recursion(spark: SparkSession) -> Iterator[None]:
 
 
 CLIMB = """
-WITH RECURSIVE climb(key, leaf, subroot, step, node, folded, proof) AS (
-  SELECT record.key, digest, CAST(NULL AS BINARY), next_step, parent,
-         aggregate(path, record.claimed, (d, s) -> unhex(sha2(lower(hex(concat(s.before, d, s.after))), 256))),
-         aggregate(path, X'', (p, s) -> concat(p, s.before, s.after))
-  FROM {leaves}
+WITH RECURSIVE climb(first_step, first_node, subroot, step, node, path) AS (
+  SELECT step, node, CASE WHEN step = {upper} THEN digest END, next_step, parent, path FROM {nodes} WHERE step <= {upper}
   UNION ALL
-  SELECT c.key, c.leaf, CASE WHEN n.step = {upper} THEN n.digest ELSE c.subroot END, n.next_step, n.parent,
-         aggregate(n.path, c.folded, (d, s) -> unhex(sha2(lower(hex(concat(s.before, d, s.after))), 256))),
-         aggregate(n.path, c.proof, (p, s) -> concat(p, s.before, s.after))
+  SELECT c.first_step, c.first_node, CASE WHEN n.step = {upper} THEN n.digest ELSE c.subroot END, n.next_step, n.parent, concat(c.path, n.path)
   FROM climb c JOIN {nodes} n ON c.step = n.step AND c.node = n.node
 )
-SELECT key, leaf, subroot, proof, folded FROM climb WHERE step IS NULL
+SELECT first_step, first_node, subroot, path FROM climb WHERE step IS NULL
 """
 
+FOLD = """
+SELECT record.key, digest AS leaf, subroot,
+       aggregate(concat(l.path, w.path), X'', (p, s) -> concat(p, s.before, s.after)) AS proof,
+       aggregate(concat(l.path, w.path), record.claimed, (d, s) -> unhex(sha2(lower(hex(concat(s.before, d, s.after))), 256))) AS folded
+FROM {leaves} l JOIN {ways} w ON l.next_step = w.first_step AND l.parent = w.first_node
+"""
+
+
+def ways_to_root(nodes: DataFrame, path: str) -> DataFrame:
+    """``first_step, first_node, subroot, path``: all siblings between a node of a record tree and the root.  Saved at ``path``."""
+    with _unbounded_recursion(nodes.sparkSession):
+        return save_table(nodes.sparkSession.sql(CLIMB, nodes=nodes, upper=_UPPER), path)
+
 
 def check_records(records: DataFrame, arity: int = ARITY, levels: int = LEVELS) -> DataFrame:
     """Build the manifest of ``records`` and check each one against it: ``key, leaf, subroot, root, proof, folded``.
@@ -159,8 +168,9 @@ def check_records(records: DataFrame, arity: int = ARITY, levels: int = LEVELS)
     folder = f"{checkpoint_root(spark)}/manifest-{uuid4().hex}"
     first = save_table(first, f"{folder}/leaves")
     nodes = save_table(nodes.drop("record"), f"{folder}/nodes")
-    with _unbounded_recursion(spark):
-        climbed = save_table(spark.sql(CLIMB, leaves=first, nodes=nodes, upper=_UPPER), f"{folder}/proofs")
+    # Saved, the ways have a known size, so few of them are broadcast and the leaves stay where they are.
+    ways = ways_to_root(nodes, f"{folder}/ways")
+    climbed = spark.sql(FOLD, leaves=first, ways=ways)
     digests = {c: _text(F.col(c)).alias(c) for c in ("leaf", "subroot", "folded")}
     return climbed.select(
         "key", digests["leaf"], digests["subroot"], F.lit(root[0] if root else None).cast("string").alias("root"), "proof", digests["folded"]

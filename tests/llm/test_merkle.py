@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from framewright.llm import merkle
 from framewright.llm.merkle import check_records, record_digest
 from framewright.llm.queries import check_documents
 
@@ -56,6 +57,17 @@ def test_proofs_and_roots_equal_a_plain_tree(spark, levels):
     assert sorted(got, key=str) == sorted(expected(rows), key=str)
 
 
+@pytest.mark.parametrize("levels, ways", [(2, 5 + 1 + 1), (9, 2)])
+def test_leaves_of_a_page_share_one_way_to_the_root(spark, monkeypatch, levels, ways):
+    rows = [(i or None, "a" if i < 40 else None, sha(f"{i}"), sha(f"{i}")) for i in range(43)]
+    saved, save = [], merkle.ways_to_root
+    monkeypatch.setattr(merkle, "ways_to_root", lambda *args: saved.append(save(*args)) or saved[0])
+    records = spark.createDataFrame(rows, "key long, tree string, digest string, claimed string")
+    got = [(r.key, r.leaf, r.subroot, r.root, bytes(r.proof).hex(), r.folded) for r in check_records(records, levels=levels).collect()]
+    assert sorted(got, key=str) == sorted(expected(rows), key=str)
+    assert saved[0].count() == ways
+
+
 def test_records_are_digested_by_length_and_value(spark):
     row = spark.sql("SELECT 12L AS id, CAST(NULL AS STRING) AS lang, 'né' AS text").select(
         record_digest([F.col("id"), F.col("lang"), F.col("text")])).first()
